@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerspark.schemas import LINE_ITEMS
+from ledgerspark.session import ship_package
 
 _PLAIN_DECIMAL = re.compile(r"[-+]?(?:\d+\.?\d*|\.\d+)")
 REFUSAL = "I don't know"
@@ -134,6 +135,7 @@ def _invoice_reply_udf(reply: pd.Series, error: pd.Series) -> pd.DataFrame:
 
 def invoice_reply(reply: Column | str, error: Column | str) -> Column:
     """STRUCT(is_valid, invalid_reason, invoice fields) of a raw extraction reply."""
+    ship_package()
     return _invoice_reply_udf(F.col(reply) if isinstance(reply, str) else reply,
                               F.col(error) if isinstance(error, str) else error)
 
@@ -177,6 +179,7 @@ def _answer_reply_udf(reply: pd.Series, error: pd.Series) -> pd.DataFrame:
 
 def answer_reply(reply: Column | str, error: Column | str) -> Column:
     """STRUCT(parsed, answer, sources) of a raw question-answering reply."""
+    ship_package()
     return _answer_reply_udf(F.col(reply) if isinstance(reply, str) else reply,
                              F.col(error) if isinstance(error, str) else error)
 
@@ -215,4 +218,5 @@ def _label_items_udf(text: pd.Series) -> pd.DataFrame:
 
 def label_items(text: Column | str) -> Column:
     """STRUCT(parsed, items) of a hand-entered JSON list of line items."""
+    ship_package()
     return _label_items_udf(F.col(text) if isinstance(text, str) else text)

@@ -139,11 +139,10 @@ def duplicate_invoice_groups(extractions: DataFrame) -> DataFrame:
 
 def quality_counts(extractions: DataFrame, clean_full: DataFrame) -> DataFrame:
     """Row counters of one cleaning run and quality counters of its output."""
-    inputs = extractions.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_distinct("source_file").alias("distinct_rows"),
-    )
+    input_rows = extractions.select(F.count(F.lit(1))).scalar()
+    distinct_rows = extractions.select(F.count_distinct("source_file")).scalar()
     outputs = clean_full.agg(
+        input_rows.alias("input_rows"), distinct_rows.alias("distinct_rows"),
         F.count(F.lit(1)).alias("output_rows"),
         F.count_if("flag_failed").alias("flagged_failed"),
         F.count_if("flag_line_total_mismatch").alias("line_total_mismatches"),
@@ -151,8 +150,7 @@ def quality_counts(extractions: DataFrame, clean_full: DataFrame) -> DataFrame:
         F.count_if(~has_text("raw_currency")).alias("missing_currency"),
         F.count_if(F.col("vendor") == "").alias("missing_vendor"),
     )
-    both = inputs.crossJoin(outputs)
-    return both.select(
+    return outputs.select(
         "input_rows", "distinct_rows", "output_rows",
         (F.col("distinct_rows") - F.col("output_rows")).alias("duplicates_removed"),
         "flagged_failed", "line_total_mismatches", "missing_total", "missing_currency", "missing_vendor",

@@ -81,9 +81,9 @@ def peak_month(monthly: DataFrame) -> DataFrame:
 
 def spend_outliers(rows: DataFrame) -> DataFrame:
     """Rows whose USD amount exceeds mean + 3 sample standard deviations (one-sided)."""
-    stats = rows.agg(F.avg("total_amount_usd").alias("mu"), F.stddev_samp("total_amount_usd").alias("sd"))
-    return (rows.crossJoin(F.broadcast(stats))
-            .filter(F.col("total_amount_usd") > F.col("mu") + 3 * F.col("sd"))
+    mu = rows.select(F.avg("total_amount_usd")).scalar()
+    sd = rows.select(F.stddev_samp("total_amount_usd")).scalar()
+    return (rows.filter(F.col("total_amount_usd") > mu + 3 * sd)
             .select("source_file", "invoice_number", "vendor", "total_amount_usd"))
 
 

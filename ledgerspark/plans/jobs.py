@@ -14,8 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import cleaning, documents, statistics
+from ledgerspark.functions import prompts
+from ledgerspark.operators import (answering, cleaning, documents, evaluation, extraction, index, inference,
+                                   knn, statistics)
+from ledgerspark.schemas import CHUNK_VECTORS
 from ledgerspark.session import run_dir
+from ledgerspark.sources import store
 from ledgerspark.sources.store import materialize
 from ledgerspark.sources.tables import read_table
 
@@ -141,3 +145,331 @@ def spend_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vendor_month_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statistics.vendor_month_spend(_dated(spark, tables_dir))
+
+
+# --------------------------------------------------------------- documents
+
+def _deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _t(spark, tables_dir, "invoice_docs")
+
+
+def _current_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.latest_documents(_deliveries(spark, tables_dir))
+
+
+def upsert_document_table(spark: SparkSession, deliveries: DataFrame, table_root: str) -> DataFrame:
+    """Merge deliveries into the document table at ``table_root`` and return its new version."""
+    current = store.read_current(spark, f"{table_root}/documents", DOCUMENT_SCHEMA)
+    seen = store.read_current(spark, f"{table_root}/delivery_ids", SEEN_SCHEMA)
+    table, ids = documents.merge_documents(current, deliveries, seen)
+    written = store.write_version(table, f"{table_root}/documents")
+    store.write_version(ids.distinct(), f"{table_root}/delivery_ids")
+    return written
+
+
+def latest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert all deliveries into a new document table keyed by file_name; return it."""
+    return upsert_document_table(spark, _deliveries(spark, tables_dir), run_dir(spark, "documents"))
+
+
+def document_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assemble parser pages into one text per file and write the text table."""
+    pages = _t(spark, tables_dir, "doc_pages")
+    return materialize(documents.assemble_pages(pages), run_dir(spark, "document_text"))
+
+
+def textless_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.textless_documents(_current_docs(spark, tables_dir))
+
+
+def duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.duplicate_texts(_current_docs(spark, tables_dir))
+
+
+def label_template(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the blank labelling sheet as CSV with a header; return it."""
+    sheet = documents.label_template(_deliveries(spark, tables_dir))
+    out = run_dir(spark, "label_template")
+    sheet.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
+    return sheet
+
+
+# -------------------------------------------------------------- extraction
+
+def _validated(spark: SparkSession, tables_dir: str, versions=None) -> DataFrame:
+    """Latest reply per (file, version, attempt), validated and written once."""
+    latest = extraction.latest_replies(_t(spark, tables_dir, "model_replies"))
+    if versions:
+        latest = latest.filter(F.col("prompt_version").isin(versions))
+    return materialize(extraction.validate_replies(latest), run_dir(spark, "validated_replies"))
+
+
+def regex_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extraction.regex_extract(_current_docs(spark, tables_dir))
+
+
+def reply_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate every reply; the table with reasons is written, the typed fields returned."""
+    checked = materialize(extraction.reply_validation(_t(spark, tables_dir, "model_replies")),
+                          run_dir(spark, "reply_validation"))
+    return checked.drop("invalid_reason")
+
+
+def latest_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extraction.latest_replies(_t(spark, tables_dir, "model_replies")).drop(
+        "input_tokens", "output_tokens", "latency_ms")
+
+
+def inference_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extraction.inference_usage(extraction.latest_replies(_t(spark, tables_dir, "model_replies")))
+
+
+def _extractions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    version = prompts.PRODUCTION_EXTRACTION_VERSION
+    return extraction.extract_invoices(_current_docs(spark, tables_dir), _validated(spark, tables_dir, [version]), version)
+
+
+def extract_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract one record per current document (reply, retry or regex) and write the table."""
+    return materialize(_extractions(spark, tables_dir), run_dir(spark, "extractions"))
+
+
+def extraction_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extraction.extraction_prompts(_current_docs(spark, tables_dir))
+
+
+def retry_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    version = prompts.PRODUCTION_EXTRACTION_VERSION
+    return extraction.retry_prompts(_current_docs(spark, tables_dir), _validated(spark, tables_dir, [version]))
+
+
+def extraction_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extraction.extraction_outcomes(_extractions(spark, tables_dir))
+
+
+def docs_to_top_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and replies through extraction and cleaning to the five largest vendors."""
+    extracted = extract_invoices(spark, tables_dir)
+    clean = cleaning.clean_invoices_full(extracted, _t(spark, tables_dir, "exchange_rates"))
+    return statistics.top_vendors(statistics.dated(clean))
+
+
+# -------------------------------------------------------------- evaluation
+
+def truth_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.truth_items(_t(spark, tables_dir, "reviewed_invoices"))
+
+
+def _labelled_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    frame = extraction.extraction_frame(_current_docs(spark, tables_dir),
+                                        _validated(spark, tables_dir, prompts.EXTRACTION_VERSIONS),
+                                        prompts.EXTRACTION_VERSIONS)
+    return evaluation.labelled_extractions(truth_items(spark, tables_dir), frame)
+
+
+def line_item_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.line_item_matches(_labelled_pairs(spark, tables_dir))
+
+
+def _comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.truth_comparison(_labelled_pairs(spark, tables_dir), _t(spark, tables_dir, "reviewed_invoices"))
+
+
+def truth_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _comparison(spark, tables_dir)
+
+
+def prompt_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the extraction prompt versions against the labels and write the score table."""
+    scores = evaluation.prompt_scores(_comparison(spark, tables_dir))
+    return materialize(scores, run_dir(spark, "prompt_scores"))
+
+
+def _agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.extraction_agreement(_current_docs(spark, tables_dir), _extractions(spark, tables_dir))
+
+
+def extraction_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare model and regex extraction per document; write the side-by-side failure table."""
+    table = materialize(_agreement(spark, tables_dir), run_dir(spark, "extraction_agreement"))
+    return table.drop("ok")
+
+
+def trust_or_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.trust_or_fallback(_agreement(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ index
+
+DOCUMENT_SCHEMA = "file_name string, doc_id bigint, text string, ingested_at timestamp_ntz, deliveries bigint"
+SEEN_SCHEMA = "doc_id bigint"
+
+
+def _batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _t(spark, tables_dir, "chunk_vectors")
+
+
+def replay_index(spark: SparkSession, batches: DataFrame, index_root: str) -> DataFrame:
+    """Apply batches to the index table at ``index_root``; write the new version and the refused batches."""
+    current = store.read_current(spark, f"{index_root}/index", CHUNK_VECTORS)
+    new_index, refused = index.apply_batches(current, batches)
+    refused = materialize(refused, f"{index_root}/refused/{store.current_version(spark, f'{index_root}/index') or 0}")
+    for row in refused.collect():
+        log.warning("index batch %s refused: a chunk_id occurs more than once in it", row["batch_no"])
+    return store.write_version(new_index, f"{index_root}/index")
+
+
+def vector_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay every index batch into a new index table version; report refused batches."""
+    return replay_index(spark, _batches(spark, tables_dir), run_dir(spark, "vector_index"))
+
+
+def _current_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return index.vector_upsert(_batches(spark, tables_dir))[0]
+
+
+def index_batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return index.index_batch_report(_batches(spark, tables_dir))
+
+
+def index_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    batches = _batches(spark, tables_dir)
+    current, refused = index.vector_upsert(batches)
+    return index.index_size(current, batches, refused)
+
+
+def index_vector_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine unsearchable index rows into their own table; return them."""
+    return materialize(index.index_vector_check(_batches(spark, tables_dir)), run_dir(spark, "quarantine"))
+
+
+def invoice_number_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return index.invoice_number_map(_t(spark, tables_dir, "reviewed_invoices"))
+
+
+def chunk_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return index.chunk_documents(_current_docs(spark, tables_dir), invoice_number_map(spark, tables_dir))
+
+
+def build_index(spark: SparkSession, tables_dir: str, index_root: str, embed_factory=inference.hashing_embedder_384) -> DataFrame:
+    """Chunk, embed (in batches) and upsert the current documents into the index at ``index_root``.
+
+    Chunk ids repeated within the build are reported and left out. Rows of the
+    index whose ids are not in the build stay. Returns the upserted rows.
+    """
+    chunks = chunk_documents(spark, tables_dir)
+    repeated = chunks.groupBy("chunk_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    for row in repeated.limit(1000).collect():
+        log.warning("chunk id %s occurs %s times in this build and is not indexed", row["chunk_id"], row["n"])
+    unique = chunks.join(repeated, "chunk_id", "left_anti")
+    embedded = inference.embed_column(unique.select("chunk_id", "invoice_number", "chunk_text"), "chunk_text", embed_factory)
+    root = f"{index_root}/index"
+    version = (store.current_version(spark, root) or 0) + 1
+    batch = embedded.select("chunk_id", "invoice_number", "chunk_text", "embedding",
+                            F.lit(version).cast("int").alias("batch_no"),
+                            F.localtimestamp().cast("timestamp_ntz").alias("indexed_at"))
+    batch = materialize(batch, f"{index_root}/builds/{version}")
+    current = store.read_current(spark, root, CHUNK_VECTORS)
+    new_index, _ = index.apply_batches(current, batch)
+    store.write_version(new_index, root, version)
+    return batch.select("chunk_id", "invoice_number", "chunk_text", "embedding")
+
+
+def build_chunk_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return build_index(spark, tables_dir, run_dir(spark, "chunk_index"))
+
+
+def embed_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embed every chunk text and question text with the offline hashing embedder."""
+    chunks = chunk_documents(spark, tables_dir).select(F.lit("chunk").alias("kind"), F.col("chunk_id").alias("id"),
+                                                       F.col("chunk_text").alias("text"))
+    questions = _t(spark, tables_dir, "questions").select(
+        F.lit("question").alias("kind"), F.col("question_id").cast("string").alias("id"), F.col("question").alias("text"))
+    return inference.embed_column(chunks.unionByName(questions), "text", inference.hashing_embedder_384)
+
+
+# --------------------------------------------------------------- retrieval
+
+def _questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _t(spark, tables_dir, "questions")
+
+
+def question_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answering.question_filter(_questions(spark, tables_dir))
+
+
+def _hits(spark: SparkSession, tables_dir: str, filtered: bool = True) -> DataFrame:
+    return answering.topk(_questions(spark, tables_dir), _current_index(spark, tables_dir), filtered=filtered)
+
+
+def vector_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _hits(spark, tables_dir, filtered=False).drop("chunk_text")
+
+
+def vector_topk_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _hits(spark, tables_dir).drop("chunk_text")
+
+
+def vector_topk_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    q = _questions(spark, tables_dir).select("question_id", "embedding")
+    return knn.approx_topk(q, answering.search_index(_current_index(spark, tables_dir))).drop("chunk_text")
+
+
+def unanswered_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    questions = _questions(spark, tables_dir)
+    return answering.unanswered_questions(questions, None, _hits(spark, tables_dir))
+
+
+def _context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    hits = materialize(_hits(spark, tables_dir), run_dir(spark, "hits"))
+    return answering.qa_context(hits)
+
+
+def qa_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _context(spark, tables_dir).select("question_id", "hits", "context", "snippets", "sources")
+
+
+def qa_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answering.qa_prompts(_questions(spark, tables_dir), _context(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------- QA
+
+def answer_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answering.answer_parse(_questions(spark, tables_dir), _t(spark, tables_dir, "answer_replies"))
+
+
+def _guarded(spark: SparkSession, tables_dir: str, versions=prompts.QA_VERSIONS) -> DataFrame:
+    questions = _questions(spark, tables_dir)
+    parsed = answering.answer_parse(questions, _t(spark, tables_dir, "answer_replies"), versions)
+    return answering.person_guard(questions, parsed)
+
+
+def person_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _guarded(spark, tables_dir).select("question_id", "prompt_version", "asks_person", "refuse")
+
+
+def answer_faithfulness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answering.answer_faithfulness(_guarded(spark, tables_dir), _context(spark, tables_dir))
+
+
+def _final(spark: SparkSession, tables_dir: str, versions) -> DataFrame:
+    return answering.final_answers(_guarded(spark, tables_dir, versions), _context(spark, tables_dir))
+
+
+def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final answers with the production QA prompt; a failed call is a refusal row."""
+    return _final(spark, tables_dir, [prompts.PRODUCTION_QA_VERSION]).drop("prompt_version")
+
+
+def _qa_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answering.qa_hits(_questions(spark, tables_dir), _final(spark, tables_dir, prompts.QA_VERSIONS))
+
+
+def qa_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _qa_hits(spark, tables_dir)
+
+
+def qa_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score both QA prompt versions and write the score table."""
+    return materialize(answering.qa_scores(_qa_hits(spark, tables_dir)), run_dir(spark, "qa_scores"))

@@ -25,6 +25,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -52,3 +53,38 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the work folder for one run of a job."""
     return os.path.join(work_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make ``ledgerspark`` importable in Python workers (what ``--py-files`` does).
+
+    The package is zipped once per application into the work folder and
+    added to the context; Arrow UDFs and ``mapInPandas`` functions defined
+    in the package then deserialise on every executor.
+    """
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    zip_dir = os.path.join(work_dir(spark), "code", uuid.uuid4().hex[:12])
+    local = zip_dir.startswith("/") or zip_dir.startswith("file:")
+    target_dir = zip_dir.replace("file:", "") if local else tempfile.mkdtemp(prefix="ledgerspark-code-")
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, "ledgerspark.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("ledgerspark", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
