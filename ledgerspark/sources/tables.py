@@ -9,13 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.schemas import TABLES
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with its explicit schema.
 
     The schema is never inferred, so a column that changes type upstream fails
-    at the scan instead of silently changing results downstream.
+    at the scan instead of silently changing results downstream. With
+    ``spread``, a table stored in fewer splits than the cluster has cores is
+    spread over all of them (see ``spread_partitions``).
     """
-    return spark.read.schema(TABLES[name]).parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    df = spark.read.schema(TABLES[name]).parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    return spread_partitions(df) if spread else df
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Round-robin repartition a scan that yields fewer partitions than the default parallelism.
+
+    A file written as one row group is one scan task, so every per-row
+    expression on it would run on one core. Large inputs have many more
+    splits than cores and are returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
