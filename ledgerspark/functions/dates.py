@@ -27,12 +27,16 @@ def parse_date(c: Column | str, formats=None) -> Column:
     is guarded by its shape so that, for example, a five-digit year is refused.
     """
     formats = DATE_FORMATS if formats is None else formats
-    s = F.regexp_replace(strip(col_of(c)), r"(?U)\s+", " ")
-    tries = [
-        F.when(F.regexp_like(s, F.lit("(?U)" + shape)), F.try_to_date(s, fmt))
-        for fmt, shape in formats
-    ]
-    return F.coalesce(*tries)
+    cleaned = F.regexp_replace(strip(col_of(c)), r"(?U)\s+", " ")
+
+    def first_parse(s):
+        tries = [F.when(F.regexp_like(s, F.lit("(?U)" + shape)), F.try_to_date(s, fmt)) for fmt, shape in formats]
+        return F.coalesce(*tries)
+
+    # The cleaned text is bound once as a lambda variable, so it is computed
+    # once per row even where an optimizer rule copies the expression into a
+    # filter (subexpressions are not shared there).
+    return F.element_at(F.transform(F.array(cleaned), first_parse), 1)
 
 
 def normalise_date(c: Column | str, formats=None) -> Column:

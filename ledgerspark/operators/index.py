@@ -84,12 +84,19 @@ def invoice_number_map(labels: DataFrame) -> DataFrame:
 
 
 def chunk_text(text) -> F.Column:
-    """Overlapping chunks of whitespace-collapsed text: 500 code points every 450, stripped, empty dropped."""
-    t = collapse_whitespace(text)
-    n = F.ceil(F.length(t) / CHUNK_STEP).cast("int")
-    starts = F.when(F.length(t) > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    pieces = F.transform(starts, lambda i: strip(F.substring(t, i * CHUNK_STEP + 1, CHUNK_SIZE)))
-    return F.filter(pieces, lambda c: c != "")
+    """Overlapping chunks of whitespace-collapsed text: 500 code points every 450, stripped, empty dropped.
+
+    The collapsed text is bound once as a lambda variable: the slicing lambda
+    reads it once per chunk, and Spark does not share a subexpression between
+    lambda calls, so an inline expression would redo the collapse per chunk.
+    """
+    def chunks_of(t):
+        n = F.ceil(F.length(t) / CHUNK_STEP).cast("int")
+        starts = F.when(F.length(t) > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+        pieces = F.transform(starts, lambda i: strip(F.substring(t, i * CHUNK_STEP + 1, CHUNK_SIZE)))
+        return F.filter(pieces, lambda c: c != "")
+
+    return F.element_at(F.transform(F.array(collapse_whitespace(text)), chunks_of), 1)
 
 
 def chunk_documents(docs: DataFrame, number_map: DataFrame) -> DataFrame:

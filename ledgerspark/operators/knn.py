@@ -1,15 +1,27 @@
 """Top-k cosine search of question vectors against the chunk index.
 
-Spark has no vector similarity join. The exact search streams the index
-through Arrow batches and scores each batch against the question block with
-one matrix product in numpy, keeping only each question's best candidates per
-batch; the final top-k is a per-question window over those few candidates.
-The question side is broadcast only after its size is checked; a question set
-too large for one broadcast is processed in blocks of question_id ranges, each
-block one pass over the index.
-
-The approximate search clusters the index with k-means (inverted lists),
-probes the nearest lists of each question and scores the candidates exactly.
+Spark has no vector similarity join, so scoring happens in numpy inside
+Arrow-batched Python tasks, and only each question's best candidates ever
+leave a task; the final top-k is a per-question window over those few rows.
+
+Three shapes of search share that scoring:
+
+* a question that names an invoice is matched only with that invoice's
+  chunks: both sides are keyed by invoice number and met in a cogroup, so
+  the work is the sum over invoices of questions x chunks, not all pairs;
+* a question without a filter is scored against the whole index: the
+  question side is broadcast in blocks of checked size and the index is
+  streamed through each block once;
+* the approximate search keys chunks by their nearest k-means centre
+  (inverted lists) and each question by its nearest centres, then uses the
+  keyed cogroup as well.
+
+Keys are hashed into buckets of bounded size, one cogroup per bucket. Keys
+holding more rows than one group should hold (a hot invoice number or a
+crowded list) are split as well: the side that is too large is spread over
+sub-buckets by a hash of its id, and the other side is repeated into each
+of them. Only hot keys are listed, so that list is at most
+``rows / max_group_rows`` long and is safe to broadcast.
 """
 
 from __future__ import annotations
@@ -19,13 +31,14 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerspark.functions.vectors import dot, norm, searchable
-from ledgerspark.session import ship_package
+from ledgerspark.functions.vectors import searchable
+from ledgerspark.session import run_dir, ship_package
+from ledgerspark.sources.store import materialize
 
 CANDIDATE_SCHEMA = T.StructType([
     T.StructField("question_id", T.LongType()),
@@ -41,6 +54,36 @@ _TIE_MARGIN = 1e-4
 _SUB_BLOCK = 2048
 
 
+def _no_candidates() -> pd.DataFrame:
+    """An empty candidate frame with the column types of CANDIDATE_SCHEMA."""
+    return pd.DataFrame({"question_id": pd.Series([], dtype="int64"), "chunk_id": pd.Series([], dtype=object),
+                         "invoice_number": pd.Series([], dtype=object), "chunk_text": pd.Series([], dtype=object),
+                         "raw_score": pd.Series([], dtype="float64")})
+
+
+def _unit_rows(vectors) -> tuple[np.ndarray, np.ndarray]:
+    """Stack vectors (all of one length) in float64; return unit rows and the mask of usable ones."""
+    mat = np.vstack([np.asarray(v, dtype=np.float64) for v in vectors])
+    n = np.linalg.norm(mat, axis=1)
+    good = np.isfinite(n) & (n > 0)
+    return mat[good] / n[good][:, None], good
+
+
+def _best(qids, qmat, cids, invs, texts, cmat, k: int, allowed=None):
+    """Rows of each question's best ``k`` chunks (plus near ties) among ``cmat``; None when none."""
+    raw = (1.0 + qmat @ cmat.T) / 2.0
+    if allowed is not None:
+        raw = np.where(allowed, raw, -np.inf)
+    kk = min(k, raw.shape[1])
+    kth = -np.partition(-raw, kk - 1, axis=1)[:, kk - 1]
+    keep = (raw >= (kth - _TIE_MARGIN)[:, None]) & np.isfinite(raw)
+    qi, ci = np.nonzero(keep)
+    if len(qi) == 0:
+        return None
+    return pd.DataFrame({"question_id": qids[qi], "chunk_id": cids[ci], "invoice_number": invs[ci],
+                         "chunk_text": texts[ci], "raw_score": raw[qi, ci]})
+
+
 def _question_block(rows) -> dict:
     """Group question rows by vector length: ids, unit vectors and filters."""
     by_len: dict[int, list] = {}
@@ -61,6 +104,7 @@ def _question_block(rows) -> dict:
 
 
 def _score_batches(block_bc, k: int):
+    """mapInPandas body: stream index batches past a broadcast block of questions."""
     def run(batches):
         block = block_bc.value
         for pdf in batches:
@@ -71,52 +115,60 @@ def _score_batches(block_bc, k: int):
                 sel = np.nonzero(lengths == length)[0]
                 for start in range(0, len(sel), _SUB_BLOCK):
                     part = sel[start:start + _SUB_BLOCK]
-                    cmat = np.vstack([np.asarray(v, dtype=np.float64) for v in pdf["embedding"].iloc[part]])
-                    cn = np.linalg.norm(cmat, axis=1)
-                    good = np.isfinite(cn) & (cn > 0)
-                    if not good.any():
+                    cmat, good = _unit_rows(pdf["embedding"].iloc[part])
+                    part = part[good]
+                    if len(part) == 0:
                         continue
-                    part, cmat, cn = part[good], cmat[good], cn[good]
-                    raw = (1.0 + (qmat @ (cmat / cn[:, None]).T)) / 2.0
                     inv = pdf["invoice_number"].to_numpy()[part].astype(object)
                     allowed = ~has_filter[:, None] | (filters[:, None] == inv[None, :])
-                    raw = np.where(allowed, raw, -np.inf)
-                    kk = min(k, raw.shape[1])
-                    kth = -np.partition(-raw, kk - 1, axis=1)[:, kk - 1]
-                    keep = (raw >= (kth - _TIE_MARGIN)[:, None]) & np.isfinite(raw)
-                    qi, ci = np.nonzero(keep)
-                    if len(qi) == 0:
-                        continue
-                    rows = part[ci]
-                    yield pd.DataFrame({
-                        "question_id": ids[qi],
-                        "chunk_id": pdf["chunk_id"].to_numpy()[rows],
-                        "invoice_number": pdf["invoice_number"].to_numpy()[rows],
-                        "chunk_text": pdf["chunk_text"].to_numpy()[rows],
-                        "raw_score": raw[qi, ci],
-                    })
+                    out = _best(ids, qmat, pdf["chunk_id"].to_numpy()[part], inv,
+                                pdf["chunk_text"].to_numpy()[part], cmat, k, allowed)
+                    if out is not None:
+                        yield out
     return run
 
 
-def _nearest_lists(centers_bc, n_probe: int):
-    def run(batches):
-        centers = centers_bc.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            ok = pdf["q"].map(len).to_numpy() == centers.shape[1]
-            pdf = pdf[ok]
-            if pdf.empty:
+def _score_pairs(qdf: pd.DataFrame, cdf: pd.DataFrame, k: int) -> list[pd.DataFrame]:
+    """Best-``k`` rows of every question of ``qdf`` among all chunks of ``cdf`` of its vector length."""
+    qlen = qdf["q"].map(len).to_numpy()
+    clen = cdf["embedding"].map(len).to_numpy()
+    found = []
+    for length in np.unique(qlen):
+        qsel = qdf[qlen == length]
+        csel = np.nonzero(clen == length)[0]
+        if len(csel) == 0:
+            continue
+        qmat, qgood = _unit_rows(qsel["q"])
+        if not qgood.any():
+            continue
+        qids = qsel["question_id"].to_numpy()[qgood]
+        for start in range(0, len(csel), _SUB_BLOCK):
+            part = csel[start:start + _SUB_BLOCK]
+            cmat, cgood = _unit_rows(cdf["embedding"].iloc[part])
+            part = part[cgood]
+            if len(part) == 0:
                 continue
-            qmat = np.vstack([np.asarray(v, dtype=np.float64) for v in pdf["q"]])
-            sims = qmat @ centers.T
-            top = np.argsort(-sims, axis=1, kind="stable")[:, :n_probe]
-            reps = top.shape[1]
-            yield pd.DataFrame({
-                "question_id": np.repeat(pdf["question_id"].to_numpy(), reps),
-                "q": np.repeat(pdf["q"].to_numpy(), reps),
-                "list_id": top.reshape(-1).astype(np.int32),
-            })
+            out = _best(qids, qmat, cdf["chunk_id"].to_numpy()[part], cdf["invoice_number"].to_numpy()[part],
+                        cdf["chunk_text"].to_numpy()[part], cmat, k)
+            if out is not None:
+                found.append(out)
+    return found
+
+
+def _score_group(k: int, key: str):
+    """Cogroup body: within one bucket, score each key's questions against the same key's chunks."""
+    def run(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
+        if qdf.empty or cdf.empty:
+            return _no_candidates()
+        chunk_rows = cdf.groupby(key, sort=False).indices
+        found = []
+        for value, q_rows in qdf.groupby(key, sort=False).indices.items():
+            c_rows = chunk_rows.get(value)
+            if c_rows is not None:
+                found.extend(_score_pairs(qdf.iloc[q_rows], cdf.iloc[c_rows], k))
+        if not found:
+            return _no_candidates()
+        return pd.concat(found, ignore_index=True)
     return run
 
 
@@ -128,27 +180,69 @@ def rank_candidates(cand: DataFrame, k: int) -> DataFrame:
             .select("question_id", "rank", "chunk_id", "invoice_number", "score", "chunk_text"))
 
 
-def exact_topk(questions: DataFrame, index: DataFrame, k: int = 4, filter_col: str | None = None,
-               max_broadcast_bytes: int = 256 << 20) -> DataFrame:
-    """Exact top-k chunks per question by (1 + cosine) / 2.
+def keyed_candidates(questions: DataFrame, chunks: DataFrame, key: str, k: int,
+                     max_group_rows: int = 20_000) -> DataFrame:
+    """Best-``k`` candidates of each question among the chunks sharing its ``key``.
 
-    ``questions``: question_id, embedding (and ``filter_col``: when not null,
-    only chunks whose invoice_number equals it are candidates). ``index``:
-    chunk_id, invoice_number, chunk_text, embedding. Vectors of zero or
-    non-finite norm, and chunks whose length differs from the question's,
-    are never candidates.
+    ``questions``: question_id, q (vector), ``key``. ``chunks``: chunk_id,
+    invoice_number, chunk_text, embedding, ``key``. Keys are hashed into
+    buckets, enough that a bucket holds about ``max_group_rows`` rows of
+    either side, and each bucket is one cogroup; a key holding more than
+    ``max_group_rows`` rows is split over sub-buckets as well. A key with no
+    chunks yields nothing for its questions.
     """
     spark = questions.sparkSession
-    ship_package(spark)
-    filt = F.col(filter_col) if filter_col else F.lit(None).cast("string")
-    q = questions.filter(F.col("embedding").isNotNull()).select("question_id", "embedding", filt.alias("filter"))
-    stats = q.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("embedding")).alias("d"),
-                  F.min("question_id").alias("lo"), F.max("question_id").alias("hi")).first()
-    empty = spark.createDataFrame([], CANDIDATE_SCHEMA)
+    # One job counts both sides per key; only the totals and the hot keys (at
+    # most rows / max_group_rows of them) come back to the driver.
+    counts = (chunks.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).withColumn("_side", F.lit("c"))
+              .unionByName(questions.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).withColumn("_side", F.lit("q"))))
+    summary = counts.agg(
+        F.sum(F.when(F.col("_side") == "c", F.col("_n"))).alias("n_c"),
+        F.sum(F.when(F.col("_side") == "q", F.col("_n"))).alias("n_q"),
+        F.collect_list(F.when(F.col("_n") > max_group_rows, F.struct("_side", key, "_n"))).alias("hot")).first()
+    n_c, n_q = summary["n_c"] or 0, summary["n_q"] or 0
+    n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(max(n_c, n_q) / max_group_rows))
+    key_type = chunks.schema[key].dataType
+
+    def hot(side, name):
+        rows = [(r[key], math.ceil(r["_n"] / max_group_rows)) for r in summary["hot"] if r["_side"] == side]
+        schema = T.StructType([T.StructField(key, key_type), T.StructField(name, T.IntegerType())])
+        return spark.createDataFrame(rows, schema)
+
+    hot_c, hot_q = hot("c", "_n_sub"), hot("q", "_n_qsub")
+    one = F.lit(1)
+
+    def with_split(df):
+        return (df.join(F.broadcast(hot_c), key, "left").join(F.broadcast(hot_q), key, "left")
+                .withColumn("_n_sub", F.coalesce("_n_sub", one)).withColumn("_n_qsub", F.coalesce("_n_qsub", one))
+                .withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")))
+
+    c = with_split(chunks).select(
+        "_bucket", key, "chunk_id", "invoice_number", "chunk_text", "embedding",
+        F.pmod(F.xxhash64("chunk_id"), F.col("_n_sub")).cast("int").alias("_sub"),
+        F.explode(F.sequence(F.lit(0), F.col("_n_qsub") - 1)).alias("_qsub"))
+    q = with_split(questions).select(
+        "_bucket", key, "question_id", "q",
+        F.explode(F.sequence(F.lit(0), F.col("_n_sub") - 1)).alias("_sub"),
+        F.pmod(F.xxhash64("question_id"), F.col("_n_qsub")).cast("int").alias("_qsub"))
+    group = ["_bucket", "_sub", "_qsub"]
+    return (q.groupBy(*group)
+            .cogroup(c.groupBy(*group))
+            .applyInPandas(_score_group(k, key), CANDIDATE_SCHEMA))
+
+
+def _broadcast_candidates(q: DataFrame, idx: DataFrame, k: int, max_broadcast_bytes: int) -> DataFrame | None:
+    """Score every question of ``q`` (question_id, embedding, filter) against the whole index.
+
+    The question side is split into blocks of at most ``max_broadcast_bytes``
+    of vectors (by question_id ranges); each block is broadcast and the index
+    streamed past it once. Returns None when ``q`` is empty.
+    """
+    spark = q.sparkSession
+    stats = q.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("embedding")).alias("d")).first()
     if not stats["n"]:
-        return rank_candidates(empty, k)
-    idx = index.filter(searchable(F.col("embedding"))).select("chunk_id", "invoice_number", "chunk_text", "embedding")
-    n_blocks = max(1, math.ceil(stats["n"] * stats["d"] * 8 / max_broadcast_bytes))
+        return None
+    n_blocks = max(1, math.ceil(stats["n"] * (stats["d"] or 1) * 8 / max_broadcast_bytes))
     if n_blocks == 1:
         bounds = [None, None]
     else:
@@ -165,42 +259,109 @@ def exact_topk(questions: DataFrame, index: DataFrame, k: int = 4, filter_col: s
         block_bc = spark.sparkContext.broadcast(_question_block(rows))
         parts.append(idx.mapInPandas(_score_batches(block_bc, k), CANDIDATE_SCHEMA))
     cand = parts[0]
+    for p in parts[1:]:
+        cand = cand.unionByName(p)
+    return cand
+
+
+def exact_topk(questions: DataFrame, index: DataFrame, k: int = 4, filter_col: str | None = None,
+               max_broadcast_bytes: int = 256 << 20, max_group_rows: int = 20_000) -> DataFrame:
+    """Exact top-k chunks per question by (1 + cosine) / 2.
+
+    ``questions``: question_id, embedding (and ``filter_col``: when not null,
+    only chunks whose invoice_number equals it are candidates). ``index``:
+    chunk_id, invoice_number, chunk_text, embedding. Vectors of zero or
+    non-finite norm, and chunks whose length differs from the question's,
+    are never candidates. Filtered questions meet only their invoice's chunks
+    (keyed cogroup); the others are scored against the whole index.
+    """
+    spark = questions.sparkSession
+    ship_package(spark)
+    filt = F.col(filter_col) if filter_col else F.lit(None).cast("string")
+    q = questions.filter(F.col("embedding").isNotNull()).select("question_id", "embedding", filt.alias("filter"))
+    idx = index.filter(searchable(F.col("embedding"))).select("chunk_id", "invoice_number", "chunk_text", "embedding")
+    parts = []
+    if filter_col:
+        keyed_q = q.filter(F.col("filter").isNotNull()).select(
+            "question_id", F.col("embedding").alias("q"), F.col("filter").alias("_key"))
+        keyed_c = idx.withColumn("_key", F.col("invoice_number"))
+        parts.append(keyed_candidates(keyed_q, keyed_c, "_key", k, max_group_rows))
+        q = q.filter(F.col("filter").isNull())
+    open_cand = _broadcast_candidates(q, idx, k, max_broadcast_bytes)
+    if open_cand is not None:
+        parts.append(open_cand)
+    if not parts:
+        return rank_candidates(spark.createDataFrame([], CANDIDATE_SCHEMA), k)
+    cand = parts[0]
     for p in parts[1:]:
         cand = cand.unionByName(p)
     return rank_candidates(cand, k)
 
 
+def _nearest_lists(centers_bc, n_probe: int, vector_col: str, keep: list[str]):
+    """mapInPandas body: the ``n_probe`` nearest centres of each vector, one row per centre."""
+    def run(batches):
+        centers = centers_bc.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pdf = pdf[pdf[vector_col].map(len).to_numpy() == centers.shape[1]]
+            if pdf.empty:
+                continue
+            mat = np.vstack([np.asarray(v, dtype=np.float64) for v in pdf[vector_col]])
+            sims = mat @ centers.T
+            if n_probe == 1:
+                top = np.argmax(sims, axis=1)[:, None]
+            else:
+                top = np.argsort(-sims, axis=1, kind="stable")[:, :n_probe]
+            reps = top.shape[1]
+            out = {c: np.repeat(pdf[c].to_numpy(), reps) for c in keep}
+            out["list_id"] = top.reshape(-1).astype(np.int32)
+            yield pd.DataFrame(out)
+    return run
+
+
 def approx_topk(questions: DataFrame, index: DataFrame, k: int = 4, n_lists: int | None = None,
-                n_probe: int | None = None, seed: int = 7) -> DataFrame:
-    """Approximate top-k by inverted lists: k-means over unit chunk vectors, probe the nearest lists.
-
-    Candidates are scored exactly, so every returned score is the exact score
-    of its pair; only chunks outside the probed lists can be missed. Defaults:
-    about sqrt(N) lists and a probe of a quarter of them (at least 8), which
-    keeps recall of the true top 4 above 90 % on clustered embeddings while
-    scoring a fraction of the pairs.
+                n_probe: int | None = None, probe_fraction: float = 0.6, train_rows_per_list: int = 256,
+                max_lists: int = 4096, max_group_rows: int = 20_000, seed: int = 7) -> DataFrame:
+    """Approximate top-k by inverted lists (IVF), every returned score exact.
+
+    The index is written once to the work folder (it is read three times).
+    k-means with cosine distance is trained on at most
+    ``train_rows_per_list`` x lists rows drawn from it, which bounds the
+    training cost whatever the index size; then every chunk is assigned to
+    its nearest centre and every question probes its ``n_probe`` nearest
+    centres. Chunks of the probed lists are scored exactly in a keyed
+    cogroup, so only chunks outside the probed lists can be missed.
+
+    Recall depends on how clustered the vectors are. ``n_probe`` defaults
+    to ``probe_fraction`` of the lists; lower it for strongly clustered
+    embeddings, raise it when beyond the nearest few neighbours the vectors
+    are close to random.
     """
-    idx = index.filter(searchable(F.col("embedding"))).select(
-        "chunk_id", "invoice_number", "chunk_text", "embedding",
-        F.size("embedding").alias("len"))
-    n = idx.count()
     spark = index.sparkSession
     ship_package(spark)
+    idx = index.filter(searchable(F.col("embedding"))).select("chunk_id", "invoice_number", "chunk_text", "embedding")
+    idx = materialize(idx, run_dir(spark, "ivf_index"))
+    n = idx.count()
     if n == 0:
         return rank_candidates(spark.createDataFrame([], CANDIDATE_SCHEMA), k)
-    n_lists = n_lists or max(1, int(round(math.sqrt(n))))
-    n_probe = min(n_lists, n_probe or max(8, n_lists // 4))
-    unit = idx.withColumn("u", array_to_vector(F.transform("embedding", lambda x: x / norm(F.col("embedding")))))
-    model = KMeans(k=n_lists, seed=seed, featuresCol="u", predictionCol="list_id", maxIter=10).fit(unit)
-    assigned = model.transform(unit).select("chunk_id", "invoice_number", "chunk_text", "embedding", "len", "list_id")
+    n_lists = max(1, min(max_lists, n_lists or int(round(math.sqrt(n)))))
+    n_probe = max(1, min(n_lists, n_probe or math.ceil(probe_fraction * n_lists)))
+    fraction = min(1.0, train_rows_per_list * n_lists / n)
+    train = idx if fraction >= 1.0 else idx.sample(fraction=fraction, seed=seed)
+    model = KMeans(k=n_lists, seed=seed, featuresCol="v", maxIter=10, distanceMeasure="cosine").fit(
+        train.select(array_to_vector("embedding").alias("v")))
     centers = np.vstack(model.clusterCenters()).astype(np.float64)
     centers /= np.maximum(np.linalg.norm(centers, axis=1), 1e-300)[:, None]
     centers_bc = spark.sparkContext.broadcast(centers)
-    q = questions.filter(F.col("embedding").isNotNull()).select("question_id", F.col("embedding").alias("q"))
-    probes = q.mapInPandas(_nearest_lists(centers_bc, n_probe),
-                           "question_id long, q array<float>, list_id int")
-    pairs = probes.join(assigned, "list_id").filter(F.size("q") == F.col("len"))
-    cand = pairs.select("question_id", "chunk_id", "invoice_number", "chunk_text",
-                        ((F.lit(1.0) + dot(F.col("q"), F.col("embedding")) / (norm(F.col("q")) * norm(F.col("embedding")))) / 2)
-                        .alias("raw_score"))
-    return rank_candidates(cand, k)
+
+    chunk_cols = ["chunk_id", "invoice_number", "chunk_text", "embedding"]
+    assigned = idx.mapInPandas(_nearest_lists(centers_bc, 1, "embedding", chunk_cols),
+                               "chunk_id string, invoice_number string, chunk_text string, "
+                               "embedding array<float>, list_id int")
+    probes = (questions.filter(F.col("embedding").isNotNull())
+              .select("question_id", F.col("embedding").alias("q"))
+              .mapInPandas(_nearest_lists(centers_bc, n_probe, "q", ["question_id", "q"]),
+                           "question_id long, q array<float>, list_id int"))
+    return rank_candidates(keyed_candidates(probes, assigned, "list_id", k, max_group_rows), k)

@@ -68,3 +68,38 @@ def test_approx_topk_recall_on_the_index(spark, sf001):
     total, good = j.count(), j.filter(F.col("score") >= F.col("kth")).count()
     assert total == exact.count()
     assert good / total >= 0.9
+
+
+def test_filtered_topk_with_hot_keys_split_over_buckets_equals_brute_force(spark):
+    # One invoice holds most chunks and most questions; tiny groups force both sides to be split.
+    rng = np.random.default_rng(11)
+    chunks = [(f"h{i:03d}", "HOT", rng.normal(size=6).tolist()) for i in range(60)]
+    chunks += [(f"c{i:03d}", f"I{i % 4}", rng.normal(size=6).tolist()) for i in range(20)]
+    chunks.append(("hz", "HOT", [0.0] * 6))
+    questions = [(i, rng.normal(size=6).tolist()) for i in range(30)]
+    filters = {i: ("HOT" if i < 20 else (f"I{i % 4}" if i < 27 else None)) for i, _ in questions}
+    filters[28] = "NONE"
+    idx = spark.createDataFrame([(c, i, "text", v) for c, i, v in chunks],
+                                "chunk_id string, invoice_number string, chunk_text string, embedding array<float>")
+    q = spark.createDataFrame([(i, v, filters[i]) for i, v in questions], "question_id long, embedding array<float>, f string")
+    stored = [(r.chunk_id, r.invoice_number, list(r.embedding)) for r in idx.collect()]
+    qstored = [(r.question_id, list(r.embedding)) for r in q.collect()]
+    want = {k: v for k, v in brute_force(qstored, stored, filters=filters).items() if v}
+    for max_rows in (3, 20_000):
+        got = {}
+        for r in exact_topk(q, idx, k=4, filter_col="f", max_group_rows=max_rows).orderBy("question_id", "rank").collect():
+            got.setdefault(r.question_id, []).append(r.chunk_id)
+        assert got == want
+
+
+def test_approx_topk_scores_are_exact_and_full_probe_is_exact(spark):
+    rng = np.random.default_rng(2)
+    idx = spark.createDataFrame([(f"c{i}", "I", "t", rng.normal(size=5).tolist()) for i in range(90)],
+                                "chunk_id string, invoice_number string, chunk_text string, embedding array<float>")
+    q = spark.createDataFrame([(i, rng.normal(size=5).tolist()) for i in range(12)], "question_id long, embedding array<float>")
+    exact = sorted(map(tuple, exact_topk(q, idx).drop("chunk_text").collect()))
+    full = sorted(map(tuple, approx_topk(q, idx, n_lists=6, n_probe=6, max_group_rows=7).drop("chunk_text").collect()))
+    assert full == exact
+    some = approx_topk(q, idx, n_lists=6, n_probe=2).collect()
+    truth = {(r[0], r[2]): r[4] for r in exact_topk(q, idx, k=90).collect()}
+    assert all(truth[(r.question_id, r.chunk_id)] == r.score for r in some)
