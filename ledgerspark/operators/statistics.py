@@ -81,9 +81,9 @@ def peak_month(monthly: DataFrame) -> DataFrame:
 
 def spend_outliers(rows: DataFrame) -> DataFrame:
     """Rows whose USD amount exceeds mean + 3 sample standard deviations (one-sided)."""
-    mu = rows.select(F.avg("total_amount_usd")).scalar()
-    sd = rows.select(F.stddev_samp("total_amount_usd")).scalar()
-    return (rows.filter(F.col("total_amount_usd") > mu + 3 * sd)
+    bound = rows.agg((F.avg("total_amount_usd") + 3 * F.stddev_samp("total_amount_usd")).alias("_bound"))
+    # One row, so the broadcast side is bounded; a null bound (fewer than two amounts) keeps nothing.
+    return (rows.join(F.broadcast(bound), F.col("total_amount_usd") > F.col("_bound"))
             .select("source_file", "invoice_number", "vendor", "total_amount_usd"))
 
 
