@@ -126,9 +126,19 @@ def extraction_agreement(docs: DataFrame, extractions: DataFrame) -> DataFrame:
         *AGREEMENT_COLUMNS[:-1], F.when(F.col("all_agree"), "high").otherwise("low").alias("confidence"), "ok")
 
 
-def trust_or_fallback(agreement: DataFrame) -> DataFrame:
-    """Which extraction to trust per document, and whether it needs manual review."""
+def _trust_columns() -> list[F.Column]:
+    """chosen ('regex' when there is no text or vendor or total disagree) and manual_review."""
     chosen = F.when(~F.col("ok") | ~F.col("vendor_agree") | ~F.col("total_agree"), "regex").otherwise("llm")
     missing = ((F.col("regex_vendor") == "").cast("int") + (F.col("regex_invoice_number") == "").cast("int")
                + (F.col("regex_total_amount") == 0.0).cast("int") + (F.col("regex_currency") == "").cast("int"))
-    return agreement.select("source_file", chosen.alias("chosen"), (missing >= 3).alias("manual_review"))
+    return [chosen.alias("chosen"), (missing >= 3).alias("manual_review")]
+
+
+def trust_or_fallback(agreement: DataFrame) -> DataFrame:
+    """Which extraction to trust per document, and whether it needs manual review."""
+    return agreement.select("source_file", *_trust_columns())
+
+
+def failure_table(agreement: DataFrame) -> DataFrame:
+    """The failure analysis table: both extractions, agreements, confidence and the trust decision."""
+    return agreement.select(*AGREEMENT_COLUMNS, *_trust_columns())

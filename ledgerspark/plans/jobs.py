@@ -19,7 +19,7 @@ from ledgerspark.operators import (answering, cleaning, documents, evaluation, e
                                    knn, statistics)
 from ledgerspark.schemas import CHUNK_VECTORS
 from ledgerspark.session import run_dir
-from ledgerspark.sources import store
+from ledgerspark.sources import files, store
 from ledgerspark.sources.store import materialize
 from ledgerspark.sources.tables import read_table
 
@@ -299,6 +299,14 @@ def trust_or_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.trust_or_fallback(_agreement(spark, tables_dir))
 
 
+def failure_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the failure analysis table (extractions side by side, agreement, trust decision) as CSV; return it."""
+    out = run_dir(spark, "failure_table")
+    table = materialize(evaluation.failure_table(_agreement(spark, tables_dir)), f"{out}/table")
+    files.write_csv(table, f"{out}/csv")
+    return table
+
+
 # ------------------------------------------------------------------ index
 
 DOCUMENT_SCHEMA = "file_name string, doc_id bigint, text string, ingested_at timestamp_ntz, deliveries bigint"

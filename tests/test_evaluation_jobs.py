@@ -66,3 +66,12 @@ def test_approx_median_is_close_to_exact(spark, sf001):
     dated = jobs.spend_per_month(spark, sf001)
     assert approx.n > 0 and dated.count() > 0
     assert abs(approx.median_amount - exact) / exact < 0.05
+
+
+def test_failure_table_is_agreement_with_trust_decision(spark, sf001):
+    table = jobs.failure_table(spark, sf001)
+    assert table.columns[-2:] == ["chosen", "manual_review"]
+    agreement = {r.source_file: tuple(r) for r in jobs.extraction_agreement(spark, sf001).collect()}
+    trust = {r.source_file: (r.chosen, r.manual_review) for r in jobs.trust_or_fallback(spark, sf001).collect()}
+    got = {r.source_file: tuple(r) for r in table.collect()}
+    assert got == {k: agreement[k] + trust[k] for k in agreement}
