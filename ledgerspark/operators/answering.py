@@ -9,7 +9,9 @@ from ledgerspark.functions import prompts
 from ledgerspark.functions.grounding import (KNOWN_VENDOR_NAMES, REFUSAL, asks_person, faithful, is_refusal,
                                              names_in, question_invoice_number)
 from ledgerspark.functions.replies import answer_reply
+from ledgerspark.operators.inference import batch_infer
 from ledgerspark.operators.knn import exact_topk
+from ledgerspark.sources.store import materialize
 
 
 def question_filter(questions: DataFrame) -> DataFrame:
@@ -117,3 +119,27 @@ def qa_scores(hits: DataFrame) -> DataFrame:
     return hits.groupBy("prompt_version").agg(
         F.when(n_yes == 0, F.lit(0.0)).otherwise(answered / n_yes).alias("answer_accuracy"),
         F.when(n_no == 0, F.lit(0.0)).otherwise(refused / n_no).alias("refusal_rate"))
+
+
+def answer_with_model(questions: DataFrame, index: DataFrame, model_factory, work_path: str,
+                      version: str = prompts.PRODUCTION_QA_VERSION, k: int = 4) -> DataFrame:
+    """Answer questions with a live model: retrieve, prompt, generate, then guard and ground.
+
+    Retrieval is the invoice-filtered top-``k``. Only questions with retrieved
+    chunks reach the model, in Arrow batches; hits and model output are
+    written under ``work_path`` before use, so no call is repeated by a
+    recomputation. A failed call, an unparsable reply, a person question
+    answered without a name, or an ungrounded answer becomes a refusal row.
+    """
+    hits = materialize(topk(questions, index, k=k), f"{work_path}/hits")
+    context = qa_context(hits)
+    asked = qa_prompts(questions, context, [version]).select("question_id", "prompt_version", "messages")
+    generated = batch_infer(asked, "messages", model_factory).select(
+        "question_id", "prompt_version", F.col("generation.output").alias("reply"),
+        F.col("generation.error").alias("error"))
+    generated = materialize(generated, f"{work_path}/replies")
+    pairs = questions.select("question_id", F.lit(version).alias("prompt_version"))
+    parsed = (pairs.join(generated, ["question_id", "prompt_version"], "left")
+              .withColumn("p", answer_reply("reply", "error"))
+              .select("question_id", "prompt_version", "p.answer", "p.sources", "p.parsed"))
+    return final_answers(person_guard(questions, parsed), context).drop("prompt_version")

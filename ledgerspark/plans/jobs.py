@@ -333,7 +333,8 @@ def vector_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _current_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return index.vector_upsert(_batches(spark, tables_dir))[0]
+    """The replayed index, written once so that every search path of a job reads it instead of replaying again."""
+    return materialize(index.vector_upsert(_batches(spark, tables_dir))[0], run_dir(spark, "current_index"))
 
 
 def index_batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
