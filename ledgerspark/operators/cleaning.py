@@ -139,10 +139,11 @@ def duplicate_invoice_groups(extractions: DataFrame) -> DataFrame:
 
 def quality_counts(extractions: DataFrame, clean_full: DataFrame) -> DataFrame:
     """Row counters of one cleaning run and quality counters of its output."""
-    input_rows = extractions.select(F.count(F.lit(1))).scalar()
-    distinct_rows = extractions.select(F.count_distinct("source_file")).scalar()
+    inputs = extractions.agg(F.count(F.lit(1)).alias("input_rows"),
+                             F.count_distinct("source_file").alias("distinct_rows")).first()
     outputs = clean_full.agg(
-        input_rows.alias("input_rows"), distinct_rows.alias("distinct_rows"),
+        F.lit(inputs["input_rows"]).cast("bigint").alias("input_rows"),
+        F.lit(inputs["distinct_rows"]).cast("bigint").alias("distinct_rows"),
         F.count(F.lit(1)).alias("output_rows"),
         F.count_if("flag_failed").alias("flagged_failed"),
         F.count_if("flag_line_total_mismatch").alias("line_total_mismatches"),
