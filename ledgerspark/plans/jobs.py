@@ -286,7 +286,11 @@ def prompt_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return evaluation.extraction_agreement(_current_docs(spark, tables_dir), _extractions(spark, tables_dir))
+    """Model versus regex extraction; the current documents are written once, as both sides read them."""
+    docs = materialize(_current_docs(spark, tables_dir), run_dir(spark, "current_documents"))
+    version = prompts.PRODUCTION_EXTRACTION_VERSION
+    extracted = extraction.extract_invoices(docs, _validated(spark, tables_dir, [version]), version)
+    return evaluation.extraction_agreement(docs, extracted)
 
 
 def extraction_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,7 +370,7 @@ def build_index(spark: SparkSession, tables_dir: str, index_root: str, embed_fac
     Chunk ids repeated within the build are reported and left out. Rows of the
     index whose ids are not in the build stay. Returns the upserted rows.
     """
-    chunks = chunk_documents(spark, tables_dir)
+    chunks = materialize(chunk_documents(spark, tables_dir), run_dir(spark, "chunks"))
     repeated = chunks.groupBy("chunk_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     for row in repeated.limit(1000).collect():
         log.warning("chunk id %s occurs %s times in this build and is not indexed", row["chunk_id"], row["n"])
