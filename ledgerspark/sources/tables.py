@@ -21,15 +21,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
     return spread_partitions(df) if spread else df
 
 
-def spread_partitions(df: DataFrame) -> DataFrame:
-    """Round-robin repartition a scan that yields fewer partitions than the default parallelism.
+def spread_partitions(df: DataFrame, max_splits: int = 16) -> DataFrame:
+    """Round-robin repartition a small scan that yields fewer partitions than the default parallelism.
 
     A file written as one row group is one scan task, so every per-row
-    expression on it would run on one core. Large inputs have many more
-    splits than cores and are returned unchanged (no shuffle).
+    expression on it would run on one core. Only scans of at most
+    ``max_splits`` splits (a few GB at the default split size) are spread,
+    so the added shuffle is small; larger inputs are returned unchanged and
+    keep the parallelism of their splits.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    splits = df.rdd.getNumPartitions()
+    if splits < cores and splits <= max_splits:
         return df.repartition(cores)
     return df
 
