@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import prompts
@@ -36,10 +36,12 @@ def clean_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """Clean the extraction table, write it, log input and output row counts, return it."""
     extractions = _t(spark, tables_dir, "extractions")
     rates = _t(spark, tables_dir, "exchange_rates")
-    counted = extractions.observe("clean_input", F.count(F.lit(1)).alias("input_rows"))
+    seen = Observation("clean_input")
+    counted = extractions.observe(seen, F.count(F.lit(1)).alias("input_rows"))
     out_dir = out_dir or run_dir(spark, "clean_invoices")
     written = materialize(cleaning.clean_invoices_full(counted, rates), out_dir)
-    log.info("clean_invoices: %s output rows written to %s", written.count(), out_dir)
+    log.info("clean_invoices: %s input rows, %s output rows written to %s",
+             seen.get.get("input_rows"), written.count(), out_dir)
     return written if full else written.select(*cleaning.CLEAN_COLUMNS)
 
 
