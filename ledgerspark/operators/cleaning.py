@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import DATE_FORMATS, normalise_date, parse_date
-from ledgerspark.functions.text import has_text, strip, title_case, upper_strip
+from ledgerspark.functions.text import has_text, title_case, upper_strip
 from ledgerspark.operators.joins import join_small
 
 CLEAN_COLUMNS = [
