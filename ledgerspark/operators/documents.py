@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import has_text, strip
+from ledgerspark.session import ship_package
 
 DOCUMENT_COLUMNS = ["file_name", "doc_id", "text", "ingested_at", "deliveries"]
 
@@ -90,9 +92,30 @@ def duplicate_texts(docs: DataFrame) -> DataFrame:
             .select("file_name", "first_file", F.col("group_size").cast("bigint")))
 
 
+def _smallest_names(n: int):
+    """mapInPandas body: the ``n`` smallest distinct file names of one partition (and null if present)."""
+    def run(batches):
+        best: list[str] = []
+        has_null = False
+        for pdf in batches:
+            names = pdf["file_name"]
+            has_null = has_null or bool(names.isna().any())
+            best = sorted(set(best).union(names.dropna().unique()))[:n]
+        yield pd.DataFrame({"file_name": pd.Series(([None] if has_null else []) + best, dtype=object)})
+    return run
+
+
 def label_template(docs: DataFrame, n: int = 20) -> DataFrame:
-    """Blank labelling sheet for the first ``n`` file names in string order."""
-    first = docs.select("file_name").distinct().orderBy("file_name").limit(n)
+    """Blank labelling sheet for the first ``n`` file names in string order.
+
+    Each partition first keeps only its ``n`` smallest distinct names, so the
+    global distinct and sort see at most ``n`` rows per partition instead of
+    every delivery; the first ``n`` overall are always among them. Python
+    string order is code point order, the same as Spark's UTF-8 byte order.
+    """
+    ship_package(docs.sparkSession)
+    candidates = docs.select("file_name").mapInPandas(_smallest_names(n), "file_name string")
+    first = candidates.distinct().orderBy("file_name").limit(n)
     blank = F.lit("")
     return first.select(
         blank.alias("invoice_number"), blank.alias("vendor"), blank.alias("invoice_date"),
