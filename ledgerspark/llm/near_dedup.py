@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.bit_filter import note, noted
 from ledgerspark.llm.components import connected
 from ledgerspark.llm.shingles import mix, shingle_sets
 from ledgerspark.session import run_dir, ship_package
@@ -101,17 +102,11 @@ def _needed_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    words = (ids.select(slot.alias("s")).groupBy(F.shiftright("s", 6).alias("word"))
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("s") % 64).cast("int"))).alias("bits")))
-    bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    noted = words.toPandas()
-    bits[noted["word"].to_numpy(np.int64)] = noted["bits"].to_numpy(np.int64)
-    sent = spark.sparkContext.broadcast(bits)
+    sent = spark.sparkContext.broadcast(note(ids, slot, FILTER_BITS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            s = batch["slot"].to_numpy()
-            wanted = batch.filter(pa.array((sent.value[s >> 6] >> (s & 63)) & 1 == 1))
+            wanted = batch.filter(pa.array(noted(sent.value, batch["slot"].to_numpy())))
             yield pa.RecordBatch.from_arrays(
                 [wanted["doc_id"], pa.array([x.tobytes() for x in shingle_sets(wanted["text"])], pa.binary())], ["doc_id", "shingles"])
 

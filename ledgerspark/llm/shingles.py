@@ -17,12 +17,13 @@ import pyarrow as pa
 BLOCK_BYTES = 4 << 20
 
 _rng = np.random.default_rng(20240501)
-_BYTE = _rng.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE[65:91] = _BYTE[97:123]
+BYTE = _rng.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FOLDED = BYTE.copy()  # capital letters count as small ones
+_FOLDED[65:91] = BYTE[97:123]
 _PLACE = _rng.integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[[32, 9, 10, 11, 12, 13]] = False
-_BASE = 0x9E3779B97F4A7C15
+BASE = 0x9E3779B97F4A7C15
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -48,7 +49,7 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
         first = last
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     if n:
         out[0] = 1
@@ -65,9 +66,9 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last)
-    sums = np.cumsum(_BYTE[data] * _powers(_BASE, len(data)), dtype=np.uint64)
+    sums = np.cumsum(_FOLDED[data] * powers(BASE, len(data)), dtype=np.uint64)
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0)) if len(starts) else np.empty(0, np.uint64)
-    shift = _powers(pow(_BASE, -1, 1 << 64), len(data))[starts]
+    shift = powers(pow(BASE, -1, 1 << 64), len(data))[starts]
     return mix((sums[ends] - before) * shift), np.searchsorted(starts, offsets)
 
 
