@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import language_id, mixing, near_dedup, packing, secret_ledger
-from ledgerspark.session import run_dir
-from ledgerspark.sources.store import materialize
+from ledgerspark.llm.steps import written
 
 
 def _counted(docs: DataFrame) -> DataFrame:
@@ -62,5 +61,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents table; returns the packed pieces."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir), run_dir(spark, name))
+        docs = written(stage(spark, docs, tables_dir), name)
     return docs

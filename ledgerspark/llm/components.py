@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from ledgerspark.llm.steps import written
 
-from ledgerspark.session import run_dir
-from ledgerspark.sources.store import materialize
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -19,8 +18,8 @@ def connected(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     state = lambda e: tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
-    edges = materialize(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                        .filter("u != v").distinct(), run_dir(spark, "links"))
+    edges = written(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+                        .filter("u != v").distinct(), "links")
     now = state(edges)
     while True:
         both = edges.union(edges.select("v", "u"))
@@ -29,9 +28,9 @@ def connected(links: DataFrame) -> DataFrame:
                  .select(F.col("v").alias("u"), F.least("m", "n").alias("v")).distinct())
         least = outer.groupBy(F.col("u").alias("n")).agg(F.min("v").alias("m"))
         inner = outer.join(least, F.col("u") == F.col("n"))
-        edges = materialize(inner.select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(
+        edges = written(inner.select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(
             F.col("v").alias("u"), F.col("m").alias("v")))).alias("e")).select("e.*").filter("u != v").distinct(),
-            run_dir(spark, "links"))
+            "links")
         before, now = now, state(edges)
         if now == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))

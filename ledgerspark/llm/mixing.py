@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.ordering import running_total
-from ledgerspark.session import run_dir
-from ledgerspark.sources.store import materialize
+from ledgerspark.llm.steps import written
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
@@ -35,8 +34,8 @@ def sized(docs: DataFrame) -> DataFrame:
     """Rows of ``docs`` as (row, doc_id, source, size), written once; size counts the words of the text."""
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     row = F.col("row") if "row" in docs.columns else F.monotonically_increasing_id()
-    return materialize(docs.select(row.alias("row"), "doc_id", "source", words.alias("size")),
-                       run_dir(docs.sparkSession, "sizes"))
+    return written(docs.select(row.alias("row"), "doc_id", "source", words.alias("size")),
+                       "sizes")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -45,9 +44,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
         "source", "source_size", F.col("source").isNull().alias("none"), F.lit(1).alias("one"))
     placed = running_total(sources, ["none", "source"], "one", "place")
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("place") % len(weights) + 1).cast("int"))
-    table = materialize(placed.select("source", "source_size", "place", weight.alias("weight"),
+    table = written(placed.select("source", "source_size", "place", weight.alias("weight"),
                                       (F.col("source_size") * max_repeats).cast("double").alias("most")),
-                        run_dir(sizes.sparkSession, "sources"))
+                        "sources")
     total = float(table.agg(F.sum("source_size")).first()[0] or 0)
     level, before = 0.0, -1.0
     while level > before:  # words per unit of weight; rises as sources reach their most and leave the rest to others
@@ -61,9 +60,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
 def slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """(place, block, slot): the slot of the mix in which each block of each source comes."""
     spark = targets.sparkSession
-    shares = materialize(running_total(
+    shares = written(running_total(
         targets.select("place", F.ceil(F.round("target") / block_words).cast("long").alias("blocks")), ["place"], "blocks",
-        "before"), run_dir(spark, "shares"))
+        "before"), "shares")
     n = int(shares.agg(F.sum("blocks")).first()[0] or 0)
     digits = F.lpad(F.bin("id"), POINT_BITS, "0")
     point = F.conv(F.reverse(digits), 2, 10).cast("double") / float(2**POINT_BITS) * n
@@ -83,7 +82,7 @@ def mix(sizes: DataFrame, seed: int = 1, block_words: int = BLOCK_WORDS) -> Data
     in ``slot`` of the mix, on the source's ``pass``-th way through. A
     document that isn't taken has one row without slot and with no words.
     """
-    targets = materialize(source_targets(sizes), run_dir(sizes.sparkSession, "targets"))
+    targets = written(source_targets(sizes), "targets")
     order = sizes.withColumn("shuffled", F.xxhash64(F.lit(seed), "doc_id", "size"))
     placed = running_total(order, ["shuffled", "row"], "size", "at", ["source"])
     by_source = targets.withColumnRenamed("source", "_source")
@@ -113,7 +112,7 @@ def document_mix(spark, tables_dir: str) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: one row for each pass, cut to the words taken where a target ends within it."""
     spark = docs.sparkSession
-    rows = materialize(docs.withColumn("row", F.monotonically_increasing_id()), run_dir(spark, "numbered"))
+    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
     taken = (mix(sized(rows)).filter("words > 0").groupBy("row", "pass", "size").agg(F.sum("words").alias("words"))
              .select("row", "size", "words"))
     start = F.array_join(F.slice(F.split(F.ltrim("text"), r"[\x20\x09-\x0D]+"), F.lit(1), F.col("words").cast("int")), " ")

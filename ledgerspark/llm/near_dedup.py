@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.bit_filter import note, noted
 from ledgerspark.llm.components import connected
 from ledgerspark.llm.shingles import mix, shingle_sets
-from ledgerspark.session import run_dir, ship_package
-from ledgerspark.sources.store import materialize
+from ledgerspark.llm.steps import written
+from ledgerspark.session import ship_package
 
 BANDS, ROWS = 24, 6
 SIMILAR_PERCENT = 85
@@ -154,14 +154,14 @@ def near_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     placed = classes.select("doc_id", F.explode("buckets").alias("bucket"))
     centres = (placed.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
                .filter("centre != last").select("bucket", "centre"))
-    stars = materialize(placed.join(centres, "bucket").select("centre", "doc_id").distinct(), run_dir(spark, "stars"))
+    stars = written(placed.join(centres, "bucket").select("centre", "doc_id").distinct(), "stars")
     sets = _needed_sets(docs, stars.select("doc_id"))
     blocks = stars.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     dealt = (stars.join(blocks, "centre").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("doc_id", F.struct("centre", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("star")))
-    dealt = materialize(dealt, run_dir(spark, "blocks"))
+    dealt = written(dealt, "blocks")
     lots = max(1, dealt.count() // LOT)
 
     def run(table: pa.Table) -> pa.Table:
@@ -185,14 +185,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id (the group's smallest doc_id) and kept."""
     spark = docs.sparkSession
     ship_package(spark)
-    signed = materialize(_sign(docs), run_dir(spark, "signatures"))
-    classes = materialize(signed.filter("n_shingles > 0").groupBy("set_a", "set_b")
+    signed = written(_sign(docs), "signatures")
+    classes = written(signed.filter("n_shingles > 0").groupBy("set_a", "set_b")
                           .agg(F.min(F.struct("doc_id", "buckets")).alias("one")).select("set_a", "set_b", "one.*"),
-                          run_dir(spark, "classes"))
+                          "classes")
     roots = connected(near_links(docs, classes))
     named = classes.select("set_a", "set_b", F.col("doc_id").alias("node")).join(roots, "node", "left").select(
         "set_a", "set_b", F.coalesce("root", "node").alias("component_id"))
-    named = materialize(named, run_dir(spark, "components"))
+    named = written(named, "components")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (signed.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")))

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from ledgerspark.llm.steps import written
 
-from ledgerspark.session import run_dir
-from ledgerspark.sources.store import materialize
 
 
 def running_total(df: DataFrame, order: list[str], value: str, name: str, keys: list[str] | None = None) -> DataFrame:
@@ -22,8 +21,8 @@ def running_total(df: DataFrame, order: list[str], value: str, name: str, keys:
     keys = keys or []
     spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    ranged = materialize(df.repartitionByRange(parts, *[F.col(c) for c in [*keys, *order]])
-                         .withColumn("_part", F.spark_partition_id()), run_dir(spark, "ordered"))
+    ranged = written(df.repartitionByRange(parts, *[F.col(c) for c in [*keys, *order]])
+                         .withColumn("_part", F.spark_partition_id()), "ordered")
     sums = ranged.groupBy(*keys, "_part").agg(F.sum(value).alias("_sum"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(*keys, "_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))

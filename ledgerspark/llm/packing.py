@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.steps import written
 from ledgerspark.llm.tokens import encoder, tokenizer_path
-from ledgerspark.session import run_dir, ship_package
-from ledgerspark.sources.store import materialize
+from ledgerspark.session import ship_package
 
 CAPACITY = 2048
 GROUP_PIECES = 20_000
@@ -163,7 +163,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Pieces of all documents with their place in the packed sequences."""
-    pieces = materialize(cut(docs, tokenizer or tokenizer_path(), capacity), run_dir(docs.sparkSession, "pieces"))
+    pieces = written(cut(docs, tokenizer or tokenizer_path(), capacity), "pieces")
     return pack(pieces, capacity)
 
 

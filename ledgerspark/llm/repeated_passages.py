@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.bit_filter import note, noted
 from ledgerspark.llm.shingles import BASE, BYTE, mix, powers, text_blocks
-from ledgerspark.session import run_dir, ship_package
-from ledgerspark.sources.store import materialize
+from ledgerspark.llm.steps import written
+from ledgerspark.session import ship_package
 
 LENGTH = 100
 PREFIX = LENGTH // 2
@@ -173,10 +173,10 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     """(doc_id, start, size): ``size`` successive strings of ``LENGTH`` bytes, from byte ``start``, that came earlier."""
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    runs = materialize(_shared_runs(texts, _repeated_leaders(texts)), run_dir(spark, "runs"))
+    runs = written(_shared_runs(texts, _repeated_leaders(texts)), "runs")
     place = F.struct("doc_id", "start")
-    firsts = materialize(runs.filter("not later").groupBy("leader", "content").agg(
-        F.min(place).alias("first"), F.max("periodic").alias("periodic"), F.count(F.lit(1)).alias("n")), run_dir(spark, "firsts"))
+    firsts = written(runs.filter("not later").groupBy("leader", "content").agg(
+        F.min(place).alias("first"), F.max("periodic").alias("periodic"), F.count(F.lit(1)).alias("n")), "firsts")
     several = firsts.groupBy("leader").agg(F.count(F.lit(1)).alias("contents"), F.max("periodic").alias("any_periodic"))
     several = several.filter("contents > 1 or any_periodic").select("leader")
     open_places = firsts.join(several, "leader").select("first.doc_id", "first.start")
@@ -186,11 +186,14 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
             yield _table(slot=_place_slot(b["doc_id"].to_numpy(), b["start"].to_numpy()))
 
     places = note(open_places.mapInArrow(slots, "slot long"), F.col("slot"), FILTER_BITS)
-    strings = materialize(_open_strings(texts, places), run_dir(spark, "strings"))
-    first = F.min(place).over(Window.partitionBy("string"))
-    repeated = strings.filter("not later").withColumn("first", first).filter(F.col("first") != place)
+    # Strings known to be later ones get a place to go that is not their string's.
+    key = F.when(F.col("later"), F.xxhash64("doc_id", "start")).otherwise(F.col("string"))
+    first = F.min(place).over(Window.partitionBy("key"))
+    strings = (_open_strings(texts, places).select(key.alias("key"), "doc_id", "start", F.when(F.col("later"), -F.col("size"))
+                                                   .otherwise(F.col("size")).alias("size")).withColumn("first", first))
+    repeated = strings.filter((F.col("size") < 0) | (F.col("first") != place)).withColumn("size", F.abs("size"))
     copies = runs.filter("not later").join(firsts.filter("n > 1").select("leader", "content", "first"), ["leader", "content"])
-    parts = [runs.filter("later"), copies.filter(F.col("first") != place), strings.filter("later"), repeated]
+    parts = [runs.filter("later"), copies.filter(F.col("first") != place), repeated]
     found = parts[0].select("doc_id", "start", "size")
     for p in parts[1:]:
         found = found.union(p.select("doc_id", "start", "size"))
@@ -200,8 +203,8 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and ``kept``, the remaining bytes of each text."""
     ship_package(docs.sparkSession)
-    spans = repeated_strings(docs).groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes"))
+    spans = written(repeated_strings(docs).groupBy(F.col("doc_id").alias("_doc")).agg(
+        F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")), "spans")
     joined = docs.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

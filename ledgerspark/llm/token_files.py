@@ -25,9 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.steps import written
 from ledgerspark.llm.tokens import encoder, tokenizer_path
 from ledgerspark.session import run_dir, ship_package
-from ledgerspark.sources.store import materialize
 
 LENGTH = 2048
 BATCH = 256
@@ -106,7 +106,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, length: int
         yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "n_tokens": pa.array([at], pa.int64())})
 
     ordered = docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
-    return materialize(ordered.mapInArrow(run, "part int, n_tokens long"), run_dir(spark, "token-files"))
+    return written(ordered.mapInArrow(run, "part int, n_tokens long"), "token-files")
 
 
 def read_documents(files: DataFrame, folder: str) -> DataFrame:
