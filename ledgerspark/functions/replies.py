@@ -11,6 +11,7 @@ Everything around the parse (choosing replies, joins, fallbacks) is Spark.
 from __future__ import annotations
 
 import json
+import math
 import re
 
 import pandas as pd
@@ -37,17 +38,30 @@ def candidate(text: str) -> str:
     return text
 
 
+def _load(text: str):
+    """The JSON value in ``text``; ValueError for anything that can't be stored, such as half a surrogate pair."""
+    try:
+        value = json.loads(text, parse_constant=_refuse_constant)
+        if "\\u" in text:
+            json.dumps(value, ensure_ascii=False).encode("utf-8")
+    except UnicodeEncodeError:
+        raise ValueError("a string holds half a surrogate pair") from None
+    except RecursionError:
+        raise ValueError("nested too deeply") from None
+    return value
+
+
 def parse_object(text: str):
     """The JSON object in ``text`` (single quotes repaired on failure), or an error string."""
     cand = candidate(text)
     try:
-        value = json.loads(cand, parse_constant=_refuse_constant)
+        value = _load(cand)
         if isinstance(value, dict):
             return value
     except ValueError:
         pass
     try:
-        value = json.loads(cand.replace("'", '"'), parse_constant=_refuse_constant)
+        value = _load(cand.replace("'", '"'))
     except ValueError as exc:
         return f"not valid JSON: {exc}"
     if not isinstance(value, dict):
@@ -56,14 +70,19 @@ def parse_object(text: str):
 
 
 def as_number(value):
-    """A JSON number (not a boolean) or a string of a plain decimal number, as float; else None."""
-    if isinstance(value, bool):
+    """A JSON number (not a boolean) or a string of a plain decimal number, as float; else None.
+
+    Numbers too large for a double are no amounts, so they give None too.
+    """
+    if isinstance(value, bool) or not isinstance(value, (int, float, str)):
         return None
-    if isinstance(value, (int, float)):
-        return float(value)
-    if isinstance(value, str) and _PLAIN_DECIMAL.fullmatch(value):
-        return float(value)
-    return None
+    if isinstance(value, str) and not _PLAIN_DECIMAL.fullmatch(value):
+        return None
+    try:
+        number = float(value)
+    except OverflowError:
+        return None
+    return number if math.isfinite(number) else None
 
 
 def validate_invoice(obj: dict):
@@ -164,11 +183,11 @@ def check_answer_reply(reply, error) -> dict:
         return refused
     answer = obj.get("answer")
     sources = obj.get("sources")
-    return {
-        "parsed": True,
-        "answer": answer if isinstance(answer, str) else REFUSAL,
-        "sources": [_source_text(s) for s in sources if s] if isinstance(sources, list) else [],
-    }
+    try:
+        texts = [_source_text(s) for s in sources if s] if isinstance(sources, list) else []
+    except RecursionError:
+        return refused
+    return {"parsed": True, "answer": answer if isinstance(answer, str) else REFUSAL, "sources": texts}
 
 
 @F.pandas_udf(ANSWER_CHECK)

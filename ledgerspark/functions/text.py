@@ -47,9 +47,15 @@ def title_case(c: Column | str) -> Column:
     Any non-letter ends a run, so ``o'neil-llc 3com`` becomes ``O'Neil-Llc 3Com``;
     inner white space is kept as it is.
     """
-    s = F.lower(strip(col_of(c)))
+    s = strip(col_of(c))
     runs = F.regexp_extract_all(s, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    titled = F.array_join(F.transform(runs, lambda w: F.initcap(w)), "")
+
+    def title(w: Column) -> Column:
+        first = F.substring(w, 1, 1)
+        start = F.when(first == "İ", first).otherwise(F.initcap(first))  # its lower case is two characters
+        return F.concat(start, F.lower(w).substr(F.length(F.lower(first)) + 1, F.length(w) * 2))
+
+    titled = F.array_join(F.transform(runs, title), "")
     return F.coalesce(F.when(s == "", F.lit("")).otherwise(titled), F.lit(""))
 
 
@@ -61,9 +67,3 @@ def upper_strip(c: Column | str) -> Column:
 def lower_strip(c: Column | str) -> Column:
     """Strip then lower-case; null counts as ''."""
     return F.coalesce(F.lower(strip(col_of(c))), F.lit(""))
-
-
-def to_number(c: Column | str) -> Column:
-    """Text to DOUBLE, null when it is not a number; NaN never leaks through."""
-    v = F.expr(f"try_cast({c} AS DOUBLE)") if isinstance(c, str) else c.try_cast("double")
-    return F.nanvl(v, F.lit(None).cast("double"))

@@ -10,20 +10,6 @@ def squared_norm(v: Column) -> Column:
     return F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double"))
 
 
-def norm(v: Column) -> Column:
-    return F.sqrt(squared_norm(v))
-
-
-def dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0),
-                       lambda acc, x: acc + x)
-
-
-def similarity_score(a: Column, b: Column) -> Column:
-    """(1 + cosine) / 2 rounded half-to-even to 4 decimals, in [0, 1]."""
-    return F.bround((F.lit(1.0) + dot(a, b) / (norm(a) * norm(b))) / 2, 4)
-
-
 def searchable(v: Column) -> Column:
     """True when the vector has a finite, non-zero norm."""
     n = squared_norm(v)

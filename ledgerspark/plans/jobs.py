@@ -373,9 +373,10 @@ def build_index(spark: SparkSession, tables_dir: str, index_root: str, embed_fac
     index whose ids are not in the build stay. Returns the upserted rows.
     """
     chunks = materialize(chunk_documents(spark, tables_dir), run_dir(spark, "chunks"))
-    repeated = chunks.groupBy("chunk_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    for row in repeated.limit(1000).collect():
-        log.warning("chunk id %s occurs %s times in this build and is not indexed", row["chunk_id"], row["n"])
+    report = run_dir(spark, "repeated-chunk-ids")
+    repeated = materialize(chunks.groupBy("chunk_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), report)
+    if n := repeated.count():
+        log.warning("%s chunk ids occur more than once in this build and are not indexed; they are listed in %s", n, report)
     unique = chunks.join(repeated, "chunk_id", "left_anti")
     embedded = inference.embed_column(unique.select("chunk_id", "invoice_number", "chunk_text"), "chunk_text", embed_factory)
     root = f"{index_root}/index"

@@ -64,8 +64,8 @@ _SHIPPED: set = set()
 def ship_package(spark: SparkSession | None = None) -> None:
     """Make ``ledgerspark`` importable in Python workers (what ``--py-files`` does).
 
-    The package is zipped once per application into the work folder and
-    added to the context; Arrow UDFs and ``mapInPandas`` functions defined
+    The package is zipped once per application, and the context sends the
+    file from the driver to the executors; Arrow UDFs and ``mapInPandas`` functions defined
     in the package then deserialise on every executor.
     """
     import zipfile
@@ -78,11 +78,7 @@ def ship_package(spark: SparkSession | None = None) -> None:
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    zip_dir = os.path.join(work_dir(spark), "code", uuid.uuid4().hex[:12])
-    local = zip_dir.startswith("/") or zip_dir.startswith("file:")
-    target_dir = zip_dir.replace("file:", "") if local else tempfile.mkdtemp(prefix="ledgerspark-code-")
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, "ledgerspark.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="ledgerspark-code-"), "ledgerspark.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:

@@ -80,18 +80,6 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_before(spark: SparkSession, root: str, schema: T.StructType, version: int) -> DataFrame:
-    """The latest committed version older than ``version`` (empty table when none).
-
-    A micro-batch merge reads its input state this way, so replaying the
-    batch after a failure recomputes exactly the same new version.
-    """
-    older = [v for v in versions(spark, root) if v < version]
-    if not older:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, older[-1]))
-
-
 def has_version(spark: SparkSession, root: str, version: int) -> bool:
     return version in versions(spark, root)
 

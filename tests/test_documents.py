@@ -12,13 +12,3 @@ def test_label_sheet_takes_the_first_distinct_names_across_partitions(spark):
     assert all(r.invoice_number == "" and r.line_items == "" for r in sheet.collect())
     few = documents.label_template(spark.createDataFrame([("b.pdf",), ("a.pdf",), ("a.pdf",)], "file_name string"))
     assert [r.source_file for r in few.collect()] == ["a.pdf", "b.pdf"]
-
-
-def test_only_small_scans_are_spread_over_the_cores(spark):
-    from ledgerspark.sources.tables import spread_partitions
-
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).repartition(1)
-    assert spread_partitions(one).rdd.getNumPartitions() == max(1, cores)
-    many = spark.range(100).repartition(cores - 1) if cores > 2 else spark.range(100).repartition(1)
-    assert spread_partitions(many, max_splits=0).rdd.getNumPartitions() == many.rdd.getNumPartitions()

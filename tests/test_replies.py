@@ -62,3 +62,16 @@ def test_label_items():
     assert check_label_items("[]") == {"parsed": True, "items": []}
     for bad in ["[{'description': 'a'}]", "not json", '{"a": 1}', '[{"description": "a", "amount": "1"}]', None]:
         assert check_label_items(bad) == {"parsed": False, "items": []}
+
+
+def test_no_reply_fails_the_job(spark):
+    # Replies made up for the test: a huge number, half a surrogate pair and very deep nesting.
+    from ledgerspark.functions import replies
+
+    fields = '"vendor": "A", "invoice_number": "1", "invoice_date": "", "currency": "USD", "line_items": []'
+    odd = ['{%s, "total_amount": %s}' % (fields, "9" * 401), '{%s, "total_amount": 1e999}' % fields,
+           '{%s, "total_amount": 1, "answer": "\\ud83d"}' % fields, '{"answer": %s' % ("[" * 100_000 + "]" * 100_000 + "}")]
+    df = spark.createDataFrame([(i, r, None) for i, r in enumerate(odd)], "id int, reply string, error string")
+    rows = df.select("id", replies.invoice_reply("reply", "error").alias("i"), replies.answer_reply("reply", "error").alias("a")).collect()
+    assert [r.i.is_valid for r in rows] == [False] * 4 and all(r.i.invalid_reason for r in rows)
+    assert [r.a.answer for r in rows] == [replies.REFUSAL] * 4

@@ -47,3 +47,10 @@ def test_unparsed_dates_keep_their_stripped_text(spark):
 def test_iso_date_requires_the_exact_shape(spark):
     values = ["2025-07-27", "2025-7-27", "2025-02-30", " 2025-07-27", None]
     assert one_col(spark, values, iso_date) == [dt.date(2025, 7, 27), None, None, None, None]
+
+
+def test_title_case_of_a_letter_whose_lower_case_is_two_characters(spark):
+    from ledgerspark.functions.text import title_case
+
+    df = spark.createDataFrame([("İSTANBUL LTD",), ("o'neil-llc 3com",), ("straße ÉTÉ",)], "v string")
+    assert [r[0] for r in df.select(title_case("v")).collect()] == ["İstanbul Ltd", "O'Neil-Llc 3Com", "Straße Été"]
