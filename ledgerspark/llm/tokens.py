@@ -17,9 +17,9 @@ from ledgerspark.llm.shingles import text_blocks
 
 END_ID = 0
 #: Distinct pieces an encoder remembers between batches before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: Texts are cut in blocks of about this size.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 #: Classes of bytes: 1 letters a-z and A-Z, 2 digits and punctuation but the apostrophe, 3 first byte of a letter from
 #: U+00C0 to U+00FF, 4 the apostrophe, 0 all others (white space and bytes whose character must be looked at whole).
