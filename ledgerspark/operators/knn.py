@@ -1,27 +1,19 @@
 """Top-k cosine search of question vectors against the chunk index.
 
-Spark has no vector similarity join, so scoring happens in numpy inside
-Arrow-batched Python tasks, and only each question's best candidates ever
-leave a task; the final top-k is a per-question window over those few rows.
-
-Three shapes of search share that scoring:
-
-* a question that names an invoice is matched only with that invoice's
-  chunks: both sides are keyed by invoice number and met in a cogroup, so
-  the work is the sum over invoices of questions x chunks, not all pairs;
-* a question without a filter is scored against the whole index: the
-  question side is broadcast in blocks of checked size and the index is
-  streamed through each block once;
-* the approximate search keys chunks by their nearest k-means centre
-  (inverted lists) and each question by its nearest centres, then uses the
-  keyed cogroup as well.
-
-Keys are hashed into buckets of bounded size, one cogroup per bucket. Keys
-holding more rows than one group should hold (a hot invoice number or a
-crowded list) are split as well: the side that is too large is spread over
-sub-buckets by a hash of its id, and the other side is repeated into each
-of them. Only hot keys are listed, so that list is at most
-``rows / max_group_rows`` long and is safe to broadcast.
+Spark has no vector similarity join, so blocks of questions meet blocks of
+chunks in cogroups and are scored there in numpy. A group keeps one running
+top-k per question, so at most ``k`` rows per question leave it; the final
+top-k is a per-question window over those few rows. Texts are not carried:
+join them to the hits where they are needed.
+
+* A question that names an invoice meets only that invoice's chunks: the work
+  is the sum over invoices of questions x chunks, not all pairs.
+* A question without a filter meets the whole index, block by block.
+* The approximate search scans one-byte codes of the vectors instead of the
+  vectors, then scores a short list per question exactly.
+
+No side is collected or broadcast whole. Scores are rounded half-to-even to
+4 decimals; of equal scores the smaller chunk_id comes first.
 """
 
 from __future__ import annotations
@@ -30,154 +22,123 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerspark.functions.vectors import searchable
-from ledgerspark.session import run_dir, ship_package
-from ledgerspark.sources.store import materialize
+from ledgerspark.functions.vectors import cosine_score, one_byte_codes, searchable
+from ledgerspark.session import ship_package
 
 CANDIDATE_SCHEMA = T.StructType([
     T.StructField("question_id", T.LongType()),
     T.StructField("chunk_id", T.StringType()),
     T.StructField("invoice_number", T.StringType()),
-    T.StructField("chunk_text", T.StringType()),
-    T.StructField("raw_score", T.DoubleType()),
+    T.StructField("score", T.DoubleType()),
 ])
 
-# Candidates within this distance of a question's k-th raw score are kept, so
-# that rounding to 4 decimals cannot reorder what the final ranking sees.
-_TIE_MARGIN = 1e-4
+_SCALE = 10_000
 _SUB_BLOCK = 2048
 
 
 def _no_candidates() -> pd.DataFrame:
     """An empty candidate frame with the column types of CANDIDATE_SCHEMA."""
     return pd.DataFrame({"question_id": pd.Series([], dtype="int64"), "chunk_id": pd.Series([], dtype=object),
-                         "invoice_number": pd.Series([], dtype=object), "chunk_text": pd.Series([], dtype=object),
-                         "raw_score": pd.Series([], dtype="float64")})
-
-
-def _unit_rows(vectors) -> tuple[np.ndarray, np.ndarray]:
-    """Stack vectors (all of one length) in float64; return unit rows and the mask of usable ones."""
-    mat = np.vstack([np.asarray(v, dtype=np.float64) for v in vectors])
-    n = np.linalg.norm(mat, axis=1)
-    good = np.isfinite(n) & (n > 0)
-    return mat[good] / n[good][:, None], good
-
-
-def _best(qids, qmat, cids, invs, texts, cmat, k: int, allowed=None):
-    """Rows of each question's best ``k`` chunks (plus near ties) among ``cmat``; None when none."""
-    raw = (1.0 + qmat @ cmat.T) / 2.0
-    if allowed is not None:
-        raw = np.where(allowed, raw, -np.inf)
-    kk = min(k, raw.shape[1])
-    kth = -np.partition(-raw, kk - 1, axis=1)[:, kk - 1]
-    keep = (raw >= (kth - _TIE_MARGIN)[:, None]) & np.isfinite(raw)
-    qi, ci = np.nonzero(keep)
-    if len(qi) == 0:
-        return None
-    return pd.DataFrame({"question_id": qids[qi], "chunk_id": cids[ci], "invoice_number": invs[ci],
-                         "chunk_text": texts[ci], "raw_score": raw[qi, ci]})
-
-
-def _question_block(rows) -> dict:
-    """Group question rows by vector length: ids, unit vectors and filters."""
-    by_len: dict[int, list] = {}
-    for r in rows:
-        vec = np.asarray(r["embedding"], dtype=np.float64)
-        n = np.linalg.norm(vec)
-        if not np.isfinite(n) or n == 0:
-            continue
-        by_len.setdefault(len(vec), []).append((r["question_id"], vec / n, r["filter"]))
-    block = {}
-    for length, items in by_len.items():
-        ids = np.array([i for i, _, _ in items], dtype=np.int64)
-        mat = np.vstack([v for _, v, _ in items])
-        filters = np.array([f if f is not None else "" for _, _, f in items], dtype=object)
-        has_filter = np.array([f is not None for _, _, f in items])
-        block[length] = (ids, mat, filters, has_filter)
-    return block
-
-
-def _score_batches(block_bc, k: int):
-    """mapInPandas body: stream index batches past a broadcast block of questions."""
-    def run(batches):
-        block = block_bc.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            lengths = pdf["embedding"].map(len).to_numpy()
-            for length, (ids, qmat, filters, has_filter) in block.items():
-                sel = np.nonzero(lengths == length)[0]
-                for start in range(0, len(sel), _SUB_BLOCK):
-                    part = sel[start:start + _SUB_BLOCK]
-                    cmat, good = _unit_rows(pdf["embedding"].iloc[part])
-                    part = part[good]
-                    if len(part) == 0:
-                        continue
-                    inv = pdf["invoice_number"].to_numpy()[part].astype(object)
-                    allowed = ~has_filter[:, None] | (filters[:, None] == inv[None, :])
-                    out = _best(ids, qmat, pdf["chunk_id"].to_numpy()[part], inv,
-                                pdf["chunk_text"].to_numpy()[part], cmat, k, allowed)
-                    if out is not None:
-                        yield out
-    return run
+                         "invoice_number": pd.Series([], dtype=object), "score": pd.Series([], dtype="float64")})
+
 
+def _matrix(vectors, dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Usable rows of equally long vectors, their squared norms, and the mask of usable ones."""
+    mat = np.vstack([np.asarray(v, dtype=dtype) for v in vectors])
+    squares = np.einsum("ij,ij->i", mat, mat)
+    good = np.isfinite(squares) & (squares > 0)
+    return mat[good], squares[good], good
 
-def _score_pairs(qdf: pd.DataFrame, cdf: pd.DataFrame, k: int) -> list[pd.DataFrame]:
-    """Best-``k`` rows of every question of ``qdf`` among all chunks of ``cdf`` of its vector length."""
-    qlen = qdf["q"].map(len).to_numpy()
-    clen = cdf["embedding"].map(len).to_numpy()
+
+def _top_columns(qmat, qsq, cmat, csq, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers and scores of each question's best ``k`` chunks; of equal scores, the smaller number.
+
+    Score and number are one integer, so a partial sort finds exactly ``k``.
+    """
+    n, best = len(cmat), None
+    for start in range(0, n, _SUB_BLOCK):
+        part = slice(start, start + _SUB_BLOCK)
+        cosine = (qmat @ cmat[part].T) / np.sqrt(np.outer(qsq, csq[part]))
+        score = np.rint((1.0 + cosine) / 2.0 * _SCALE).astype(np.int64)
+        order = score * n + (n - 1 - np.arange(n)[part])
+        best = order if best is None else np.concatenate([best, order], axis=1)
+        if best.shape[1] > k:
+            best = np.partition(best, best.shape[1] - k, axis=1)[:, -k:]
+    return n - 1 - best % n, best // n / _SCALE
+
+
+def _score_pairs(qdf: pd.DataFrame, cdf: pd.DataFrame, k: int, dtype) -> list[pd.DataFrame]:
+    """Best-``k`` rows of every question among the chunks (in chunk_id order) of its vector length."""
+    qlen, clen = qdf["q"].map(len).to_numpy(), cdf["embedding"].map(len).to_numpy()
     found = []
-    for length in np.unique(qlen):
-        qsel = qdf[qlen == length]
-        csel = np.nonzero(clen == length)[0]
-        if len(csel) == 0:
-            continue
-        qmat, qgood = _unit_rows(qsel["q"])
-        if not qgood.any():
-            continue
-        qids = qsel["question_id"].to_numpy()[qgood]
-        for start in range(0, len(csel), _SUB_BLOCK):
-            part = csel[start:start + _SUB_BLOCK]
-            cmat, cgood = _unit_rows(cdf["embedding"].iloc[part])
-            part = part[cgood]
-            if len(part) == 0:
+    for length in np.intersect1d(qlen, clen):
+        cpart = cdf[clen == length]
+        cmat, csq, cgood = _matrix(cpart["embedding"], dtype)
+        ids, numbers = cpart["chunk_id"].to_numpy()[cgood], cpart["invoice_number"].to_numpy()[cgood]
+        questions = qdf[qlen == length]
+        for start in range(0, len(questions) if len(ids) else 0, _SUB_BLOCK):
+            qpart = questions.iloc[start:start + _SUB_BLOCK]
+            qmat, qsq, qgood = _matrix(qpart["q"], dtype)
+            if not len(qmat):
                 continue
-            out = _best(qids, qmat, cdf["chunk_id"].to_numpy()[part], cdf["invoice_number"].to_numpy()[part],
-                        cdf["chunk_text"].to_numpy()[part], cmat, k)
-            if out is not None:
-                found.append(out)
+            cols, scores = _top_columns(qmat, qsq, cmat, csq, k)
+            flat = cols.reshape(-1)
+            found.append(pd.DataFrame({
+                "question_id": np.repeat(qpart["question_id"].to_numpy()[qgood], cols.shape[1]),
+                "chunk_id": ids[flat], "invoice_number": numbers[flat], "score": scores.reshape(-1)}))
     return found
 
 
-def _score_group(k: int, key: str):
-    """Cogroup body: within one bucket, score each key's questions against the same key's chunks."""
+def _score_group(k: int, key: str | None, dtype):
+    """Cogroup body: score questions against chunks, within each value of ``key`` where one is given."""
     def run(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or cdf.empty:
             return _no_candidates()
-        chunk_rows = cdf.groupby(key, sort=False).indices
-        found = []
-        for value, q_rows in qdf.groupby(key, sort=False).indices.items():
-            c_rows = chunk_rows.get(value)
-            if c_rows is not None:
-                found.extend(_score_pairs(qdf.iloc[q_rows], cdf.iloc[c_rows], k))
-        if not found:
-            return _no_candidates()
-        return pd.concat(found, ignore_index=True)
+        cdf = cdf.sort_values("chunk_id", kind="stable")
+        if key is None:
+            found = _score_pairs(qdf, cdf, k, dtype)
+        else:
+            chunk_rows = cdf.groupby(key, sort=False).indices
+            found = []
+            for value, q_rows in qdf.groupby(key, sort=False).indices.items():
+                if (c_rows := chunk_rows.get(value)) is not None:
+                    found.extend(_score_pairs(qdf.iloc[q_rows], cdf.iloc[c_rows], k, dtype))
+        return pd.concat(found, ignore_index=True) if found else _no_candidates()
     return run
 
 
 def rank_candidates(cand: DataFrame, k: int) -> DataFrame:
-    """Round scores half-to-even to 4 decimals and keep the k best per question, ties by chunk_id."""
-    scored = cand.withColumn("score", F.bround("raw_score", 4))
+    """The ``k`` best rows per question, ties by chunk_id."""
     w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("chunk_id").asc())
-    return (scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select("question_id", "rank", "chunk_id", "invoice_number", "score", "chunk_text"))
+    return (cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+            .select("question_id", "rank", "chunk_id", "invoice_number", "score"))
+
+
+def open_candidates(questions: DataFrame, chunks: DataFrame, k: int, max_group_rows: int = 20_000,
+                    dtype=np.float64) -> DataFrame:
+    """Best-``k`` candidates of each question in every block of the whole index.
+
+    ``questions``: question_id, q (vector). ``chunks``: chunk_id,
+    invoice_number, embedding. Both sides are dealt into blocks of about
+    ``max_group_rows`` rows by a hash of their id and every pair of blocks is
+    one group, so a chunk is sent once per question block and not per question.
+    """
+    cores = questions.sparkSession.sparkContext.defaultParallelism
+    n_c, n_q = chunks.count(), questions.count()
+    c_blocks = max(1, math.ceil(n_c / max_group_rows), min(cores, n_c // _SUB_BLOCK))
+    q_blocks = max(1, math.ceil(n_q / max_group_rows))
+    c = chunks.select("chunk_id", "invoice_number", "embedding",
+                      F.pmod(F.xxhash64("chunk_id"), F.lit(c_blocks)).cast("int").alias("_cb"),
+                      F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("_qb"))
+    q = questions.select("question_id", "q",
+                         F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1))).alias("_cb"),
+                         F.pmod(F.xxhash64("question_id"), F.lit(q_blocks)).cast("int").alias("_qb"))
+    return (q.groupBy("_cb", "_qb").cogroup(c.groupBy("_cb", "_qb"))
+            .applyInPandas(_score_group(k, None, dtype), CANDIDATE_SCHEMA))
 
 
 def keyed_candidates(questions: DataFrame, chunks: DataFrame, key: str, k: int,
@@ -185,15 +146,18 @@ def keyed_candidates(questions: DataFrame, chunks: DataFrame, key: str, k: int,
     """Best-``k`` candidates of each question among the chunks sharing its ``key``.
 
     ``questions``: question_id, q (vector), ``key``. ``chunks``: chunk_id,
-    invoice_number, chunk_text, embedding, ``key``. Keys are hashed into
-    buckets, enough that a bucket holds about ``max_group_rows`` rows of
-    either side, and each bucket is one cogroup; a key holding more than
-    ``max_group_rows`` rows is split over sub-buckets as well. A key with no
-    chunks yields nothing for its questions.
+    invoice_number, embedding, ``key``. Keys are hashed into buckets, enough
+    that a bucket holds about ``max_group_rows`` rows of either side, and each
+    bucket is one cogroup. A key holding more rows than that is split: the
+    side that is too large is spread over sub-buckets by a hash of its id and
+    the other side is repeated into each. Only those hot keys are listed and
+    broadcast, at most ``rows / max_group_rows`` of them. A key with no chunks
+    yields nothing for its questions.
     """
     spark = questions.sparkSession
-    # One job counts both sides per key; only the totals and the hot keys (at
-    # most rows / max_group_rows of them) come back to the driver.
+    # Chunks whose key no question has are left out before anything is shuffled.
+    chunks = chunks.join(questions.select(key).distinct(), key, "left_semi")
+    # One job counts both sides per key; only the totals and the hot keys come back to the driver.
     counts = (chunks.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).withColumn("_side", F.lit("c"))
               .unionByName(questions.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).withColumn("_side", F.lit("q"))))
     summary = counts.agg(
@@ -218,7 +182,7 @@ def keyed_candidates(questions: DataFrame, chunks: DataFrame, key: str, k: int,
                 .withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")))
 
     c = with_split(chunks).select(
-        "_bucket", key, "chunk_id", "invoice_number", "chunk_text", "embedding",
+        "_bucket", key, "chunk_id", "invoice_number", "embedding",
         F.pmod(F.xxhash64("chunk_id"), F.col("_n_sub")).cast("int").alias("_sub"),
         F.explode(F.sequence(F.lit(0), F.col("_n_qsub") - 1)).alias("_qsub"))
     q = with_split(questions).select(
@@ -226,142 +190,52 @@ def keyed_candidates(questions: DataFrame, chunks: DataFrame, key: str, k: int,
         F.explode(F.sequence(F.lit(0), F.col("_n_sub") - 1)).alias("_sub"),
         F.pmod(F.xxhash64("question_id"), F.col("_n_qsub")).cast("int").alias("_qsub"))
     group = ["_bucket", "_sub", "_qsub"]
-    return (q.groupBy(*group)
-            .cogroup(c.groupBy(*group))
-            .applyInPandas(_score_group(k, key), CANDIDATE_SCHEMA))
+    return (q.groupBy(*group).cogroup(c.groupBy(*group))
+            .applyInPandas(_score_group(k, key, np.float64), CANDIDATE_SCHEMA))
 
 
-def _broadcast_candidates(q: DataFrame, idx: DataFrame, k: int, max_broadcast_bytes: int) -> DataFrame | None:
-    """Score every question of ``q`` (question_id, embedding, filter) against the whole index.
-
-    The question side is split into blocks of at most ``max_broadcast_bytes``
-    of vectors (by question_id ranges); each block is broadcast and the index
-    streamed past it once. Returns None when ``q`` is empty.
-    """
-    spark = q.sparkSession
-    stats = q.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("embedding")).alias("d")).first()
-    if not stats["n"]:
-        return None
-    n_blocks = max(1, math.ceil(stats["n"] * (stats["d"] or 1) * 8 / max_broadcast_bytes))
-    if n_blocks == 1:
-        bounds = [None, None]
-    else:
-        qs = q.agg(F.percentile_approx("question_id", [i / n_blocks for i in range(1, n_blocks)], 1000)).first()[0]
-        bounds = [None, *sorted(set(qs)), None]
-    parts = []
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("question_id") >= lo)
-        if hi is not None:
-            cond = cond & (F.col("question_id") < hi)
-        rows = q.filter(cond).collect()
-        block_bc = spark.sparkContext.broadcast(_question_block(rows))
-        parts.append(idx.mapInPandas(_score_batches(block_bc, k), CANDIDATE_SCHEMA))
-    cand = parts[0]
-    for p in parts[1:]:
-        cand = cand.unionByName(p)
-    return cand
+def _searchable_chunks(index: DataFrame) -> DataFrame:
+    return index.filter(searchable(F.col("embedding"))).select("chunk_id", "invoice_number", "embedding")
 
 
 def exact_topk(questions: DataFrame, index: DataFrame, k: int = 4, filter_col: str | None = None,
-               max_broadcast_bytes: int = 256 << 20, max_group_rows: int = 20_000) -> DataFrame:
-    """Exact top-k chunks per question by (1 + cosine) / 2.
+               max_group_rows: int = 20_000) -> DataFrame:
+    """Exact top-k chunks per question by (1 + cosine) / 2: question_id, rank, chunk_id, invoice_number, score.
 
     ``questions``: question_id, embedding (and ``filter_col``: when not null,
     only chunks whose invoice_number equals it are candidates). ``index``:
-    chunk_id, invoice_number, chunk_text, embedding. Vectors of zero or
-    non-finite norm, and chunks whose length differs from the question's,
-    are never candidates. Filtered questions meet only their invoice's chunks
-    (keyed cogroup); the others are scored against the whole index.
+    chunk_id, invoice_number, embedding. Vectors of zero or non-finite norm,
+    and chunks whose length differs from the question's, are never candidates.
     """
-    spark = questions.sparkSession
-    ship_package(spark)
+    ship_package(questions.sparkSession)
     filt = F.col(filter_col) if filter_col else F.lit(None).cast("string")
-    q = questions.filter(F.col("embedding").isNotNull()).select("question_id", "embedding", filt.alias("filter"))
-    idx = index.filter(searchable(F.col("embedding"))).select("chunk_id", "invoice_number", "chunk_text", "embedding")
-    parts = []
-    if filter_col:
-        keyed_q = q.filter(F.col("filter").isNotNull()).select(
-            "question_id", F.col("embedding").alias("q"), F.col("filter").alias("_key"))
-        keyed_c = idx.withColumn("_key", F.col("invoice_number"))
-        parts.append(keyed_candidates(keyed_q, keyed_c, "_key", k, max_group_rows))
-        q = q.filter(F.col("filter").isNull())
-    open_cand = _broadcast_candidates(q, idx, k, max_broadcast_bytes)
-    if open_cand is not None:
-        parts.append(open_cand)
-    if not parts:
-        return rank_candidates(spark.createDataFrame([], CANDIDATE_SCHEMA), k)
-    cand = parts[0]
-    for p in parts[1:]:
-        cand = cand.unionByName(p)
-    return rank_candidates(cand, k)
-
-
-def _nearest_lists(centers_bc, n_probe: int, vector_col: str, keep: list[str]):
-    """mapInPandas body: the ``n_probe`` nearest centres of each vector, one row per centre."""
-    def run(batches):
-        centers = centers_bc.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf[pdf[vector_col].map(len).to_numpy() == centers.shape[1]]
-            if pdf.empty:
-                continue
-            mat = np.vstack([np.asarray(v, dtype=np.float64) for v in pdf[vector_col]])
-            sims = mat @ centers.T
-            if n_probe == 1:
-                top = np.argmax(sims, axis=1)[:, None]
-            else:
-                top = np.argsort(-sims, axis=1, kind="stable")[:, :n_probe]
-            reps = top.shape[1]
-            out = {c: np.repeat(pdf[c].to_numpy(), reps) for c in keep}
-            out["list_id"] = top.reshape(-1).astype(np.int32)
-            yield pd.DataFrame(out)
-    return run
-
-
-def approx_topk(questions: DataFrame, index: DataFrame, k: int = 4, n_lists: int | None = None,
-                n_probe: int | None = None, probe_fraction: float = 0.6, train_rows_per_list: int = 256,
-                max_lists: int = 4096, max_group_rows: int = 20_000, seed: int = 7) -> DataFrame:
-    """Approximate top-k by inverted lists (IVF), every returned score exact.
-
-    The index is written once to the work folder (it is read three times).
-    k-means with cosine distance is trained on at most
-    ``train_rows_per_list`` x lists rows drawn from it, which bounds the
-    training cost whatever the index size; then every chunk is assigned to
-    its nearest centre and every question probes its ``n_probe`` nearest
-    centres. Chunks of the probed lists are scored exactly in a keyed
-    cogroup, so only chunks outside the probed lists can be missed.
-
-    Recall depends on how clustered the vectors are. ``n_probe`` defaults
-    to ``probe_fraction`` of the lists; lower it for strongly clustered
-    embeddings, raise it when beyond the nearest few neighbours the vectors
-    are close to random.
+    q = questions.filter(F.col("embedding").isNotNull()).select("question_id", F.col("embedding").alias("q"), filt.alias("_key"))
+    chunks = _searchable_chunks(index)
+    if not filter_col:
+        return rank_candidates(open_candidates(q, chunks, k, max_group_rows), k)
+    keyed = keyed_candidates(q.filter(F.col("_key").isNotNull()), chunks.withColumn("_key", F.col("invoice_number")),
+                             "_key", k, max_group_rows)
+    return rank_candidates(keyed.unionByName(open_candidates(q.filter(F.col("_key").isNull()), chunks, k, max_group_rows)), k)
+
+
+def approx_topk(questions: DataFrame, index: DataFrame, k: int = 4, short_list: int = 32,
+                max_group_rows: int = 80_000) -> DataFrame:
+    """Approximate top-k, every returned score exact; columns as in ``exact_topk``.
+
+    Every vector is coded with one byte per value. The codes of the whole
+    index are scanned in single precision for each question's ``short_list``
+    best chunks, and only those are scored with the original vectors. Groups
+    hold four times as many rows as in the exact search for the same memory,
+    so far fewer bytes are shuffled. A chunk is missed only if coding moves it
+    behind ``short_list`` others.
     """
-    spark = index.sparkSession
-    ship_package(spark)
-    idx = index.filter(searchable(F.col("embedding"))).select("chunk_id", "invoice_number", "chunk_text", "embedding")
-    idx = materialize(idx, run_dir(spark, "ivf_index"))
-    n = idx.count()
-    if n == 0:
-        return rank_candidates(spark.createDataFrame([], CANDIDATE_SCHEMA), k)
-    n_lists = max(1, min(max_lists, n_lists or int(round(math.sqrt(n)))))
-    n_probe = max(1, min(n_lists, n_probe or math.ceil(probe_fraction * n_lists)))
-    fraction = min(1.0, train_rows_per_list * n_lists / n)
-    train = idx if fraction >= 1.0 else idx.sample(fraction=fraction, seed=seed)
-    model = KMeans(k=n_lists, seed=seed, featuresCol="v", maxIter=10, distanceMeasure="cosine").fit(
-        train.select(array_to_vector("embedding").alias("v")))
-    centers = np.vstack(model.clusterCenters()).astype(np.float64)
-    centers /= np.maximum(np.linalg.norm(centers, axis=1), 1e-300)[:, None]
-    centers_bc = spark.sparkContext.broadcast(centers)
-
-    chunk_cols = ["chunk_id", "invoice_number", "chunk_text", "embedding"]
-    assigned = idx.mapInPandas(_nearest_lists(centers_bc, 1, "embedding", chunk_cols),
-                               "chunk_id string, invoice_number string, chunk_text string, "
-                               "embedding array<float>, list_id int")
-    probes = (questions.filter(F.col("embedding").isNotNull())
-              .select("question_id", F.col("embedding").alias("q"))
-              .mapInPandas(_nearest_lists(centers_bc, n_probe, "q", ["question_id", "q"]),
-                           "question_id long, q array<float>, list_id int"))
-    return rank_candidates(keyed_candidates(probes, assigned, "list_id", k, max_group_rows), k)
+    ship_package(questions.sparkSession)
+    usable = questions.filter(searchable(F.col("embedding"))).select("question_id", F.col("embedding").alias("q"))
+    chunks = _searchable_chunks(index)
+    coded = chunks.withColumn("embedding", one_byte_codes(F.col("embedding")))
+    listed = open_candidates(usable.withColumn("q", one_byte_codes(F.col("q"))), coded, max(k, short_list),
+                             max_group_rows, np.float32)
+    best = rank_candidates(listed, max(k, short_list)).select("question_id", "chunk_id")
+    pairs = best.join(chunks, "chunk_id").join(usable, "question_id")
+    scored = pairs.withColumn("score", F.bround(cosine_score(F.col("q"), F.col("embedding")), 4))
+    return rank_candidates(scored, k)

@@ -419,26 +419,44 @@ def _hits(spark: SparkSession, tables_dir: str, filtered: bool = True) -> DataFr
 
 
 def vector_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _hits(spark, tables_dir, filtered=False).drop("chunk_text")
+    return _hits(spark, tables_dir, filtered=False)
 
 
 def vector_topk_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _hits(spark, tables_dir).drop("chunk_text")
+    return _hits(spark, tables_dir)
 
 
 def vector_topk_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    q = _questions(spark, tables_dir).select("question_id", "embedding")
-    return knn.approx_topk(q, answering.search_index(_current_index(spark, tables_dir))).drop("chunk_text")
+    return knn.approx_topk(_questions(spark, tables_dir), _current_index(spark, tables_dir))
 
 
 def unanswered_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    questions = _questions(spark, tables_dir)
-    return answering.unanswered_questions(questions, None, _hits(spark, tables_dir))
+    return answering.unanswered_questions(_questions(spark, tables_dir), _current_index(spark, tables_dir))
+
+
+def retrieval_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the search over the whole index and the one within the named invoice; write the score table."""
+    questions, labels = _questions(spark, tables_dir), _t(spark, tables_dir, "question_chunks")
+    current = _current_index(spark, tables_dir)
+    scores = [answering.retrieval_scores(questions, labels, answering.topk(questions, current, filtered=filtered))
+              .select(F.lit(name).alias("search"), "*") for name, filtered in [("all", False), ("filtered", True)]]
+    return materialize(scores[0].unionByName(scores[1]), run_dir(spark, "retrieval_scores"))
+
+
+def search_documents(spark: SparkSession, tables_dir: str, embed_factory=inference.hashing_embedder_384) -> DataFrame:
+    """Index the current documents, then find the four best chunks per question text in the index as written."""
+    root = run_dir(spark, "document_search")
+    build_index(spark, tables_dir, root, embed_factory)
+    current = store.read_current(spark, f"{root}/index", CHUNK_VECTORS)
+    questions = materialize(answering.embed_questions(_questions(spark, tables_dir), embed_factory), f"{root}/questions")
+    hits = answering.with_texts(answering.topk(questions, current, filtered=False), current)
+    return hits.select("question_id", "rank", "chunk_id", "invoice_number", "chunk_text", "score")
 
 
 def _context(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hits = materialize(_hits(spark, tables_dir), run_dir(spark, "hits"))
-    return answering.qa_context(hits)
+    current = _current_index(spark, tables_dir)
+    hits = answering.with_texts(answering.topk(_questions(spark, tables_dir), current), current)
+    return answering.qa_context(materialize(hits, run_dir(spark, "hits")))
 
 
 def qa_context(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -489,3 +507,19 @@ def qa_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def qa_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score both QA prompt versions and write the score table."""
     return materialize(answering.qa_scores(_qa_hits(spark, tables_dir)), run_dir(spark, "qa_scores"))
+
+
+def live_answers(spark: SparkSession, tables_dir: str, model_factory, prompt=answering.production_prompt) -> DataFrame:
+    """Answer every question with a supplied model over the current index."""
+    return answering.answer_with_model(_questions(spark, tables_dir), _current_index(spark, tables_dir), model_factory,
+                                       run_dir(spark, "live_answers"), prompt)
+
+
+def documents_to_answers(spark: SparkSession, tables_dir: str, model_factory, embed_factory=inference.hashing_embedder_384,
+                         prompt=answering.production_prompt) -> DataFrame:
+    """Index the current documents, then answer every question from them with a supplied model."""
+    root = run_dir(spark, "documents_to_answers")
+    build_index(spark, tables_dir, root, embed_factory)
+    current = store.read_current(spark, f"{root}/index", CHUNK_VECTORS)
+    questions = materialize(answering.embed_questions(_questions(spark, tables_dir), embed_factory), f"{root}/questions")
+    return answering.answer_with_model(questions, current, model_factory, f"{root}/answers", prompt)

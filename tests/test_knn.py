@@ -53,7 +53,7 @@ def test_exact_topk_in_blocks_equals_one_block(spark):
                                 "chunk_id string, invoice_number string, chunk_text string, embedding array<float>")
     q = spark.createDataFrame([(i, rng.normal(size=6).tolist()) for i in range(40)], "question_id long, embedding array<float>")
     one = sorted(map(tuple, exact_topk(q, idx).collect()))
-    blocks = sorted(map(tuple, exact_topk(q, idx, max_broadcast_bytes=500).collect()))
+    blocks = sorted(map(tuple, exact_topk(q, idx, max_group_rows=7).collect()))
     assert one == blocks
 
 
@@ -92,14 +92,16 @@ def test_filtered_topk_with_hot_keys_split_over_buckets_equals_brute_force(spark
         assert got == want
 
 
-def test_approx_topk_scores_are_exact_and_full_probe_is_exact(spark):
+def test_approx_topk_scores_are_exact_and_a_full_short_list_is_exact(spark):
     rng = np.random.default_rng(2)
-    idx = spark.createDataFrame([(f"c{i}", "I", "t", rng.normal(size=5).tolist()) for i in range(90)],
-                                "chunk_id string, invoice_number string, chunk_text string, embedding array<float>")
-    q = spark.createDataFrame([(i, rng.normal(size=5).tolist()) for i in range(12)], "question_id long, embedding array<float>")
-    exact = sorted(map(tuple, exact_topk(q, idx).drop("chunk_text").collect()))
-    full = sorted(map(tuple, approx_topk(q, idx, n_lists=6, n_probe=6, max_group_rows=7).drop("chunk_text").collect()))
-    assert full == exact
-    some = approx_topk(q, idx, n_lists=6, n_probe=2).collect()
-    truth = {(r[0], r[2]): r[4] for r in exact_topk(q, idx, k=90).collect()}
+    rows = [(f"c{i}", "I", "t", rng.normal(size=5).tolist()) for i in range(90)]
+    rows += [("short", "I", "t", [1.0, 2.0]), ("short2", "I", "t", [2.0, 1.0]), ("zero", "I", "t", [0.0] * 5)]
+    idx = spark.createDataFrame(rows, "chunk_id string, invoice_number string, chunk_text string, embedding array<float>")
+    q = spark.createDataFrame([(i, rng.normal(size=5).tolist()) for i in range(12)] + [(50, [1.0, 1.5]), (51, [0.0] * 5), (52, None)],
+                              "question_id long, embedding array<float>")
+    exact = sorted(map(tuple, exact_topk(q, idx).collect()))
+    assert sorted(map(tuple, approx_topk(q, idx, short_list=93, max_group_rows=7).collect())) == exact
+    some = approx_topk(q, idx, short_list=4).collect()
+    truth = {(r.question_id, r.chunk_id): r.score for r in exact_topk(q, idx, k=90).collect()}
     assert all(truth[(r.question_id, r.chunk_id)] == r.score for r in some)
+    assert len(some) == len(exact) == 12 * 4 + 2
