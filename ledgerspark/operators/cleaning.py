@@ -56,8 +56,8 @@ def invoice_flags(extractions: DataFrame) -> DataFrame:
     )
 
 
-def normalised_keys(extractions: DataFrame) -> DataFrame:
-    """Extraction rows with clean vendor and date; raw currency kept for the dedup key."""
+def normalised_keys(extractions: DataFrame, *more: str) -> DataFrame:
+    """Extraction rows with clean vendor and date, raw currency for the dedup key, and the columns ``more``."""
     return extractions.select(
         "source_file",
         title_case("vendor").alias("vendor"),
@@ -66,10 +66,11 @@ def normalised_keys(extractions: DataFrame) -> DataFrame:
         "total_amount",
         "currency",
         "line_items",
+        *more,
     )
 
 
-def keep_first_per_key(normalised: DataFrame) -> DataFrame:
+def keep_first_per_key(normalised: DataFrame, *more: F.Column) -> DataFrame:
     """One row per dedup key: the one with the smallest source_file.
 
     A grouped ``min`` over ``struct(source_file, line_items)`` is a partial
@@ -77,10 +78,11 @@ def keep_first_per_key(normalised: DataFrame) -> DataFrame:
     shuffle, so a hot key (one blank-vendor scan group holding a large share
     of all rows) costs one row per task, not one task holding the group.
     Identical repeated rows collapse here as well. Nulls group together.
+    ``more``: aggregates over all rows of a key, kept beside the row.
     """
     return (normalised.groupBy(*DEDUP_KEY)
-            .agg(F.min(F.struct("source_file", "line_items")).alias("k"))
-            .select(*DEDUP_KEY, "k.source_file", "k.line_items"))
+            .agg(F.min(F.struct("source_file", "line_items")).alias("k"), *more)
+            .select("*", "k.source_file", "k.line_items").drop("k"))
 
 
 def items_sum(items) -> F.Column:
@@ -88,22 +90,26 @@ def items_sum(items) -> F.Column:
     return F.aggregate(items, F.lit(0.0), lambda acc, x: acc + F.coalesce(x["amount"], F.lit(0.0)))
 
 
-def finish_clean(kept: DataFrame, rates: DataFrame) -> DataFrame:
-    """Flags, USD conversion and line-total check on deduplicated rows.
+def with_checks(kept: DataFrame) -> DataFrame:
+    """Deduplicated rows with flag_failed (total, currency or vendor missing) and flag_line_total_mismatch."""
+    items = F.col("line_items")
+    mismatch = (F.coalesce(F.size(items), F.lit(0)) > 0) & (F.abs(items_sum(items) - F.col("total_amount")) > 0.01)
+    return kept.select(
+        "*",
+        (F.col("total_amount").isNull() | (F.col("total_amount") == 0)
+         | ~has_text("currency") | (F.col("vendor") == "")).alias("flag_failed"),
+        F.coalesce(mismatch, F.lit(False)).alias("flag_line_total_mismatch"))
+
+
+def finish_clean(kept: DataFrame, rates: DataFrame, *more: str) -> DataFrame:
+    """Flags, USD conversion and line-total check on deduplicated rows; ``more`` names columns to keep.
 
     Keeps the raw currency (``raw_currency``), the applied rate and whether
     the rate table knows the code, for reports built on the clean table.
     """
-    flagged = kept.select(
-        "*",
-        (F.col("total_amount").isNull() | (F.col("total_amount") == 0)
-         | ~has_text("currency") | (F.col("vendor") == "")).alias("flag_failed"),
-        F.col("currency").alias("raw_currency"),
-    ).withColumn("currency", upper_strip("currency"))
+    flagged = with_checks(kept).withColumn("raw_currency", F.col("currency")).withColumn("currency", upper_strip("currency"))
     table = rate_table(rates).withColumnRenamed("rate_to_usd", "_rate")
     joined = join_small(flagged, table, "currency", "left", max_rows=100_000)
-    items = F.col("line_items")
-    mismatch = (F.coalesce(F.size(items), F.lit(0)) > 0) & (F.abs(items_sum(items) - F.col("total_amount")) > 0.01)
     return joined.select(
         "*",
         F.coalesce(F.col("_rate"), F.lit(1.0)).alias("rate"),
@@ -112,8 +118,8 @@ def finish_clean(kept: DataFrame, rates: DataFrame) -> DataFrame:
         "invoice_number", "vendor", "invoice_date", "total_amount", "currency",
         (F.col("total_amount") * F.col("rate")).alias("total_amount_usd"),
         "source_file", "flag_failed",
-        F.coalesce(mismatch, F.lit(False)).alias("flag_line_total_mismatch"),
-        "line_items", "raw_currency", "rate", "known",
+        "flag_line_total_mismatch",
+        "line_items", "raw_currency", "rate", "known", *more,
     )
 
 
@@ -122,6 +128,31 @@ def clean_invoices_full(extractions: DataFrame, rates: DataFrame) -> DataFrame:
     return finish_clean(keep_first_per_key(normalised_keys(extractions)), rates)
 
 
+def clean_with_first_seen(extractions: DataFrame, rates: DataFrame) -> DataFrame:
+    """The clean table with ``known_at``, when the first extraction of each dedup key was made."""
+    kept = keep_first_per_key(normalised_keys(extractions, "extracted_at"), F.min("extracted_at").alias("known_at"))
+    return finish_clean(kept, rates, "known_at")
+
+
+def document_status(docs: DataFrame, extractions: DataFrame) -> DataFrame:
+    """What became of every document: 'no_text', 'duplicate', 'failed', 'mismatch' or 'clean', the first that applies.
+
+    ``docs``: file_name; ``extractions``: one record per file. A duplicate
+    names the file kept in its place. The kept rows are one per dedup key, so
+    a key holding many records is large on one side of the join only, which
+    adaptive execution splits.
+    """
+    records = normalised_keys(extractions, "extraction_path").drop("line_items")
+    kept = with_checks(keep_first_per_key(normalised_keys(extractions))).select(
+        F.struct(*DEDUP_KEY).alias("key"), F.col("source_file").alias("kept"), "flag_failed", "flag_line_total_mismatch")
+    judged = records.select("source_file", "extraction_path", F.struct(*DEDUP_KEY).alias("key")).join(kept, "key")
+    duplicate = F.col("source_file") != F.col("kept")
+    j = docs.select("file_name").join(judged, F.col("file_name") == F.col("source_file"), "left")
+    status = (F.when(F.col("source_file").isNull(), "no_text").when(duplicate, "duplicate")
+              .when(F.col("flag_failed"), "failed").when(F.col("flag_line_total_mismatch"), "mismatch").otherwise("clean"))
+    return j.select("file_name", status.alias("status"), "extraction_path", F.when(duplicate, F.col("kept")).alias("kept_file"))
+
+
 def clean_invoices(extractions: DataFrame, rates: DataFrame) -> DataFrame:
     """Clean invoice table: one row per dedup key, flagged and converted to USD."""
     return clean_invoices_full(extractions, rates).select(*CLEAN_COLUMNS)

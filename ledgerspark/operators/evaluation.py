@@ -9,6 +9,7 @@ from ledgerspark.functions.dates import DATE_FORMATS, DOTTED_FORMAT, normalise_d
 from ledgerspark.functions.replies import label_items
 from ledgerspark.functions.text import has_text, lower_strip, strip
 from ledgerspark.operators.extraction import regex_fields
+from ledgerspark.schemas import LINE_ITEMS_DDL
 
 FIELDS = ["vendor", "invoice_number", "invoice_date", "total_amount", "currency", "line_items"]
 
@@ -96,9 +97,13 @@ AGREEMENT_COLUMNS = [
 
 
 def extraction_agreement(docs: DataFrame, extractions: DataFrame) -> DataFrame:
-    """Model versus regex extraction per current document, with a confidence grade."""
+    """Model versus regex extraction per current document, with a confidence grade.
+
+    Beside AGREEMENT_COLUMNS: ``ok`` (the document has text), both invoice
+    dates and the model's line items.
+    """
     ex = extractions.select(F.col("source_file").alias("file_name"),
-                            F.struct("vendor", "invoice_number", "total_amount", "currency").alias("m"))
+                            F.struct("vendor", "invoice_number", "invoice_date", "total_amount", "currency", "line_items").alias("m"))
     j = docs.select("file_name", "text").join(ex, "file_name", "left")
     rx = F.when(has_text("text"), regex_fields("text"))
     j = j.select("file_name", has_text("text").alias("ok"), "m", rx.alias("r"))
@@ -112,7 +117,9 @@ def extraction_agreement(docs: DataFrame, extractions: DataFrame) -> DataFrame:
         "regex_vendor": s(F.col("r.vendor")), "regex_invoice_number": s(F.col("r.invoice_number")),
         "regex_total_amount": F.coalesce(F.col("r.total_amount"), F.lit(0.0)), "regex_currency": s(F.col("r.currency")),
     }
-    flat = j.select(F.col("file_name").alias("source_file"), "ok", *[v.alias(k) for k, v in cols.items()])
+    details = {"llm_invoice_date": s(F.col("m.invoice_date")), "regex_invoice_date": s(F.col("r.invoice_date")),
+               "llm_line_items": F.coalesce("m.line_items", F.array().cast(LINE_ITEMS_DDL))}
+    flat = j.select(F.col("file_name").alias("source_file"), "ok", *[v.alias(k) for k, v in (cols | details).items()])
     ok = F.col("ok")
     agree = {
         "vendor_agree": ok & (F.lower(strip("llm_vendor")) == F.lower(strip("regex_vendor"))),
@@ -123,7 +130,7 @@ def extraction_agreement(docs: DataFrame, extractions: DataFrame) -> DataFrame:
     graded = flat.select("*", *[v.alias(k) for k, v in agree.items()])
     all_agree = F.col("vendor_agree") & F.col("total_agree") & F.col("currency_agree") & F.col("inv_num_agree")
     return graded.select("*", all_agree.alias("all_agree")).select(
-        *AGREEMENT_COLUMNS[:-1], F.when(F.col("all_agree"), "high").otherwise("low").alias("confidence"), "ok")
+        *AGREEMENT_COLUMNS[:-1], F.when(F.col("all_agree"), "high").otherwise("low").alias("confidence"), "ok", *details)
 
 
 def _trust_columns() -> list[F.Column]:
@@ -140,5 +147,5 @@ def trust_or_fallback(agreement: DataFrame) -> DataFrame:
 
 
 def failure_table(agreement: DataFrame) -> DataFrame:
-    """The failure analysis table: both extractions, agreements, confidence and the trust decision."""
-    return agreement.select(*AGREEMENT_COLUMNS, *_trust_columns())
+    """The failure analysis table: both extractions, agreements, confidence, the trust decision, dates and line items."""
+    return agreement.select(*AGREEMENT_COLUMNS, *_trust_columns(), "llm_invoice_date", "regex_invoice_date", "llm_line_items")

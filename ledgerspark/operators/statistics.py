@@ -61,6 +61,24 @@ def spend_per_month(rows: DataFrame) -> DataFrame:
                     F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices")))
 
 
+def spend_after_close(rows: DataFrame) -> DataFrame:
+    """Per month, USD spend known when the month was closed and spend known now.
+
+    ``rows``: dated clean invoices with ``known_at``. A month is closed when
+    the month after it ends.
+    """
+    month = F.trunc("date", "MM")
+    in_time = F.col("known_at") < F.add_months(month, 2).cast("timestamp_ntz")
+    months = rows.select(month.alias("month"), "total_amount_usd", in_time.alias("in_time")).groupBy("month").agg(
+        F.coalesce(F.sum(F.when(F.col("in_time"), F.col("total_amount_usd"))), F.lit(0.0)).alias("reported_usd"),
+        F.coalesce(F.sum("total_amount_usd"), F.lit(0.0)).alias("current_usd"),
+        F.count_if(~F.col("in_time")).alias("late_invoices"))
+    reported = F.col("reported_usd")
+    change = F.when(reported != 0, (F.col("current_usd") - reported) / reported * 100)
+    return months.select(F.last_day("month").alias("month_end"), "reported_usd", "current_usd", "late_invoices",
+                         change.alias("change_pct"))
+
+
 def month_over_month(monthly: DataFrame) -> DataFrame:
     """Percent change against the month before; +/-Infinity after a zero month.
 

@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerspark.functions import prompts
 from ledgerspark.operators import (answering, cleaning, documents, evaluation, extraction, index, inference,
@@ -94,6 +95,15 @@ def vendor_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statistics.vendor_quality(_clean_full(spark, tables_dir))
 
 
+def clean_invoices_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the clean table as CSV, line items as JSON text; return the export as read back."""
+    out = run_dir(spark, "clean_invoices_csv")
+    clean = cleaning.clean_invoices(_t(spark, tables_dir, "extractions"), _t(spark, tables_dir, "exchange_rates"))
+    files.write_csv(clean, out)
+    columns = [T.StructField(f.name, T.StringType() if f.name == "line_items" else f.dataType) for f in clean.schema]
+    return files.read_csv(spark, out, T.StructType(columns))
+
+
 # -------------------------------------------------------------- statistics
 
 def _dated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,6 +139,11 @@ def spend_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statistics.spend_per_month(_dated(spark, tables_dir))
 
 
+def spend_after_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clean = cleaning.clean_with_first_seen(_t(spark, tables_dir, "extractions"), _t(spark, tables_dir, "exchange_rates"))
+    return statistics.spend_after_close(statistics.dated(clean))
+
+
 def month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statistics.month_over_month(statistics.spend_per_month(_dated(spark, tables_dir)))
 
@@ -256,6 +271,44 @@ def docs_to_top_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statistics.top_vendors(statistics.dated(clean))
 
 
+def document_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write what became of every current document; log the number of documents per status."""
+    docs = materialize(_current_docs(spark, tables_dir), run_dir(spark, "current_documents"))
+    version = prompts.PRODUCTION_EXTRACTION_VERSION
+    extracted = materialize(extraction.extract_invoices(docs, _validated(spark, tables_dir, [version]), version),
+                            run_dir(spark, "extractions"))
+    table = materialize(cleaning.document_status(docs, extracted), run_dir(spark, "document_status"))
+    for row in table.groupBy("status").count().collect():  # five statuses at most
+        log.info("document_status: %s documents are %s", row["count"], row["status"])
+    return table
+
+
+def live_extract(spark: SparkSession, tables_dir: str, model_factory, prompt=inference.production_prompt) -> DataFrame:
+    """Extract every current document with a supplied model: first pass, retry of invalid replies, regex fallback."""
+    out = run_dir(spark, "live_extract")
+    return materialize(inference.extract_with_model(_current_docs(spark, tables_dir), model_factory, out, prompt), f"{out}/table")
+
+
+def document_pages_from_files(spark: SparkSession, tables_dir: str, parser_factory=files.form_feed_pages,
+                              extension: str = "txt") -> DataFrame:
+    """Parse the files of the document folder into pages and write them; log how many files are unreadable."""
+    documents_only = _t(spark, tables_dir, "document_files").filter(F.endswith("file_name", F.lit(f".{extension}")))
+    pages = materialize(files.parse_files(documents_only, parser_factory), run_dir(spark, "document_pages"))
+    if unreadable := pages.filter("page_no = 1 AND page_text IS NULL").count():
+        log.warning("%s document files have an unreadable first page", unreadable)
+    return pages
+
+
+def extract_document_files(spark: SparkSession, tables_dir: str, model_factory, parser_factory=files.form_feed_pages,
+                           prompt=inference.production_prompt) -> DataFrame:
+    """From document files to invoice records: parse, assemble texts, extract with a supplied model; written table."""
+    out = run_dir(spark, "extract_document_files")
+    texts = materialize(documents.assemble_pages(document_pages_from_files(spark, tables_dir, parser_factory)), f"{out}/texts")
+    if scanned := texts.filter("is_scanned").count():
+        log.warning("%s document files have no text and give no record; they are marked is_scanned in %s/texts", scanned, out)
+    return materialize(inference.extract_with_model(texts, model_factory, out, prompt), f"{out}/table")
+
+
 # -------------------------------------------------------------- evaluation
 
 def truth_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,7 +351,7 @@ def _agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extraction_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare model and regex extraction per document; write the side-by-side failure table."""
     table = materialize(_agreement(spark, tables_dir), run_dir(spark, "extraction_agreement"))
-    return table.drop("ok")
+    return table.select(*evaluation.AGREEMENT_COLUMNS)
 
 
 def trust_or_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:

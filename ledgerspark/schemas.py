@@ -96,6 +96,18 @@ CHUNK_VECTORS = T.StructType([
     T.StructField("indexed_at", T.TimestampNTZType()),
 ])
 
+DOCUMENT_FILES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+    T.StructField("modified_at", T.TimestampNTZType()),
+])
+
+QUESTION_CHUNKS = T.StructType([
+    T.StructField("question_id", T.LongType()),
+    T.StructField("chunk_id", T.StringType()),
+    T.StructField("labelled_at", T.TimestampNTZType()),
+])
+
 TABLES = {
     "invoice_docs": INVOICE_DOCS,
     "doc_pages": DOC_PAGES,
@@ -106,6 +118,8 @@ TABLES = {
     "questions": QUESTIONS,
     "answer_replies": ANSWER_REPLIES,
     "chunk_vectors": CHUNK_VECTORS,
+    "document_files": DOCUMENT_FILES,
+    "question_chunks": QUESTION_CHUNKS,
 }
 
 # The fields of one extracted invoice, in output order.
