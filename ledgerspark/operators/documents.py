@@ -25,23 +25,9 @@ def latest_documents(deliveries: DataFrame) -> DataFrame:
     return latest.select("file_name", "v.doc_id", "v.text", "v.ingested_at", "deliveries")
 
 
-def merge_documents(current: DataFrame, new_deliveries: DataFrame, seen_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert deliveries into a document table keyed by file_name.
-
-    ``seen_ids`` holds the doc_id of every delivery already merged; deliveries
-    among them are ignored, so merging the same input twice changes nothing.
-    A later delivery replaces the stored one; an earlier one only adds to
-    ``deliveries``. Returns the new table and the new set of seen ids.
-    """
-    fresh = new_deliveries.join(seen_ids, "doc_id", "left_anti")
-    fresh_docs = latest_documents(fresh)
-    both = current.select(*DOCUMENT_COLUMNS).unionByName(fresh_docs.select(*DOCUMENT_COLUMNS))
-    table = both.groupBy("file_name").agg(
-        F.max_by(F.struct("doc_id", "text", "ingested_at"), F.struct("ingested_at", "doc_id")).alias("v"),
-        F.sum("deliveries").alias("deliveries"),
-    ).select("file_name", "v.doc_id", "v.text", "v.ingested_at", "deliveries")
-    ids = seen_ids.select("doc_id").unionByName(fresh.select("doc_id"))
-    return table, ids
+def settled_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each delivery once, however often it was added."""
+    return deliveries.dropDuplicates(["doc_id"])
 
 
 def current_text_documents(docs: DataFrame) -> DataFrame:

@@ -147,5 +147,5 @@ def trust_or_fallback(agreement: DataFrame) -> DataFrame:
 
 
 def failure_table(agreement: DataFrame) -> DataFrame:
-    """The failure analysis table: both extractions, agreements, confidence, the trust decision, dates and line items."""
-    return agreement.select(*AGREEMENT_COLUMNS, *_trust_columns(), "llm_invoice_date", "regex_invoice_date", "llm_line_items")
+    """The failure analysis table: both extractions, agreements, confidence, dates, line items and the trust decision."""
+    return agreement.select(*AGREEMENT_COLUMNS, "llm_invoice_date", "regex_invoice_date", "llm_line_items", *_trust_columns())

@@ -19,25 +19,25 @@ def refused_batches(batches: DataFrame) -> DataFrame:
             .filter("n > 1").select("batch_no").distinct())
 
 
-def apply_batches(index: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply index batches (in batch_no order) to ``index``; refused batches change nothing.
+def accepted_batches(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of batches that may be applied, and the numbers of the refused ones."""
+    refused = refused_batches(batches)
+    return batches.join(refused, "batch_no", "left_anti").select(*INDEX_COLUMNS), refused
+
+
+def newest_chunks(rows: DataFrame) -> DataFrame:
+    """The index that accepted batches leave: for every id, the row of the greatest batch holding it.
 
-    Replaying in order and replacing rows by id leaves, for every id, the row
-    of the greatest applied batch holding it, so the replay is one grouped
-    ``max_by`` instead of a loop over batches. Applying a batch twice gives
-    the same index. Returns the new index and the refused batch numbers.
+    That is what replaying the batches in order would leave, in one grouped
+    ``max_by``. Rows applied twice change nothing.
     """
-    refused = refused_batches(batches)
-    applied = batches.join(refused, "batch_no", "left_anti")
-    both = index.select(*INDEX_COLUMNS).unionByName(applied.select(*INDEX_COLUMNS))
-    latest = both.groupBy("chunk_id").agg(F.max_by(F.struct(*INDEX_COLUMNS), "batch_no").alias("r")).select("r.*")
-    return latest, refused
+    return rows.groupBy("chunk_id").agg(F.max_by(F.struct(*INDEX_COLUMNS), "batch_no").alias("r")).select("r.*")
 
 
 def vector_upsert(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Replay every batch from an empty index."""
-    empty = batches.limit(0).select(*INDEX_COLUMNS)
-    return apply_batches(empty, batches)
+    """Replay every batch from an empty index; also the refused batch numbers."""
+    applied, refused = accepted_batches(batches)
+    return newest_chunks(applied), refused
 
 
 def index_batch_report(batches: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ledgerspark.functions import prompts
 from ledgerspark.operators import (answering, cleaning, documents, evaluation, extraction, index, inference,
                                    knn, statistics)
-from ledgerspark.schemas import CHUNK_VECTORS
+from ledgerspark.schemas import CHUNK_VECTORS, INVOICE_DOCS
 from ledgerspark.session import run_dir
 from ledgerspark.sources import files, store
 from ledgerspark.sources.store import materialize
@@ -174,19 +174,18 @@ def _current_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.latest_documents(_deliveries(spark, tables_dir))
 
 
-def upsert_document_table(spark: SparkSession, deliveries: DataFrame, table_root: str) -> DataFrame:
-    """Merge deliveries into the document table at ``table_root`` and return its new version."""
-    current = store.read_current(spark, f"{table_root}/documents", DOCUMENT_SCHEMA)
-    seen = store.read_current(spark, f"{table_root}/delivery_ids", SEEN_SCHEMA)
-    table, ids = documents.merge_documents(current, deliveries, seen)
-    written = store.write_version(table, f"{table_root}/documents")
-    store.write_version(ids.distinct(), f"{table_root}/delivery_ids")
-    return written
+def upsert_documents(spark: SparkSession, deliveries: DataFrame, table_root: str) -> DataFrame:
+    """Add deliveries to the document table at ``table_root``; return its current documents.
+
+    Only the deliveries are written. One added before, also in an earlier run, counts once.
+    """
+    store.write_version(deliveries.select(*INVOICE_DOCS.fieldNames()), table_root)
+    return documents.latest_documents(documents.settled_deliveries(store.read_added(spark, table_root, INVOICE_DOCS)))
 
 
 def latest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert all deliveries into a new document table keyed by file_name; return it."""
-    return upsert_document_table(spark, _deliveries(spark, tables_dir), run_dir(spark, "documents"))
+    return upsert_documents(spark, _deliveries(spark, tables_dir), run_dir(spark, "documents"))
 
 
 def document_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,27 +367,29 @@ def failure_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ index
 
-DOCUMENT_SCHEMA = "file_name string, doc_id bigint, text string, ingested_at timestamp_ntz, deliveries bigint"
-SEEN_SCHEMA = "doc_id bigint"
-
-
 def _batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _t(spark, tables_dir, "chunk_vectors")
 
 
-def replay_index(spark: SparkSession, batches: DataFrame, index_root: str) -> DataFrame:
-    """Apply batches to the index table at ``index_root``; write the new version and the refused batches."""
-    current = store.read_current(spark, f"{index_root}/index", CHUNK_VECTORS)
-    new_index, refused = index.apply_batches(current, batches)
-    refused = materialize(refused, f"{index_root}/refused/{store.current_version(spark, f'{index_root}/index') or 0}")
-    for row in refused.collect():
-        log.warning("index batch %s refused: a chunk_id occurs more than once in it", row["batch_no"])
-    return store.write_version(new_index, f"{index_root}/index")
+def read_index(spark: SparkSession, index_root: str) -> DataFrame:
+    """The current rows of the index at ``index_root``."""
+    return index.newest_chunks(store.read_added(spark, f"{index_root}/index", CHUNK_VECTORS))
+
+
+def apply_index_batches(spark: SparkSession, batches: DataFrame, index_root: str, version: int | None = None) -> None:
+    """Add the accepted batches to the index at ``index_root``, and write the numbers of the refused ones beside it."""
+    applied, refused = index.accepted_batches(batches)
+    refused = store.write_version(refused, f"{index_root}/refused", version)
+    if n := refused.count():
+        log.warning("%s index batches hold a chunk_id more than once and are refused; see %s/refused", n, index_root)
+    store.write_version(applied, f"{index_root}/index", version)
 
 
 def vector_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay every index batch into a new index table version; report refused batches."""
-    return replay_index(spark, _batches(spark, tables_dir), run_dir(spark, "vector_index"))
+    """Apply every index batch to a new index; report refused batches."""
+    root = run_dir(spark, "vector_index")
+    apply_index_batches(spark, _batches(spark, tables_dir), root)
+    return read_index(spark, root)
 
 
 def _current_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -437,10 +438,7 @@ def build_index(spark: SparkSession, tables_dir: str, index_root: str, embed_fac
     batch = embedded.select("chunk_id", "invoice_number", "chunk_text", "embedding",
                             F.lit(version).cast("int").alias("batch_no"),
                             F.localtimestamp().cast("timestamp_ntz").alias("indexed_at"))
-    batch = materialize(batch, f"{index_root}/builds/{version}")
-    current = store.read_current(spark, root, CHUNK_VECTORS)
-    new_index, _ = index.apply_batches(current, batch)
-    store.write_version(new_index, root, version)
+    batch = store.write_version(batch, root, version)
     return batch.select("chunk_id", "invoice_number", "chunk_text", "embedding")
 
 
@@ -500,7 +498,7 @@ def search_documents(spark: SparkSession, tables_dir: str, embed_factory=inferen
     """Index the current documents, then find the four best chunks per question text in the index as written."""
     root = run_dir(spark, "document_search")
     build_index(spark, tables_dir, root, embed_factory)
-    current = store.read_current(spark, f"{root}/index", CHUNK_VECTORS)
+    current = materialize(read_index(spark, root), f"{root}/current")
     questions = materialize(answering.embed_questions(_questions(spark, tables_dir), embed_factory), f"{root}/questions")
     hits = answering.with_texts(answering.topk(questions, current, filtered=False), current)
     return hits.select("question_id", "rank", "chunk_id", "invoice_number", "chunk_text", "score")
@@ -573,6 +571,6 @@ def documents_to_answers(spark: SparkSession, tables_dir: str, model_factory, em
     """Index the current documents, then answer every question from them with a supplied model."""
     root = run_dir(spark, "documents_to_answers")
     build_index(spark, tables_dir, root, embed_factory)
-    current = store.read_current(spark, f"{root}/index", CHUNK_VECTORS)
+    current = materialize(read_index(spark, root), f"{root}/current")
     questions = materialize(answering.embed_questions(_questions(spark, tables_dir), embed_factory), f"{root}/questions")
     return answering.answer_with_model(questions, current, model_factory, f"{root}/answers", prompt)

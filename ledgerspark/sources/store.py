@@ -10,9 +10,9 @@ micro-batch id, which makes a replayed micro-batch a no-op.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v=(\d+)$")
@@ -51,14 +51,6 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:012d}"
 
 
-def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The current version, or an empty table of ``schema`` when none exists."""
-    v = current_version(spark, root)
-    if v is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, v))
-
-
 def write_version(df: DataFrame, root: str, version: int | None = None) -> DataFrame:
     """Write ``df`` as a new version (next number unless given) and return it read back.
 
@@ -84,79 +76,24 @@ def has_version(spark: SparkSession, root: str, version: int) -> bool:
     return version in versions(spark, root)
 
 
-# ------------------------------------------------------------ bucketed tables
+# ---------------------------------------------------------- tables of additions
 #
-# A stream that upserts into a large table should rewrite only what its
-# micro-batch touches. A bucketed table spreads its rows over a fixed number
-# of buckets by a hash of the key. Version ``n`` writes only the buckets it
-# changes, to ``<root>/data/v=n/bucket=b``, and then commits a manifest at
-# ``<root>/v=n`` (a small Parquet table with one row per bucket naming the
-# version holding it). The manifest's ``_SUCCESS`` marker is the commit, so
-# an interrupted version is invisible and is rewritten whole on replay.
-
-BUCKET = "bucket"
-_MANIFEST = T.StructType([T.StructField(BUCKET, T.IntegerType()), T.StructField("version", T.LongType())])
-
-
-def with_bucket(df: DataFrame, n_buckets: int, *cols) -> DataFrame:
-    """Add the bucket of each row: a hash of the key columns (names or expressions) modulo ``n_buckets``."""
-    key = F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in cols])
-    return df.withColumn(BUCKET, F.pmod(key, F.lit(n_buckets)).cast("int"))
-
-
-def touched_buckets(df: DataFrame) -> list[int]:
-    """Distinct buckets of ``df`` (at most the bucket count, so safe to collect)."""
-    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
-
-
-def _manifest(spark: SparkSession, root: str, before: int | None) -> dict[int, int | None]:
-    vs = [v for v in versions(spark, root) if before is None or v < before]
-    if not vs:
-        return {}
-    rows = spark.read.schema(_MANIFEST).parquet(version_path(root, vs[-1])).collect()
-    return {r[BUCKET]: r["version"] for r in rows}
-
-
-def _data_path(root: str, version: int, bucket: int | None = None) -> str:
-    path = f"{root.rstrip('/')}/data/v={version:012d}"
-    return path if bucket is None else f"{path}/{BUCKET}={bucket}"
-
-
-def read_buckets(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None,
-                 buckets: list[int] | None = None) -> DataFrame:
-    """Rows of the bucketed table as of the latest version below ``before`` (the latest when None).
-
-    With ``buckets``, only those buckets are read, so a merge reads the part
-    of the table its micro-batch touches. An empty table of ``schema`` when
-    nothing is stored.
-    """
-    manifest = _manifest(spark, root, before)
-    wanted = manifest if buckets is None else {b: manifest.get(b) for b in buckets}
-    paths = [_data_path(root, v, b) for b, v in sorted(wanted.items()) if v is not None]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def write_buckets(df: DataFrame, root: str, version: int, buckets: list[int]) -> None:
-    """Commit version ``version`` in which ``buckets`` hold exactly the rows of ``df``.
-
-    ``df`` carries the ``bucket`` column and only rows of ``buckets``; a
-    listed bucket without rows becomes empty. Other buckets keep the
-    version the previous manifest names.
-    """
-    spark = df.sparkSession
-    data = _data_path(root, version)
-    df.repartition(F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(data)
-    fs, jpath = _fs(spark, data)
-    written = set()
-    if fs.exists(jpath):
-        for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            if name.startswith(f"{BUCKET}="):
-                written.add(int(name.split("=", 1)[1]))
-    manifest = _manifest(spark, root, version)
-    for b in buckets:
-        manifest[b] = version if b in written else None
-    rows = [(b, v) for b, v in sorted(manifest.items())]
-    spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode("overwrite").parquet(version_path(root, version))
+# A table that is upserted into keeps what each write added, as one version per
+# write, so a write costs what it brings. Readers take all additions and settle
+# the current row per key. ``compact`` writes the settled rows of all versions so
+# far to ``<root>/compacted``, from where later reads start; run it as a separate
+# job when many small versions have gathered.
+
+def read_added(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The last compacted state and all versions since; an empty table of ``schema`` when nothing is stored."""
+    base = current_version(spark, f"{root}/compacted")
+    paths = [] if base is None else [version_path(f"{root}/compacted", base)]
+    paths += [version_path(root, v) for v in versions(spark, root) if base is None or v > base]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, settle: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace all versions so far, for readers, by their settled rows; versions added meanwhile stay as they are."""
+    last = current_version(spark, root)
+    if last is not None and last != current_version(spark, f"{root}/compacted"):
+        write_version(settle(read_added(spark, root, schema)).select(*schema.fieldNames()), f"{root}/compacted", last)

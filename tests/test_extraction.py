@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import documents, evaluation, extraction, inference
+from ledgerspark.plans import jobs
 
 # Four made-up invoice texts of the failure analysis: a scanned cover, a clean
 # one, one with a European decimal total and one whose total follows '$'.
@@ -91,16 +92,14 @@ def test_hashing_embedder_is_deterministic_and_unit_length(spark):
     assert abs(sum(x * x for x in rows[0]) - 1) < 1e-5 and sum(abs(x) for x in rows[2]) == 0
 
 
-def test_document_merge_is_idempotent_and_keeps_the_latest(spark):
+def test_document_upserts_are_idempotent_and_keep_the_latest(spark, tmp_path):
     schema = "doc_id long, file_name string, text string, ingested_at timestamp_ntz"
     jan, feb, old = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1), dt.datetime(2024, 1, 1)
     first = spark.createDataFrame([(1, "a.pdf", "old", jan), (2, "b.pdf", "b", jan)], schema)
     late = spark.createDataFrame([(3, "a.pdf", "new", feb), (4, "a.pdf", "older", old)], schema)
-    empty_docs = spark.createDataFrame([], "file_name string, doc_id long, text string, ingested_at timestamp_ntz, deliveries long")
-    empty_ids = spark.createDataFrame([], "doc_id long")
-    t1, ids1 = documents.merge_documents(empty_docs, first, empty_ids)
-    t2, ids2 = documents.merge_documents(t1, late, ids1)
-    t3, _ = documents.merge_documents(t2, late, ids2)
+    root = str(tmp_path / "documents")
+    jobs.upsert_documents(spark, first, root)
     want = {("a.pdf", 3, "new", 3), ("b.pdf", 2, "b", 1)}
-    assert {(r.file_name, r.doc_id, r.text, r.deliveries) for r in t2.collect()} == want
-    assert {(r.file_name, r.doc_id, r.text, r.deliveries) for r in t3.collect()} == want
+    for _ in range(2):
+        table = jobs.upsert_documents(spark, late, root)
+        assert {(r.file_name, r.doc_id, r.text, r.deliveries) for r in table.collect()} == want

@@ -38,7 +38,7 @@ def test_replay_refuses_batches_with_repeated_ids(spark):
     assert [r.batch_no for r in refused.collect()] == [3]
     report = {r.batch_no: (r.rows, r.refused, r.added, r.replaced) for r in index.index_batch_report(batches).collect()}
     assert report == {1: (2, False, 2, 0), 2: (1, False, 0, 1), 3: (2, True, 0, 0), 4: (1, False, 1, 0)}
-    again, _ = index.apply_batches(current, batches)
+    again = index.newest_chunks(current.unionByName(index.accepted_batches(batches)[0]))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, current.collect()))
 
 
