@@ -73,5 +73,11 @@ def test_failure_table_is_agreement_with_trust_decision(spark, sf001):
     assert table.columns[-2:] == ["chosen", "manual_review"]
     agreement = {r.source_file: tuple(r) for r in jobs.extraction_agreement(spark, sf001).collect()}
     trust = {r.source_file: (r.chosen, r.manual_review) for r in jobs.trust_or_fallback(spark, sf001).collect()}
-    got = {r.source_file: tuple(r) for r in table.collect()}
+    details = ["llm_invoice_date", "regex_invoice_date", "llm_line_items"]
+    got = {r.source_file: tuple(r) for r in table.drop(*details).collect()}
     assert got == {k: agreement[k] + trust[k] for k in agreement}
+    records = {r.source_file: (r.invoice_date or "", r.line_items or []) for r in jobs.extract_invoices(spark, sf001).collect()}
+    patterns = {r.source_file: r.invoice_date for r in jobs.regex_extract(spark, sf001).collect()}
+    for r in table.select("source_file", *details).collect():
+        assert (r.llm_invoice_date, r.llm_line_items) == records.get(r.source_file, ("", []))
+        assert r.regex_invoice_date == patterns.get(r.source_file, "")
