@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from ledgerspark.llm import language_id, mixing, near_dedup, packing, secret_ledger
 from ledgerspark.llm.steps import written
 
+#: Documents that share this much of their shingles are near duplicates.
+SIMILAR_PERCENT = 80
+
 
 def _counted(docs: DataFrame) -> DataFrame:
     """``docs`` with n_chars, where there is such a column, brought up to date."""
@@ -29,7 +32,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest doc_id."""
-    kept = near_dedup.near_duplicates(docs).filter("kept").select("doc_id").distinct()
+    kept = near_dedup.near_duplicates(docs, SIMILAR_PERCENT).filter("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 

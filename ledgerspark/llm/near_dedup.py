@@ -10,8 +10,9 @@ candidates grow with the documents and not with their pairs.
 The sets around such a centre are then compared in full. Two of them that are
 alike are found even if neither is like the centre. Large stars are compared
 in pairs of blocks, so no task gets more than two blocks, and a task gives
-back a link for each document at most. Two sets at the threshold share none of
-the ``BANDS`` buckets with a probability of about one in 80,000.
+back a link for each document at most. The lower the threshold, the shorter
+the bands: two sets at the threshold share no bucket with a probability of
+about one in 80,000.
 
 Null texts and texts without words have no shingles and are linked with
 nothing. Rows that repeat a doc_id count as one document.
@@ -20,6 +21,7 @@ nothing. Rows that repeat a doc_id count as one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,11 @@ from ledgerspark.llm.shingles import mix, shingle_sets
 from ledgerspark.llm.steps import written
 from ledgerspark.session import ship_package
 
-BANDS, ROWS = 24, 6
 SIMILAR_PERCENT = 85
+#: Share of the pairs at the threshold that may meet in no bucket.
+MISSED = 1 / 80_000
+#: Signatures have about this many bins at most.
+MOST_BINS = 150
 #: Documents of a star that are compared at a time with each other or another such block.
 BLOCK = 256
 #: Rows that go to a task of comparisons together, about.
@@ -41,36 +46,47 @@ LOT = 600
 #: Size of the filter that picks the documents whose sets are needed, in bits (8 MB).
 FILTER_BITS = 1 << 26
 
-_BINS = BANDS * ROWS
-_EDGES = (np.arange(_BINS, dtype=np.float64) * (2.0**64 / _BINS)).astype(np.uint64)
-_BAND = np.random.default_rng(3).integers(0, 2**62, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+def banding(percent: int) -> tuple[int, int]:
+    """Number and length of the bands that find pairs with ``percent`` in common: the longest that ``MOST_BINS`` allows."""
+    share = min(percent, 99) / 100  # equal sets need no bucket
+    bands = lambda rows: ceil(log(MISSED) / log(1 - share**rows))
+    rows = 1
+    while bands(rows + 1) * (rows + 1) <= MOST_BINS:
+        rows += 1
+    return bands(rows), rows
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
+
+def signatures(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     """The bucket of each non-empty set in each band (int64)."""
-    found = np.zeros((len(sets), _BINS), dtype=np.uint64)
-    full = np.zeros((len(sets), _BINS), dtype=bool)
+    bins = bands * rows
+    edges = (np.arange(bins, dtype=np.float64) * (2.0**64 / bins)).astype(np.uint64)
+    factors = np.random.default_rng(3).integers(0, 2**62, (bands, rows), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    found = np.zeros((len(sets), bins), dtype=np.uint64)
+    full = np.zeros((len(sets), bins), dtype=bool)
     for i, s in enumerate(sets):
-        at = np.searchsorted(s, _EDGES)
+        at = np.searchsorted(s, edges)
         full[i] = np.append(at[1:], len(s)) > at
         found[i, full[i]] = s[at[full[i]]]
-    source = np.where(full, np.arange(_BINS), -1)
+    source = np.where(full, np.arange(bins), -1)
     row, col = np.nonzero(~full)
     rng = np.random.default_rng(11)  # the same tries for every set
-    for _ in range(40 * _BINS):
+    for _ in range(40 * bins):
         if not len(row):
             break
-        pick = rng.integers(0, _BINS, _BINS)[col]
+        pick = rng.integers(0, bins, bins)[col]
         hit = full[row, pick]
         source[row[hit], col[hit]] = pick[hit]
         row, col = row[~hit], col[~hit]
     source[row, col] = full.argmax(axis=1)[row]
-    filled = np.take_along_axis(found, source, axis=1).reshape(len(sets), BANDS, ROWS)
-    return mix((mix(filled) * _BAND).sum(axis=2, dtype=np.uint64)).view(np.int64)
+    filled = np.take_along_axis(found, source, axis=1).reshape(len(sets), bands, rows)
+    return mix((mix(filled) * factors).sum(axis=2, dtype=np.uint64)).view(np.int64)
 
 
-def _sign(docs: DataFrame) -> DataFrame:
+def _sign(docs: DataFrame, percent: int) -> DataFrame:
     """doc_id, n_shingles, two hashes that name the shingle set, and its buckets."""
+    bands, rows = banding(percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, names, buckets = [], [], []
@@ -82,12 +98,12 @@ def _sign(docs: DataFrame) -> DataFrame:
                 counts += map(len, part)
                 names += [(int(mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64)),
                            int(s.sum(dtype=np.uint64).view(np.int64))) for s in part]
-                buckets.append(signatures(part) if any(map(len, part)) else np.zeros((len(part), BANDS), np.int64))
+                buckets.append(signatures(part, bands, rows) if any(map(len, part)) else np.zeros((len(part), bands), np.int64))
             a, b = zip(*names) if names else ((), ())
             flat = np.concatenate(buckets).ravel() if buckets else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, BANDS), pa.int32()), pa.array(flat))],
+                 pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, bands), pa.int32()), pa.array(flat))],
                 ["doc_id", "n_shingles", "set_a", "set_b", "buckets"])
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -113,7 +129,7 @@ def _needed_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(run, "doc_id long, shingles binary")
 
 
-def alike(sets: list[np.ndarray], percent: int = SIMILAR_PERCENT) -> np.ndarray:
+def alike(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which of the sets have at least ``percent`` of their union in common, as a square matrix."""
     sizes = np.array([len(s) for s in sets], dtype=np.float64)
     common = np.zeros((len(sets), len(sets)))
@@ -133,9 +149,9 @@ def alike(sets: list[np.ndarray], percent: int = SIMILAR_PERCENT) -> np.ndarray:
     return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
 
 
-def _links(ids: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+def _links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Links that connect what is alike, one for each document at most."""
-    near = alike(sets)
+    near = alike(sets, percent)
     open_ = np.ones(len(ids), dtype=bool)
     for i in range(len(ids)):
         if open_[i]:
@@ -148,8 +164,8 @@ def _links(ids: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]
             yield from ((int(ids[i]), int(ids[j])) for j in np.flatnonzero(group) if ids[j] != ids[i])
 
 
-def near_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all sufficiently similar texts among the ``classes`` (doc_id, buckets)."""
+def near_links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all texts with ``percent`` in common among the ``classes`` (doc_id, buckets)."""
     spark = docs.sparkSession
     placed = classes.select("doc_id", F.explode("buckets").alias("bucket"))
     centres = (placed.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
@@ -171,7 +187,7 @@ def near_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         found: list[tuple[int, int]] = []
         cuts = np.flatnonzero(np.diff(number)) + 1
         for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(ids)]):
-            found += _links(ids[a:b], sets[a:b])
+            found += _links(ids[a:b], sets[a:b], percent)
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -181,15 +197,18 @@ def near_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
             .groupBy("lot").applyInArrow(run, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_shingles, component_id (the group's smallest doc_id) and kept."""
+def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """One row per row of ``docs``: doc_id, n_shingles, component_id (the group's smallest doc_id) and kept.
+
+    Two texts are linked if they share at least ``percent`` of their shingles.
+    """
     spark = docs.sparkSession
     ship_package(spark)
-    signed = written(_sign(docs), "signatures")
+    signed = written(_sign(docs, percent), "signatures")
     classes = written(signed.filter("n_shingles > 0").groupBy("set_a", "set_b")
                           .agg(F.min(F.struct("doc_id", "buckets")).alias("one")).select("set_a", "set_b", "one.*"),
                           "classes")
-    roots = connected(near_links(docs, classes))
+    roots = connected(near_links(docs, classes, percent))
     named = classes.select("set_a", "set_b", F.col("doc_id").alias("node")).join(roots, "node", "left").select(
         "set_a", "set_b", F.coalesce("root", "node").alias("component_id"))
     named = written(named, "components")
