@@ -1,11 +1,12 @@
 """Mix sources to target weights with an evenly spread, repeatable schedule.
 
 Each source's documents are put in a shuffled order and cut into blocks of
-equally many words. The mix is a row of slots. Slot i is given to the source
-in whose share of the unit interval the i-th van der Corput point falls, so
-every stretch of the mix has the sources in nearly their target proportions.
-The n-th slot of a source takes its n-th block; a source that is wanted more
-often than it has words starts over.
+equally many words. The mix is a row of slots, as many as there are blocks to
+take. The slots' van der Corput points are ranked, and each source owns a run
+of as many ranks as it has blocks. So every block has a slot, and every stretch
+of the mix has the sources in nearly their target proportions. The n-th slot of
+a source takes its n-th block; a source that is wanted more often than it has
+words starts over. Only words in a block with a slot are taken.
 
 A source's target is its weight's share of all words, but at most
 ``MAX_REPEATS`` times what it has; the excess goes to the others by weight.
@@ -15,7 +16,7 @@ source is a source of its own; repeated rows count as rows of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.ordering import running_total
@@ -24,9 +25,7 @@ from ledgerspark.llm.steps import written
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 BLOCK_WORDS = 1024
-#: Points have this many binary digits, more than any number of slots.
-POINT_BITS = 48
-#: Cells of the unit interval by which slots find their source.
+#: Cells of the row of ranks by which slots find their source.
 CELLS = 4096
 
 
@@ -57,6 +56,20 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     return table.select("source", "source_size", "place", F.least("most", F.lit(level) * F.col("weight")).alias("target"))
 
 
+def point_rank(slot: Column, n: int) -> Column:
+    """The rank of a slot's van der Corput point among those of the slots 0 .. n - 1.
+
+    The points compare like the slots' binary digits read from the last one.
+    So the smaller points are those of slots that agree with this one in the
+    last k digits and have 0 where it has 1 in the next, for any k.
+    """
+    def smaller(k: Column) -> Column:
+        half = F.call_function("shiftleft", F.lit(1).cast("long"), k)
+        count = F.call_function("div", F.lit(n - 1) - slot % half, half * 2) + 1
+        return F.when(slot.bitwiseAND(half) != 0, count).otherwise(F.lit(0).cast("long"))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(n.bit_length())), F.lit(0).cast("long"), lambda total, k: total + smaller(k))
+
+
 def slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """(place, block, slot): the slot of the mix in which each block of each source comes."""
     spark = targets.sparkSession
@@ -64,13 +77,11 @@ def slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
         targets.select("place", F.ceil(F.round("target") / block_words).cast("long").alias("blocks")), ["place"], "blocks",
         "before"), "shares")
     n = int(shares.agg(F.sum("blocks")).first()[0] or 0)
-    digits = F.lpad(F.bin("id"), POINT_BITS, "0")
-    point = F.conv(F.reverse(digits), 2, 10).cast("double") / float(2**POINT_BITS) * n
-    cell = lambda x: F.floor(x * CELLS / max(n, 1)).cast("long")
-    points = spark.range(n).select(F.col("id").alias("slot"), point.alias("point")).withColumn("cell", cell(F.col("point")))
+    cell = lambda x: F.call_function("div", x * CELLS, F.lit(max(n, 1)))
+    ranks = spark.range(n).select(F.col("id").alias("slot"), point_rank(F.col("id"), n).alias("rank")).withColumn("cell", cell(F.col("rank")))
     shares = shares.filter("blocks > 0").withColumn("end", F.col("before") + F.col("blocks"))
-    spans = shares.select("place", "before", "end", F.explode(F.sequence(cell(F.col("before")), cell(F.col("end")))).alias("cell"))
-    owned = (points.join(spans, "cell").filter((F.col("point") >= F.col("before")) & (F.col("point") < F.col("end")))
+    spans = shares.select("place", "before", "end", F.explode(F.sequence(cell(F.col("before")), cell(F.col("end") - 1))).alias("cell"))
+    owned = (ranks.join(spans, "cell").filter((F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("end")))
              .select("place", "slot", F.lit(1).alias("one")))
     return running_total(owned, ["slot"], "one", "block", ["place"]).select("place", "block", "slot")
 
@@ -98,8 +109,9 @@ def mix(sizes: DataFrame, seed: int = 1, block_words: int = BLOCK_WORDS) -> Data
     first = F.greatest("start", F.col("block") * block_words)
     words = F.least("end", (F.col("block") + 1) * block_words) - first
     return (pieces.select("row", "doc_id", "source", "size", "source_size", "target", "place", "block", "pass",
-                          (first - F.col("start")).alias("first"), F.coalesce(words, F.lit(0)).cast("long").alias("words"))
-            .join(slots(targets, block_words), ["place", "block"], "left").drop("place"))
+                          (first - F.col("start")).alias("first"), words.cast("long").alias("words"))
+            .join(slots(targets, block_words), ["place", "block"], "left").drop("place")
+            .withColumn("words", F.when(F.col("slot").isNotNull(), F.col("words")).otherwise(0)))
 
 
 def document_mix(spark, tables_dir: str) -> DataFrame:
