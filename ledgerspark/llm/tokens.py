@@ -3,6 +3,7 @@
 The tokenizer splits a text before it merges bytes, and always does so at certain
 places, such as a single space between two words. So texts are cut there, each distinct piece of a batch is encoded once, and the ids are put
 together again: the same ids as for the whole text, at a fraction of the time.
+A token added to the vocabulary, such as <|endoftext|>, is found in texts before all else, so no cut goes through one.
 """
 
 from __future__ import annotations
@@ -35,12 +36,13 @@ def tokenizer_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+def _pieces(data: np.ndarray, offsets: np.ndarray, added: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """The block's bytes cut where the tokenizer always cuts, and each text's first piece.
 
     That is at the texts' borders, before a single space and around a single
     line feed between visible characters, and between a letter and a following
-    punctuation mark other than an apostrophe.
+    punctuation mark other than an apostrophe. ``added`` tokens stay whole,
+    with what is next to them, as some take in white space.
     """
     kind = _CLASS[data]
     signs = np.flatnonzero(kind == 3)
@@ -53,8 +55,15 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray
     gap = gap[(ends[gap - 1] > 0) & (kind[gap + 1] > 0)]
     marks = np.flatnonzero((ends[:-1] == 1) & (kind[1:] == 2) & ((data[1:] < 48) | (data[1:] > 57))) + 1
     bounds = np.zeros(len(data) + 1, dtype=bool)
-    for cut in (offsets, gap, gap[data[gap] == 10] + 1, marks):
+    for cut in (gap, gap[data[gap] == 10] + 1, marks):
         bounds[cut] = True
+    text = data.tobytes() if added else b""
+    for token in added:
+        at = text.find(token)
+        while at >= 0:
+            bounds[at:at + len(token) + 1] = False
+            at = text.find(token, at + 1)
+    bounds[offsets] = True
     bounds = np.flatnonzero(bounds)
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
     pieces = pa.Array.from_buffers(pa.string(), len(bounds) - 1, buffers) if len(data) else pa.array([], pa.string())
@@ -68,7 +77,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -90,7 +99,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text (null: none) with ``END_ID`` behind them."""
         for data, offsets in text_blocks(texts, BLOCK_BYTES):
-            pieces, first = _pieces(data, offsets)
+            pieces, first = _pieces(data, offsets, self.added)
             coded = pieces.dictionary_encode()
             distinct = coded.dictionary.to_pylist()
             if len(self.number) + len(distinct) > REMEMBERED:
