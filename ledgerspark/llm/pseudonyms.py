@@ -22,16 +22,18 @@ KINDS = ("email", "date", "ssn", "card", "phone", "ip")
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d/-]|\.\d)"
 SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
+CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{6}[ -]\d{13})(?!\d)"
 PHONE = (r"(?:(?<![\d+])\+?1[ .-]?)?(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<!\d)\d{3}([.-])\d{3}\1\d{4}(?!\d)"
          r"|(?<![\d+])\+\d{1,3}(?: \d{2,4}){2,4}(?!\d)|(?<![\d+])\+\d{8,15}(?!\d)")
 IP = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
 ANY = "|".join([EMAIL, DATE, SSN, CARD, PHONE, IP])
-#: Leading digits of the large card issuers.
-ISSUER = r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65|35)"
+#: Leading digits of Visa, Mastercard, Diners Club, American Express, JCB, Discover, UnionPay and Maestro cards.
+ISSUER = r"^(?:4|5[1-5]|2[2-7]|3[04-9]|6011|64[4-9]|65|62|50(?:18|20|38)|5893|6304|67(?:59|6[1-3]))"
 #: 1800-01-01 to 2199-12-31: a whole Gregorian cycle of 146,097 = 189 * 773 days.
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)
 ROUNDS = 8
+#: Times a date is permuted at most until it is of its kind again; each time it is so with a chance of 39 % or more.
+WALK = 64
 
 
 def _bind(value: Column, body) -> Column:
@@ -128,12 +130,28 @@ def _ssn(m: Column, key: str) -> Column:
 
 
 def _date(m: Column, key: str) -> Column:
-    """Year first with dashes, month first with slashes, day first with dots."""
-    def moved(form: str) -> Column:
-        day = F.datediff(F.try_to_date(m, form), F.lit(FIRST_DAY).cast("date")).cast("long")
-        new = F.date_add(F.lit(FIRST_DAY).cast("date"), _permute(day, *DAYS, key, F.lit("date")).cast("int"))
-        return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), F.date_format(new, form))
-    return F.when(m.contains("-"), moved("yyyy-MM-dd")).when(m.contains("/"), moved("MM/dd/yyyy")).otherwise(moved("dd.MM.yyyy"))
+    """Year first with dashes, day first with dots; with slashes month first, or day first where that is no date.
+
+    Days up to the 12th and later ones are permuted among themselves. So a date
+    that can only be read day first stays one, and never meets another's pseudonym.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
+    late = lambda day: F.dayofmonth(F.date_add(first, day.cast("int"))) > 12
+    month_first = F.try_to_date(m, "MM/dd/yyyy")
+    date = (F.when(m.contains("-"), F.try_to_date(m, "yyyy-MM-dd"))
+            .when(m.contains("/"), F.coalesce(month_first, F.try_to_date(m, "dd/MM/yyyy"))).otherwise(F.try_to_date(m, "dd.MM.yyyy")))
+
+    def moved(day: Column) -> Column:
+        return _bind(late(day), lambda kind: F.aggregate(
+            F.sequence(F.lit(1), F.lit(WALK)), day,
+            lambda d, i: F.when((i == 1) | (late(d) != kind), _permute(d, *DAYS, key, F.lit("date"))).otherwise(d)))
+
+    def text(day: Column) -> Column:
+        new = F.date_add(first, day.cast("int"))
+        return (F.when(m.contains("-"), F.date_format(new, "yyyy-MM-dd")).when(~m.contains("/"), F.date_format(new, "dd.MM.yyyy"))
+                .when(month_first.isNotNull(), F.date_format(new, "MM/dd/yyyy")).otherwise(F.date_format(new, "dd/MM/yyyy")))
+    return _bind(F.datediff(date, first).cast("long"), lambda day: F.when(
+        day.between(0, DAYS[0] * DAYS[1] - 1), _bind(moved(day), text)))
 
 
 def _email(m: Column, key: str) -> Column:
