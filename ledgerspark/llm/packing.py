@@ -106,10 +106,17 @@ class _Bins:
             self._put(j, tried)
             self._put(i, home)
             return True
-        order = np.lexsort((self.sizes[others], self.bin[others]))
-        a, b = others[order[:-1]], others[order[1:]]
+        # for each piece, the smallest other piece of its sequence that makes enough room with it
+        place = self.bin[others] * (self.capacity + 1) + self.sizes[others]
+        order = np.argsort(place, kind="stable")
+        a, place = others[order], place[order]
+        least = np.maximum(size - self.gap[self.bin[a]] - self.sizes[a], 0)
+        partner = np.searchsorted(place, self.bin[a] * (self.capacity + 1) + least)
+        partner += partner == np.arange(len(a))
+        a, partner = a[partner < len(a)], partner[partner < len(a)]
+        b = others[order[partner]]
         two = self.sizes[a] + self.sizes[b]
-        pairs = np.flatnonzero((self.bin[a] == self.bin[b]) & (two < size) & (self.gap[self.bin[a]] + two >= size))
+        pairs = np.flatnonzero((self.bin[a] == self.bin[b]) & (two < size))
         if len(pairs):
             p = pairs[np.argmin((self.gap[self.bin[a]] + two)[pairs])]
             home = int(self.bin[a[p]])
