@@ -25,6 +25,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ from ledgerspark.llm.steps import written
 from ledgerspark.llm.tokens import tokenizer_path
 from ledgerspark.session import ship_package
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 #: Distinct pieces a task remembers between blocks before it starts afresh.
 REMEMBERED = 300_000
 
@@ -75,6 +76,14 @@ def spread(start: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.repeat(start[rows] - (ends - sizes), sizes) + np.arange(int(ends[-1]) if len(ends) else 0), sizes
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. Sorting beats the hashing of ``np.unique`` on millions of numbers."""
+    values = np.sort(values)
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 def product(a: Rows, b: Rows) -> Rows:
     """Where the product of ``a`` and ``b`` isn't zero, row by row.
 
@@ -118,6 +127,7 @@ class Pair:
         name = self.b.id_to_piece
         self.bytes_b = [bytes([int(name(i)[3:5], 16)]) if self.b.is_byte(i) else name(i).replace("▁", " ").encode()  # <0x0A> is a byte
                         for i in range(self.b.vocab_size())]
+        self.names_a, self.names_b = (pa.array(x, pa.large_binary()) for x in (self.bytes_a, self.bytes_b))
         self.size_a, self.size_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (self.bytes_a, self.bytes_b))
 
     def encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
@@ -131,55 +141,66 @@ class Aligner:
 
     def __init__(self, pair: Pair):
         self.pair = pair
+        self.ids = max(len(pair.bytes_a), len(pair.bytes_b))
+        #: Each id in writing with a comma, a bar or a semicolon behind it.
+        self.writing = pa.array([f"{i}{mark}".encode() for mark in ",|;" for i in range(self.ids)], pa.large_binary())
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.groups: list[bytes] = []  # the piece's groups in writing
         self.counts = np.empty((0, 5), np.int64)  # tokens of A, of B, groups, shared-group links, 1 if it can't be given back
-        self.first, self.pairs = np.zeros(1, np.int64), np.empty(0, np.int64)  # linked ids: A's times 2^32 plus B's
+        self.links = Rows(np.zeros(1, np.int64), np.empty(0, np.int64))  # linked ids of each piece: A's times 2^32 plus B's
+        self.tokens = Rows(np.zeros(1, np.int64), np.empty(0, np.int64))  # its tokens group by group, as places in ``writing``
+
+    def _spelt(self, ids: np.ndarray, n: np.ndarray, names: pa.Array, sizes: np.ndarray, text: pa.Array) -> np.ndarray:
+        """Which pieces of ``text`` their tokens give back byte by byte, ``n`` tokens each."""
+        piece = np.repeat(np.arange(len(n)), n)
+        length = pc.binary_length(text).to_numpy()
+        good = np.bincount(piece, sizes[ids], len(n)) == length
+        got, want = (np.frombuffer(x.buffers()[2] or b"", np.uint8) for x in (names.take(pa.array(ids[good[piece]])), text.filter(pa.array(good))))
+        wrong = np.flatnonzero(got[:len(want)] != want)
+        good[np.flatnonzero(good)[np.searchsorted(np.cumsum(length[good]), wrong, side="right")]] = False
+        return good
 
     def learn(self, pieces: list[str]) -> None:
-        a, b = self.pair.encode(pieces)
-        text = [p.encode() for p in pieces]
-        bad = np.array([b"".join(map(self.pair.bytes_a.__getitem__, x)) != t or b"".join(map(self.pair.bytes_b.__getitem__, y)) != t
-                        for x, y, t in zip(a, b, text)], dtype=np.int64)
-        a, b = [[] if no else x for x, no in zip(a, bad)], [[] if no else y for y, no in zip(b, bad)]
-        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (a, b))
-        ids_a, ids_b = (np.fromiter((i for x in y for i in x), np.int64, int(n.sum())) for y, n in ((a, n_a), (b, n_b)))
+        pair, a_b = self.pair, self.pair.encode(pieces)
+        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in a_b)
+        ids_a, ids_b = (np.fromiter(chain.from_iterable(x), np.int64, int(n.sum())) for x, n in zip(a_b, (n_a, n_b)))
+        text = pa.array(pieces, pa.large_string()).cast(pa.large_binary())
+        good = self._spelt(ids_a, n_a, pair.names_a, pair.size_a, text) & self._spelt(ids_b, n_b, pair.names_b, pair.size_b, text)
+        ids_a, ids_b = ids_a[np.repeat(good, n_a)], ids_b[np.repeat(good, n_b)]
+        n_a, n_b = n_a * good, n_b * good
         # All new pieces lie behind each other, so one product aligns them all.
-        ends_a, ends_b = np.cumsum(self.pair.size_a[ids_a]), np.cumsum(self.pair.size_b[ids_b])
-        n_bytes = int(ends_a[-1]) if len(ends_a) else 0
-        links = product(Rows.of_spans(ends_a), Rows.of_spans(ends_b).transposed(n_bytes))
-        ends = np.intersect1d(ends_a, ends_b)
+        ends_a, ends_b = np.cumsum(pair.size_a[ids_a]), np.cumsum(pair.size_b[ids_b])
+        links = product(Rows.of_spans(ends_a), Rows.of_spans(ends_b).transposed(int(ends_a[-1]) if len(ends_a) else 0))
+        also_in = lambda x, y: np.append(y, -1)[np.searchsorted(y, x)] == x
+        closes_a, closes_b = also_in(ends_a, ends_b), also_in(ends_b, ends_a)  # tokens that end a group
+        ends = ends_a[closes_a]
         in_a, in_b = np.searchsorted(ends, ends_a), np.searchsorted(ends, ends_b)
         one_each = lambda groups: Rows(np.arange(len(groups) + 1), groups)
         shared = product(one_each(in_a), one_each(in_b).transposed(len(ends)))
         # Back to pieces: each token's, and so each link's and each group's.
         piece_a = np.repeat(np.arange(len(pieces)), n_a)
         size = lambda rows: np.bincount(piece_a, np.diff(rows.start), len(pieces)).astype(np.int64)
-        last_a = np.searchsorted(in_a, np.arange(len(ends)), side="right")
-        last_b = np.searchsorted(in_b, np.arange(len(ends)), side="right")
-        n_groups = np.bincount(piece_a[last_a - 1], minlength=len(pieces)) if len(ends) else np.zeros(len(pieces), np.int64)
-        self.groups += self._writing(ids_a, ids_b, last_a, last_b, n_groups)
-        self.counts = np.concatenate([self.counts, np.stack([n_a, n_b, n_groups, size(shared), bad], axis=1)])
-        codes = (np.repeat(ids_a, np.diff(links.start)) << 32) + ids_b[links.columns]
-        self.first = np.concatenate([self.first, len(self.pairs) + np.cumsum(size(links))])
-        self.pairs = np.concatenate([self.pairs, codes])
+        last_a, last_b = (np.searchsorted(x, np.arange(len(ends)), side="right") for x in (in_a, in_b))
+        n_groups = np.bincount(piece_a[last_a - 1], minlength=len(pieces))
+        tokens = np.empty(len(ids_a) + len(ids_b), np.int64)
+        tokens[np.arange(len(ids_a)) + np.concatenate([[0], last_b])[in_a]] = ids_a + self.ids * closes_a
+        tokens[np.arange(len(ids_b)) + last_a[in_b]] = ids_b + 2 * self.ids * closes_b
+        more = lambda old, sizes, columns: Rows(np.concatenate([old.start, old.start[-1] + np.cumsum(sizes)]), np.concatenate([old.columns, columns]))
+        self.tokens = more(self.tokens, n_a + n_b, tokens)
+        self.links = more(self.links, size(links), (np.repeat(ids_a, np.diff(links.start)) << 32) + ids_b[links.columns])
+        self.counts = np.concatenate([self.counts, np.stack([n_a, n_b, n_groups, size(shared), ~good], axis=1)])
         self.number.update(zip(pieces, range(len(self.number), len(self.number) + len(pieces))))
 
-    @staticmethod
-    def _writing(ids_a, ids_b, last_a, last_b, n_groups) -> Iterator[bytes]:
-        """Each piece's groups as ``a1,a2|b1;a3|b2``."""
-        a, b, at_a, at_b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist())), 0, 0
-        groups = []
-        for i, j in zip(last_a.tolist(), last_b.tolist()):
-            groups.append(f"{','.join(a[at_a:i])}|{','.join(b[at_b:j])}")
-            at_a, at_b = i, j
-        at = 0
-        for n in n_groups.tolist():
-            yield ";".join(groups[at:at + n]).encode()
-            at += n
+    def group_digests(self, pieces: np.ndarray, starts: np.ndarray) -> list[str]:
+        """For each text, from ``starts`` in ``pieces``, the SHA-256 of its groups written as ``a1,a2|b1;a3|b2``."""
+        at, sizes = spread(self.tokens.start, pieces)
+        written_out = self.writing.take(pa.array(self.tokens.columns[at]))
+        _, ends, data = written_out.buffers()
+        data = memoryview(data or b"")
+        ends = np.frombuffer(ends, np.int64)[np.concatenate([[0], np.cumsum(sizes)])[starts]].tolist() if len(at) else [0] * len(starts)
+        return [hashlib.sha256(data[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(ends[:-1], ends[1:])]
 
 
 _VISIBLE = np.zeros(256, dtype=bool)
@@ -199,12 +220,12 @@ def _align_block(aligner: Aligner, block: int, ids: pa.Array, data: np.ndarray,
     """A row for each text of the block, and a last row with the linked pairs of its pieces."""
     pieces, first = _pieces(data, offsets)
     coded = pieces.dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
-    if len(aligner.number) + len(distinct) > REMEMBERED:
+    own = coded.dictionary.to_pylist()
+    if len(aligner.number) + len(own) > REMEMBERED:
         aligner.forget()
-    if new := [p for p in distinct if p not in aligner.number]:
+    if new := [p for p in own if p not in aligner.number]:
         aligner.learn(new)
-    known = np.fromiter(map(aligner.number.__getitem__, distinct), np.int64, len(distinct))
+    known = np.fromiter(map(aligner.number.__getitem__, own), np.int64, len(own))
     which = coded.indices.to_numpy()
     text = np.repeat(np.arange(len(ids)), np.diff(first))
     # Texts with a piece that can't be given back have no pieces at all.
@@ -212,28 +233,24 @@ def _align_block(aligner: Aligner, block: int, ids: pa.Array, data: np.ndarray,
     keep = ~lost[text]
     which, text = which[keep], text[keep]
     starts = np.searchsorted(text, np.arange(len(ids) + 1))
-    at, sizes = spread(aligner.first, known)
-    pairs, link = np.unique(aligner.pairs[at], return_inverse=True)
+    at, sizes = spread(aligner.links.start, known)
+    pairs, link = np.unique(aligner.links.columns[at], return_inverse=True)
     first_link = np.concatenate([[0], np.cumsum(sizes)])
     # In how many texts each pair is linked: once for each text, whatever pieces it comes from.
-    in_text = np.unique(text * len(distinct) + which)
-    entry, n = spread(first_link, in_text % max(1, len(distinct)))
-    held = np.unique(np.repeat(in_text // max(1, len(distinct)), n) * max(1, len(pairs)) + link[entry])
+    in_text = distinct(text * len(known) + which)
+    entry, n = spread(first_link, in_text % len(known))
+    held = distinct(np.repeat(in_text // len(known), n) * max(1, len(pairs)) + link[entry])
     documents = np.bincount(held % max(1, len(pairs)), minlength=len(pairs))
     totals = np.zeros((len(which) + 1, 5), np.int64)
     totals[1:, :4] = np.cumsum(aligner.counts[known, :4][which], axis=0)
     totals[1:, 4] = np.cumsum(sizes[which])
     totals = totals[starts[1:]] - totals[starts[:-1]]
-    written_groups = [aligner.groups[i] for i in known.tolist()]
-    order, begin = which.tolist(), starts.tolist()
-    digests = [hashlib.sha256(b";".join(map(written_groups.__getitem__, order[i:j]))).hexdigest() if j > i else ""
-               for i, j in zip(begin[:-1], begin[1:])]
     n = len(ids)
     last = lambda values, kind: pa.array([None] * n + [values], pa.list_(kind))
     column = lambda i: pa.array(np.append(totals[:, i], 0))
     return pa.RecordBatch.from_arrays([
         pa.array(np.full(n + 1, block)), pa.concat_arrays([ids.cast(pa.int64()), pa.nulls(1, pa.int64())]),
-        column(0), column(1), column(2), column(4), column(3), pa.array([*digests, None], pa.string()),
+        column(0), column(1), column(2), column(4), column(3), pa.array([*aligner.group_digests(known[which], starts), None], pa.string()),
         pa.ListArray.from_arrays(pa.array(np.append(starts, len(which)), pa.int32()), pa.array(which, pa.int32())),
         last(first_link, pa.int32()), last(link, pa.int32()), last(pairs, pa.int64()), last(documents, pa.int32())],
         [c.split()[0] for c in _ALIGNED.split(", ")])
