@@ -62,27 +62,22 @@ class Tree:
 
 def build(leaves: DataFrame, name: str) -> Tree:
     """Trees over ``leaves`` (tree, rank from 0, digest), level by level, each level written once."""
-    sizes = leaves.groupBy("tree").agg(F.count(F.lit(1)).alias("n"))
-    level = leaves.join(sizes, "tree").select("tree", "rank", "digest", "n")
-    levels, roots, height = [], [level.filter("n = 1").select("tree", "digest", F.lit(0).alias("height"))], 0
-    most = sizes.agg(F.max("n")).first()[0] or 0
-    while most > 1:
-        height += 1
+    level, height = leaves.select("tree", "rank", "digest"), 0
+    nodes = leaves.sparkSession.createDataFrame([], "level int, digest string, children array<string>")
+    roots = leaves.sparkSession.createDataFrame([], "tree string, digest string, height int")
+    last = leaves.agg(F.max("rank")).first()[0] or 0
+    while last > 0:
         children = F.transform(F.sort_array(F.collect_list(F.struct("rank", "digest"))), lambda c: c["digest"])
-        above = (level.filter("n > 1").groupBy("tree", F.floor(F.col("rank") / FAN_OUT).alias("rank"))
-                 .agg(children.alias("children"), F.ceil(F.first("n") / FAN_OUT).alias("n")))
-        above = written(above.withColumn("digest", sha256(F.array_join("children", ""))), f"{name}-{height}")
-        levels.append(above.select(F.lit(height).alias("level"), "digest", "children"))
-        roots.append(above.filter("n = 1").select("tree", "digest", F.lit(height).alias("height")))
-        level, most = above.select("tree", "rank", "digest", "n"), -(-most // FAN_OUT)
-    spark = leaves.sparkSession
-    nodes = spark.createDataFrame([], "level int, digest string, children array<string>")
-    for one in levels:
-        nodes = nodes.unionAll(one)
-    all_roots = roots[0]
-    for one in roots[1:]:
-        all_roots = all_roots.unionAll(one)
-    return Tree(nodes, written(all_roots, f"{name}-roots"), height)
+        above = level.groupBy("tree", F.floor(F.col("rank") / FAN_OUT).alias("rank")).agg(children.alias("children"))
+        above = written(above.withColumn("digest", sha256(F.array_join("children", ""))), f"{name}-{height + 1}")
+        alone = (F.col("rank") == 0) & (F.size("children") == 1)  # the only node of its level is the root
+        roots = roots.unionAll(above.filter(alone).select("tree", F.col("children")[0], F.lit(height)))
+        # A last run of one node has a parent too, but a root has none.
+        above = above.filter(~alone)
+        height, last = height + 1, last // FAN_OUT
+        nodes = nodes.unionAll(above.select(F.lit(height), "digest", "children"))
+        level = above.select("tree", "rank", "digest")
+    return Tree(nodes, written(roots.unionAll(level.select("tree", "digest", F.lit(height))), f"{name}-roots"), height)
 
 
 def descend(tree: Tree, starts: DataFrame, requests: DataFrame, name: str) -> DataFrame:
@@ -101,7 +96,7 @@ def descend(tree: Tree, starts: DataFrame, requests: DataFrame, name: str) -> Da
     for level in range(2, tree.height + 1):
         wanted[level] = wanted[level - 1].groupBy("tree", above).agg(F.collect_set(F.struct(digit.alias("digit"))).alias("below"))
     entries = starts.join(tree.roots, "tree").withColumn("start", F.col("digest"))
-    reached = entries.filter("height = 0").join(requests, "tree").select("tree", "start", "digest", "path", "asked")
+    reached = entries.filter("height = 0").withColumn("rank", F.lit(0).cast("long")).join(requests, ["tree", "rank"]).select("tree", "start", "digest", "path", "asked")
     here = None
     for level in range(tree.height, 0, -1):
         entering = entries.filter(F.col("height") == level).select("tree", "start", F.lit(0).cast("long").alias("rank"), "digest", "path")
