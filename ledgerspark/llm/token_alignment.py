@@ -39,9 +39,9 @@ from ledgerspark.llm.steps import written
 from ledgerspark.llm.tokens import tokenizer_path
 from ledgerspark.session import ship_package
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 #: Distinct pieces a task remembers between blocks before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 _ALIGNED = ("block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, n_shared long, groups_sha256 string, "
             "pieces array<int>, first_link array<int>, links array<int>, pairs array<long>, documents array<int>")
@@ -216,9 +216,10 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray
     return cut, np.searchsorted(bounds, offsets)
 
 
-def _align_block(aligner: Aligner, block: int, ids: pa.Array, data: np.ndarray, offsets: np.ndarray, empty: np.ndarray) -> pa.RecordBatch:
+def _align_block(aligner: Aligner, block: int, ids: pa.Array, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
     """A row for each text of the block, and a last row with the linked pairs of its pieces."""
-    pieces, first = _pieces(data, offsets)
+    empty = np.diff(offsets) == 0
+    pieces, first = _pieces(np.insert(data, offsets[:-1], 32), offsets + np.arange(len(offsets)))  # a space before each text
     coded = pieces.dictionary_encode()
     own = coded.dictionary.to_pylist()
     if len(aligner.number) + len(own) > REMEMBERED:
@@ -264,13 +265,10 @@ def align(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
         aligner = Aligner(Pair(path_a, path_b))
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1).cast(pa.large_string())
-            empty = pc.equal(pc.fill_null(pc.binary_length(texts), 0), 0).to_numpy(zero_copy_only=False)
-            spaced = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), pc.fill_null(texts, ""), pa.scalar(" ", pa.large_string()))
             at = 0
-            for data, offsets in text_blocks(spaced, BLOCK_BYTES):
+            for data, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
                 n = len(offsets) - 1
-                yield _align_block(aligner, block, ids.slice(at, n), data, offsets, empty[at:at + n])
+                yield _align_block(aligner, block, batch.column(0).slice(at, n), data, offsets)
                 at, block = at + n, block + 1
 
     return written(docs.select("doc_id", "text").mapInArrow(run, _ALIGNED), "aligned")
