@@ -25,6 +25,13 @@ def latest_documents(deliveries: DataFrame) -> DataFrame:
     return latest.select("file_name", "v.doc_id", "v.text", "v.ingested_at", "deliveries")
 
 
+def first_documents(deliveries: DataFrame) -> DataFrame:
+    """One row per file_name: its first delivery, by (ingested_at, doc_id)."""
+    first = deliveries.groupBy("file_name").agg(
+        F.min_by(F.struct("doc_id", "text", "ingested_at"), F.struct("ingested_at", "doc_id")).alias("v"))
+    return first.select("file_name", "v.*")
+
+
 def settled_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each delivery once, however often it was added."""
     return deliveries.dropDuplicates(["doc_id"])

@@ -34,6 +34,32 @@ def newest_chunks(rows: DataFrame) -> DataFrame:
     return rows.groupBy("chunk_id").agg(F.max_by(F.struct(*INDEX_COLUMNS), "batch_no").alias("r")).select("r.*")
 
 
+def settled_chunks(rows: DataFrame) -> DataFrame:
+    """The last row of every id among the rows of a stored index (``INDEX_ROWS`` and write_no), removals included.
+
+    Writes count in their order, whatever batch numbers they hold, and batches
+    within a write by their number. A row that an update wrote counts as of the
+    last write that the update had read, so what others wrote meanwhile stays.
+    """
+    order = F.struct(F.coalesce("as_of", "write_no"), F.col("as_of").isNotNull(), "batch_no", "write_no")
+    return rows.groupBy("chunk_id").agg(F.max_by(F.struct(*rows.columns), order).alias("r")).select("r.*")
+
+
+def index_changes(current: DataFrame, chunks: DataFrame) -> DataFrame:
+    """What an update of the index to ``chunks`` does with each id: new, changed, unchanged, kept or removed.
+
+    ``current`` holds the stored rows, ``chunks`` (chunk_id, invoice_number,
+    chunk_text) all chunks of the current documents. Ids that an earlier build
+    wrote and this one doesn't bring are removed; those that came otherwise are kept.
+    """
+    old = current.select("chunk_id", F.struct("invoice_number", "chunk_text", "embedding", "built").alias("old"))
+    new = chunks.select("chunk_id", F.struct("invoice_number", "chunk_text").alias("new"))
+    change = (F.when(F.col("old").isNull(), "new")
+              .when(F.col("new").isNull(), F.when(F.col("old.built"), "removed").otherwise("kept"))
+              .when(F.col("old.chunk_text").eqNullSafe(F.col("new.chunk_text")), "unchanged").otherwise("changed"))
+    return old.join(new, "chunk_id", "full").select("chunk_id", "old", "new", change.alias("change"))
+
+
 def vector_upsert(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replay every batch from an empty index; also the refused batch numbers."""
     applied, refused = accepted_batches(batches)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ledgerspark.functions import prompts
 from ledgerspark.operators import (answering, cleaning, documents, evaluation, extraction, index, inference,
                                    knn, statistics)
-from ledgerspark.schemas import CHUNK_VECTORS, INVOICE_DOCS
+from ledgerspark.schemas import INDEX_ROWS, INVOICE_DOCS
 from ledgerspark.session import run_dir
 from ledgerspark.sources import files, store
 from ledgerspark.sources.store import materialize
@@ -179,7 +179,7 @@ def upsert_documents(spark: SparkSession, deliveries: DataFrame, table_root: str
 
     Only the deliveries are written. One added before, also in an earlier run, counts once.
     """
-    store.write_version(deliveries.select(*INVOICE_DOCS.fieldNames()), table_root)
+    store.add(deliveries.select(*INVOICE_DOCS.fieldNames()), table_root)
     return documents.latest_documents(documents.settled_deliveries(store.read_added(spark, table_root, INVOICE_DOCS)))
 
 
@@ -371,18 +371,29 @@ def _batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _t(spark, tables_dir, "chunk_vectors")
 
 
+def stored_index(spark: SparkSession, index_root: str) -> DataFrame:
+    """The last stored row of every id in the index at ``index_root``, without removed ids."""
+    return index.settled_chunks(store.read_added(spark, f"{index_root}/index", INDEX_ROWS)).filter("NOT removed")
+
+
 def read_index(spark: SparkSession, index_root: str) -> DataFrame:
     """The current rows of the index at ``index_root``."""
-    return index.newest_chunks(store.read_added(spark, f"{index_root}/index", CHUNK_VECTORS))
+    return stored_index(spark, index_root).select(*index.INDEX_COLUMNS)
+
 
+def _index_rows(rows: DataFrame, built: bool, removed="false", as_of: int | None = None) -> DataFrame:
+    marked = rows.withColumn("built", F.lit(built)).withColumn("removed", F.expr(removed)).withColumn("as_of", F.lit(as_of).cast("long"))
+    return marked.select(*INDEX_ROWS.fieldNames())
 
-def apply_index_batches(spark: SparkSession, batches: DataFrame, index_root: str, version: int | None = None) -> None:
-    """Add the accepted batches to the index at ``index_root``, and write the numbers of the refused ones beside it."""
+
+def apply_index_batches(spark: SparkSession, batches: DataFrame, index_root: str, writer: str | None = None,
+                        batch: int | None = None) -> None:
+    """Add the accepted batches to the index at ``index_root`` as one write, and the numbers of the refused ones beside it."""
     applied, refused = index.accepted_batches(batches)
-    refused = store.write_version(refused, f"{index_root}/refused", version)
+    refused = store.add(refused, f"{index_root}/refused", writer, batch)
     if n := refused.count():
         log.warning("%s index batches hold a chunk_id more than once and are refused; see %s/refused", n, index_root)
-    store.write_version(applied, f"{index_root}/index", version)
+    store.add(_index_rows(applied, built=False), f"{index_root}/index", writer, batch)
 
 
 def vector_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,26 +431,67 @@ def chunk_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index.chunk_documents(_current_docs(spark, tables_dir), invoice_number_map(spark, tables_dir))
 
 
-def build_index(spark: SparkSession, tables_dir: str, index_root: str, embed_factory=inference.hashing_embedder_384) -> DataFrame:
-    """Chunk, embed (in batches) and upsert the current documents into the index at ``index_root``.
-
-    Chunk ids repeated within the build are reported and left out. Rows of the
-    index whose ids are not in the build stay. Returns the upserted rows.
-    """
-    chunks = materialize(chunk_documents(spark, tables_dir), run_dir(spark, "chunks"))
+def _unique_chunks(spark: SparkSession, docs: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The documents' chunks for an index, written once. Ids that occur more than once are reported and left out."""
+    chunks = materialize(index.chunk_documents(docs, numbers), run_dir(spark, "chunks"))
     report = run_dir(spark, "repeated-chunk-ids")
     repeated = materialize(chunks.groupBy("chunk_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), report)
     if n := repeated.count():
         log.warning("%s chunk ids occur more than once in this build and are not indexed; they are listed in %s", n, report)
-    unique = chunks.join(repeated, "chunk_id", "left_anti")
-    embedded = inference.embed_column(unique.select("chunk_id", "invoice_number", "chunk_text"), "chunk_text", embed_factory)
-    root = f"{index_root}/index"
-    version = (store.current_version(spark, root) or 0) + 1
-    batch = embedded.select("chunk_id", "invoice_number", "chunk_text", "embedding",
-                            F.lit(version).cast("int").alias("batch_no"),
-                            F.localtimestamp().cast("timestamp_ntz").alias("indexed_at"))
-    batch = store.write_version(batch, root, version)
-    return batch.select("chunk_id", "invoice_number", "chunk_text", "embedding")
+    return chunks.join(repeated, "chunk_id", "left_anti").select("chunk_id", "invoice_number", "chunk_text")
+
+
+def _now_indexed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("batch_no", F.lit(0)).withColumn("indexed_at", F.localtimestamp().cast("timestamp_ntz"))
+
+
+def add_build(spark: SparkSession, docs: DataFrame, numbers: DataFrame, index_root: str, embed_factory) -> DataFrame:
+    """Chunk, embed (in batches) and upsert ``docs`` into the index at ``index_root``; return the upserted rows.
+
+    They replace the rows of their ids, whoever wrote those. All other rows of the index stay.
+    """
+    embedded = inference.embed_column(_unique_chunks(spark, docs, numbers), "chunk_text", embed_factory)
+    return store.add(_index_rows(_now_indexed(embedded), built=True), f"{index_root}/index").select(
+        "chunk_id", "invoice_number", "chunk_text", "embedding")
+
+
+def build_index(spark: SparkSession, tables_dir: str, index_root: str, embed_factory=inference.hashing_embedder_384) -> DataFrame:
+    """Upsert the chunks of all current documents into the index at ``index_root``; see ``add_build``."""
+    return add_build(spark, _current_docs(spark, tables_dir), invoice_number_map(spark, tables_dir), index_root, embed_factory)
+
+
+def update_index(spark: SparkSession, docs: DataFrame, numbers: DataFrame, index_root: str,
+                 embed_factory=inference.hashing_embedder_384) -> DataFrame:
+    """Bring the index at ``index_root`` up to date with ``docs``: chunk_id, invoice_number, chunk_text and change.
+
+    Only new and changed chunks are embedded. Chunks of an earlier build that
+    the documents no longer have are removed and listed in the log's folder.
+    Rows that others write meanwhile are never replaced. A second update from
+    the same documents leaves the same index.
+    """
+    as_of = max((w.number for w in store.writes(spark, f"{index_root}/index") if w.data), default=0)
+    before = index.settled_chunks(store.read_added(spark, f"{index_root}/index", INDEX_ROWS).filter(F.col("write_no") <= as_of))
+    out = run_dir(spark, "index_update")
+    changes = materialize(index.index_changes(before.filter("NOT removed"), _unique_chunks(spark, docs, numbers)), f"{out}/changes")
+    fresh = inference.embed_column(changes.filter("change IN ('new', 'changed')").select("chunk_id", "new.*"), "chunk_text", embed_factory)
+    # Rows that came otherwise and that the documents bring too belong to the build from now on, with the vectors they have.
+    taken_over = changes.filter("change = 'unchanged' AND NOT old.built").select("chunk_id", "new.*", "old.embedding")
+    removed = materialize(changes.filter("change = 'removed'").select("chunk_id", "old.invoice_number", "old.chunk_text", "old.embedding"),
+                          f"{out}/removed")
+    if n := removed.count():
+        log.warning("%s chunks are no longer in the documents and leave the index; they are listed in %s/removed", n, out)
+    rows = fresh.unionByName(taken_over).withColumn("gone", F.lit(False)).unionByName(removed.withColumn("gone", F.lit(True)))
+    store.add(_index_rows(_now_indexed(rows), built=True, removed="gone", as_of=as_of), f"{index_root}/index")
+    now = F.coalesce("new", F.struct("old.invoice_number", "old.chunk_text"))
+    return changes.filter("change != 'removed'").select("chunk_id", now.alias("now"), "change").select("chunk_id", "now.*", "change")
+
+
+def refresh_index(spark: SparkSession, tables_dir: str, embed_factory=inference.hashing_embedder_384) -> DataFrame:
+    """Fill an index from delivered batches and from the first delivery of every file, then update it to the current documents."""
+    root, numbers = run_dir(spark, "refreshed_index"), invoice_number_map(spark, tables_dir)
+    apply_index_batches(spark, _batches(spark, tables_dir), root)
+    add_build(spark, documents.first_documents(_deliveries(spark, tables_dir)), numbers, root, embed_factory)
+    return update_index(spark, _current_docs(spark, tables_dir), numbers, root, embed_factory)
 
 
 def build_chunk_index(spark: SparkSession, tables_dir: str) -> DataFrame:

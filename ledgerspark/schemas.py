@@ -108,6 +108,11 @@ QUESTION_CHUNKS = T.StructType([
     T.StructField("labelled_at", T.TimestampNTZType()),
 ])
 
+#: Rows of a stored index: what a write brought, if a build of documents wrote it, if it removes the id, and for updates
+#: the last write that they had read.
+INDEX_ROWS = T.StructType([*CHUNK_VECTORS.fields, T.StructField("built", T.BooleanType()), T.StructField("removed", T.BooleanType()),
+                           T.StructField("as_of", T.LongType())])
+
 TABLES = {
     "invoice_docs": INVOICE_DOCS,
     "doc_pages": DOC_PAGES,

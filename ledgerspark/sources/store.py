@@ -1,21 +1,32 @@
-"""Versioned Parquet tables: every write makes a new version folder.
+"""Parquet tables that several jobs and streams can write to at the same time.
 
-A table is a folder holding ``v=<n>`` subfolders; the current version is the
-greatest ``n`` with a ``_SUCCESS`` marker. Writers never modify a version in
-place, so a reader always sees a complete table and a failed write leaves the
-previous version current. Stream writers name the version after the
-micro-batch id, which makes a replayed micro-batch a no-op.
+A table of additions keeps what each write brought. A write first puts its rows
+into a data folder of its own, then takes the next number in the table's log by
+creating that log entry, which only one writer can do; who comes second takes
+the number after it. So no write replaces or hides another one, a failed write
+leaves nothing that readers see, and all readers agree on the order of writes.
+They see it as ``write_no`` and settle the current row per key by it.
+
+A micro-batch of a stream is logged under the stream's name and its own number,
+and counts once however often it is replayed.
+
+``materialize`` writes a single result that the same job reads on.
 """
 
 from __future__ import annotations
 
-import re
+import json
+import os
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v=(\d+)$")
+WRITE_NO = T.StructField("write_no", T.LongType())
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,71 +40,139 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed versions of the table at ``root``, ascending."""
-    fs, jpath = _fs(spark, root)
-    if not fs.exists(jpath):
-        return []
-    found = []
-    for status in fs.listStatus(jpath):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` and continue from the written files.
+
+    Reading back cuts the lineage: later steps start from the written files,
+    not from a recomputation, and survive the loss of executors.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    v = versions(spark, root)
-    return v[-1] if v else None
+# ---------------------------------------------------------- tables of additions
 
+@dataclass(frozen=True)
+class Write:
+    """An entry of a table's log: the data folder, who wrote it, and for compacted rows the last write they stand for."""
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version:012d}"
+    number: int
+    data: str
+    writer: str | None = None
+    batch: int | None = None
+    until: int | None = None
 
 
-def write_version(df: DataFrame, root: str, version: int | None = None) -> DataFrame:
-    """Write ``df`` as a new version (next number unless given) and return it read back.
+def _create(spark: SparkSession, path: str, text: str) -> bool:
+    """Create the file ``path`` holding ``text``, unless there is one already.
 
-    Reading back cuts the lineage: later steps start from the written files,
-    not from a recomputation, and survive the loss of executors.
+    Needs a file system on which only one of several writers can create a
+    file, such as HDFS; local files are created by the operating system's own call.
     """
-    spark = df.sparkSession
-    if version is None:
-        cur = current_version(spark, root)
-        version = 0 if cur is None else cur + 1
-    path = version_path(root, version)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    fs, jpath = _fs(spark, path)
+    if fs.getUri().getScheme() == "file":
+        local = jpath.toUri().getPath()
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        try:
+            with open(local, "x", encoding="utf-8") as f:
+                f.write(text)
+        except FileExistsError:
+            return False
+        return True
+    try:
+        out = fs.create(jpath, False)
+    except Py4JJavaError:
+        if fs.exists(jpath):
+            return False
+        raise
+    try:
+        out.write(text.encode("utf-8"))
+    finally:
+        out.close()
+    return True
+
+
+def _read(fs, jpath) -> str:
+    stream = fs.open(jpath)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def writes(spark: SparkSession, root: str) -> list[Write]:
+    """The table's log in order. A number taken but not filled in yet has no data folder ('').
+
+    Of a micro-batch logged twice, the first entry counts.
+    """
+    fs, jpath = _fs(spark, f"{root}/log")
+    if not fs.exists(jpath):
+        return []
+    found, seen = [], set()
+    for path in sorted((s.getPath() for s in fs.listStatus(jpath)), key=lambda p: p.getName()):
+        if not path.getName().isdigit():
+            continue
+        text = _read(fs, path)
+        entry = Write(int(path.getName()), **(json.loads(text) if text.endswith("}") else {"data": ""}))
+        if entry.writer is None or (entry.writer, entry.batch) not in seen:
+            found.append(entry)
+            seen.add((entry.writer, entry.batch))
+    return found
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once to ``path`` and continue from the written files."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def _log(spark: SparkSession, root: str, **entry) -> int:
+    """Append an entry to the log and return its number."""
+    text = json.dumps({k: v for k, v in entry.items() if v is not None})
+    number = max((w.number for w in writes(spark, root)), default=0) + 1
+    while not _create(spark, f"{root}/log/{number:012d}", text):
+        number += 1
+    return number
 
 
-def has_version(spark: SparkSession, root: str, version: int) -> bool:
-    return version in versions(spark, root)
+def is_added(spark: SparkSession, root: str, writer: str, batch: int) -> bool:
+    """Whether the stream ``writer`` has added its micro-batch ``batch`` to the table."""
+    return any((w.writer, w.batch) == (writer, batch) for w in writes(spark, root))
 
 
-# ---------------------------------------------------------- tables of additions
-#
-# A table that is upserted into keeps what each write added, as one version per
-# write, so a write costs what it brings. Readers take all additions and settle
-# the current row per key. ``compact`` writes the settled rows of all versions so
-# far to ``<root>/compacted``, from where later reads start; run it as a separate
-# job when many small versions have gathered.
+def add(df: DataFrame, root: str, writer: str | None = None, batch: int | None = None) -> DataFrame:
+    """Add the rows of ``df`` to the table at ``root`` as one write, and return them as written."""
+    data = uuid.uuid4().hex
+    rows = materialize(df, f"{root}/data/{data}")
+    _log(df.sparkSession, root, data=data, writer=writer, batch=batch)
+    return rows
+
 
 def read_added(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The last compacted state and all versions since; an empty table of ``schema`` when nothing is stored."""
-    base = current_version(spark, f"{root}/compacted")
-    paths = [] if base is None else [version_path(f"{root}/compacted", base)]
-    paths += [version_path(root, v) for v in versions(spark, root) if base is None or v > base]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    """All rows added to the table, with the number of their write as ``write_no``; none if nothing was added.
+
+    Reading starts from the last compacted rows and takes all writes that they don't stand for.
+    """
+    log = [w for w in writes(spark, root) if w.data]
+    base = max((w for w in log if w.until is not None), key=lambda w: (w.until, w.number), default=None)
+    live = [w for w in log if w.until is None and (base is None or w.number > base.until)] + ([base] if base else [])
+    full = T.StructType([*schema.fields, WRITE_NO])
+    if not live:
+        return spark.createDataFrame([], full)
+    rows = spark.read.schema(full).parquet(*[f"{root}/data/{w.data}" for w in live])
+    # One row for each write since the last compaction.
+    numbers = spark.createDataFrame([(w.data, w.number) for w in live], "_data string, _number long")
+    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+    return (rows.withColumn("_data", folder).join(F.broadcast(numbers), "_data")
+            .select(*schema.fieldNames(), F.coalesce("write_no", "_number").alias("write_no")))
 
 
 def compact(spark: SparkSession, root: str, schema: T.StructType, settle: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace all versions so far, for readers, by their settled rows; versions added meanwhile stay as they are."""
-    last = current_version(spark, root)
-    if last is not None and last != current_version(spark, f"{root}/compacted"):
-        write_version(settle(read_added(spark, root, schema)).select(*schema.fieldNames()), f"{root}/compacted", last)
+    """Let later reads start from the settled rows of all writes so far.
+
+    ``settle`` keeps some of the rows, with their ``write_no``. Writes that are
+    added meanwhile stay as they are, and so do numbers that a writer has taken but not filled in yet.
+    """
+    log = writes(spark, root)
+    open_number = min((w.number for w in log if not w.data), default=None)
+    done = [w.number for w in log if w.until is None and w.data and (open_number is None or w.number < open_number)]
+    if not done or any(w.until == done[-1] for w in log):
+        return
+    settled = settle(read_added(spark, root, schema).filter(F.col("write_no") <= done[-1]))
+    data = uuid.uuid4().hex
+    materialize(settled.select(*schema.fieldNames(), "write_no"), f"{root}/data/{data}")
+    _log(spark, root, data=data, until=done[-1])
