@@ -213,7 +213,7 @@ def check_label_items(text) -> dict:
     if text is None or (isinstance(text, float) and pd.isna(text)):
         return {"parsed": False, "items": []}
     try:
-        value = json.loads(text, parse_constant=_refuse_constant)
+        value = _load(text)
     except ValueError:
         return {"parsed": False, "items": []}
     if not isinstance(value, list):
@@ -223,9 +223,9 @@ def check_label_items(text) -> dict:
         if not isinstance(item, dict):
             return {"parsed": False, "items": []}
         desc, amount = item.get("description"), item.get("amount")
-        if not isinstance(desc, str) or isinstance(amount, bool) or not isinstance(amount, (int, float)):
+        if not isinstance(desc, str) or isinstance(amount, str) or as_number(amount) is None:
             return {"parsed": False, "items": []}
-        items.append({"description": desc, "amount": float(amount)})
+        items.append({"description": desc, "amount": as_number(amount)})
     return {"parsed": True, "items": items}
 
 

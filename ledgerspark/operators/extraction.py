@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import prompts
+from ledgerspark.functions.dates import DATE_FORMATS, DOTTED_FORMAT, parse_date
 from ledgerspark.functions.replies import invoice_reply
 from ledgerspark.functions.text import has_text, strip
 from ledgerspark.schemas import LINE_ITEMS_DDL
@@ -51,6 +52,42 @@ def regex_extract(docs: DataFrame) -> DataFrame:
             .select("source_file", "r.*"))
 
 
+# Patterns for invoices of any layout. An amount is a currency code or $ and digits with any grouping.
+AMOUNT = r"([A-Z]{3}|\$)\s*([0-9]+(?:[.,][0-9]+)*)"
+TOTAL_LABELS = r"(?i:Grand\s+Total|Total\s+Due|Please\s+remit|Amount\s+Due|Balance\s+Due|Total)"
+ANY_TOTAL = rf"(?U)\b{TOTAL_LABELS}\b[\s:]*{AMOUNT}"
+ANY_NUMBER = r"\bINV-([0-9]+)|\b([0-9]+)-INV\b|\b[0-9]{4}/INV/([0-9]+)|#([0-9]+)/INV\b"
+ANY_DATE = (r"(?U)\b(?i:Date\s+of\s+issue|Issued)\b[\s:]*([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}[/.][0-9]{1,2}[/.][0-9]{4}"
+            r"|[0-9]{1,2}\s+\p{L}+\s+[0-9]{4}|\p{L}+\s+[0-9]{1,2},\s*[0-9]{4})\b")
+ITEM_LINE = rf"(?Umd)^\s*-\s*[0-9]+\s*x\s+(.*?)\s+at\s+(?:[A-Z]{{3}}|\$)\s*[0-9.,]+\s*=\s*{AMOUNT}"
+MONTH_FIRST = [("MMM d, yyyy", r"^\p{L}+ \d{1,2}, ?\d{4}$"), ("MMMM d, yyyy", r"^\p{L}+ \d{1,2}, ?\d{4}$")]
+
+
+def any_amount(digits) -> F.Column:
+    """The number that grouped digits mean: a comma or point before exactly two final digits is the decimal mark."""
+    plain = F.regexp_replace(F.regexp_replace(digits, r"[.,]([0-9]{2})$", "_$1"), "[.,]", "")
+    return F.replace(plain, F.lit("_"), F.lit(".")).try_cast("double")
+
+
+def extract_any_layout(docs: DataFrame) -> DataFrame:
+    """Invoice records, line items included, from texts of any number, date and amount style; no model is asked.
+
+    The first labelled total counts. What is missing or unreadable is '' (a
+    total 0.0, items an empty list).
+    """
+    number = F.coalesce(*[F.nullif(F.regexp_extract("text", ANY_NUMBER, i), F.lit("")) for i in range(1, 5)])
+    currency = F.regexp_extract("text", ANY_TOTAL, 1)
+    date = parse_date(F.regexp_extract("text", ANY_DATE, 1), [*DATE_FORMATS, DOTTED_FORMAT, *MONTH_FIRST])
+    items = F.transform(F.regexp_extract_all("text", F.lit(ITEM_LINE), F.lit(0)), lambda line: F.struct(
+        F.regexp_extract(line, ITEM_LINE, 1).alias("description"), any_amount(F.regexp_extract(line, ITEM_LINE, 3)).alias("amount")))
+    return docs.filter(has_text("text")).select(
+        F.col("file_name").alias("source_file"), strip(F.regexp_extract("text", VENDOR_PATTERN, 1)).alias("vendor"),
+        F.coalesce(F.concat(F.lit("INV-"), number), F.lit("")).alias("invoice_number"),
+        F.coalesce(F.date_format(date, "yyyy-MM-dd"), F.lit("")).alias("invoice_date"),
+        F.coalesce(any_amount(F.regexp_extract("text", ANY_TOTAL, 2)), F.lit(0.0)).alias("total_amount"),
+        F.when(currency == "$", "USD").otherwise(currency).alias("currency"), items.cast(LINE_ITEMS_DDL).alias("line_items"))
+
+
 def latest_replies(replies: DataFrame) -> DataFrame:
     """One reply per (file_name, prompt_version, attempt): greatest replied_at, then reply_id."""
     keep = F.struct("reply_id", "reply", "error", "replied_at", "input_tokens", "output_tokens", "latency_ms")

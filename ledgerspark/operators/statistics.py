@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import iso_date
+from ledgerspark.functions.text import collapse_whitespace
 from ledgerspark.operators.ranking import exact_median, global_rank, top_n
 
 def spend_order():
@@ -141,3 +142,28 @@ def vendor_quality(clean: DataFrame) -> DataFrame:
         F.count_if("flag_line_total_mismatch").alias("mismatched"),
         F.count_if(iso_date("invoice_date").isNull()).alias("undated"),
     )
+
+
+def item_spend(rows: DataFrame) -> DataFrame:
+    """USD spend per purchased item of dated clean invoices; letter case and white space of descriptions don't matter."""
+    each = rows.select("source_file", "rate", F.explode("line_items").alias("entry")).filter(F.col("entry").isNotNull())
+    item = F.lower(collapse_whitespace(F.coalesce("entry.description", F.lit(""))))
+    # Entries are summed per invoice first, so invoices are counted without a distinct count over all entries.
+    per_invoice = each.groupBy(item.alias("item"), "source_file").agg(
+        F.sum(F.col("entry.amount") * F.col("rate")).alias("spend"), F.count(F.lit(1)).alias("n"))
+    return per_invoice.groupBy("item").agg(F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend_usd"), F.sum("n").alias("lines"),
+                                           F.count(F.lit(1)).alias("invoices"))
+
+
+def double_payments(clean: DataFrame) -> DataFrame:
+    """Clean invoices that agree in vendor, number, total and currency once spelling is set aside: would be paid twice.
+
+    Vendors are compared by their letters and digits, numbers by their digits.
+    Rows that lack one of the four are left out.
+    """
+    vendor, digits = F.lower(F.regexp_replace("vendor", r"[^\p{L}\p{N}]+", "")), F.regexp_replace("invoice_number", "[^0-9]+", "")
+    same = clean.select("source_file", "invoice_number", "total_amount_usd", vendor.alias("v"), digits.alias("n"), "total_amount", "currency")
+    same = same.filter("v != '' AND n != '' AND total_amount != 0 AND currency != ''")
+    key = ["v", "n", "total_amount", "currency"]
+    groups = same.groupBy(*key).agg(F.min("source_file").alias("first_file"), F.count(F.lit(1)).alias("group_size")).filter("group_size > 1")
+    return same.join(groups, key).select("source_file", "first_file", "group_size", "invoice_number", "total_amount_usd")

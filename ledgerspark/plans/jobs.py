@@ -164,6 +164,16 @@ def vendor_month_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statistics.vendor_month_spend(_dated(spark, tables_dir))
 
 
+def item_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return statistics.item_spend(_dated(spark, tables_dir))
+
+
+def double_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices among the extracted documents that cleaning kept twice because of their spelling; written for review."""
+    clean = cleaning.clean_invoices(extract_invoices(spark, tables_dir), _t(spark, tables_dir, "exchange_rates"))
+    return materialize(statistics.double_payments(materialize(clean, run_dir(spark, "clean_invoices"))), run_dir(spark, "double_payments"))
+
+
 # --------------------------------------------------------------- documents
 
 def _deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,6 +260,11 @@ def extract_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(_extractions(spark, tables_dir), run_dir(spark, "extractions"))
 
 
+def extract_any_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete invoice records of the current documents by patterns for any layout; written table."""
+    return materialize(extraction.extract_any_layout(_current_docs(spark, tables_dir)), run_dir(spark, "any_layout"))
+
+
 def extraction_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extraction.extraction_prompts(_current_docs(spark, tables_dir))
 
@@ -288,6 +303,14 @@ def live_extract(spark: SparkSession, tables_dir: str, model_factory, prompt=inf
     return materialize(inference.extract_with_model(_current_docs(spark, tables_dir), model_factory, out, prompt), f"{out}/table")
 
 
+def extract_changed_documents(spark: SparkSession, tables_dir: str, model_factory, prompt=inference.production_prompt) -> DataFrame:
+    """Extract every file's first delivery, then the current documents, asking the model only for what it hasn't answered."""
+    out, deliveries = run_dir(spark, "extract_changed"), _deliveries(spark, tables_dir)
+    for name, docs in [("first", documents.first_documents(deliveries)), ("current", documents.latest_documents(deliveries))]:
+        records = materialize(inference.extract_with_model(docs, model_factory, f"{out}/{name}", prompt, f"{out}/replies"), f"{out}/{name}/table")
+    return records
+
+
 def document_pages_from_files(spark: SparkSession, tables_dir: str, parser_factory=files.form_feed_pages,
                               extension: str = "txt") -> DataFrame:
     """Parse the files of the document folder into pages and write them; log how many files are unreadable."""
