@@ -29,11 +29,13 @@ BLOCK_WORDS = 1024
 CELLS = 4096
 
 
-def sized(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs`` as (row, doc_id, source, size), written once; size counts the words of the text."""
+def sized(docs: DataFrame, row: Column | None = None) -> DataFrame:
+    """Rows of ``docs`` as (row, doc_id, source, size), written once; size counts the words of the text.
+
+    ``row`` is a number that tells the rows apart, by default a new one.
+    """
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    row = F.col("row") if "row" in docs.columns else F.monotonically_increasing_id()
-    return written(docs.select(row.alias("row"), "doc_id", "source", words.alias("size")),
+    return written(docs.select((F.monotonically_increasing_id() if row is None else row).alias("row"), "doc_id", "source", words.alias("size")),
                        "sizes")
 
 
@@ -115,18 +117,28 @@ def mix(sizes: DataFrame, seed: int = 1, block_words: int = BLOCK_WORDS) -> Data
 
 
 def document_mix(spark, tables_dir: str) -> DataFrame:
-    """How many words of each document the mix takes, with its source's size and target."""
+    """How many words of each document the mix takes and in which slot it first comes, with its source's size and target."""
     pieces = mix(sized(spark.read.parquet(f"{tables_dir}/documents.parquet")))
-    return (pieces.groupBy("row", "doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken"))
-            .select("doc_id", "size", "source_size", "target", "taken"))
+    return (pieces.groupBy("row", "doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
+            .select("doc_id", "size", "source_size", "target", "taken", "first_slot"))
+
+
+def first_words(text: Column, n: Column) -> Column:
+    """``text`` up to the end of its ``n``-th word, white space as it is."""
+    return F.array_join(F.slice(F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"), F.lit(1), n.cast("int")), "")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix takes them: one row for each pass, cut to the words taken where a target ends within it."""
-    spark = docs.sparkSession
-    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
-    taken = (mix(sized(rows)).filter("words > 0").groupBy("row", "pass", "size").agg(F.sum("words").alias("words"))
-             .select("row", "size", "words"))
-    start = F.array_join(F.slice(F.split(F.ltrim("text"), r"[\x20\x09-\x0D]+"), F.lit(1), F.col("words").cast("int")), " ")
-    return (rows.join(taken, "row").withColumn("text", F.when(F.col("words") < F.col("size"), start).otherwise(F.col("text")))
-            .select(*docs.columns))
+    """``docs`` as the mix takes them, in the order of its slots: one row for each pass.
+
+    A text is cut after the last word taken where a target ends within it. A
+    document comes in the slot of its first block; a reader that takes the
+    written files in order meets the sources in nearly their target proportions.
+    """
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
+    taken = (mix(sized(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), F.col("row"))).filter("words > 0")
+             .groupBy("row", "pass", "size").agg(F.sum("words").alias("words"), F.min("slot").alias("slot")))
+    text = F.when(F.col("words") < F.col("size"), first_words(F.col("doc.text"), F.col("words"))).otherwise(F.col("doc.text"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.join(taken, "row").repartitionByRange(parts, "slot", "row").sortWithinPartitions("slot", "row")
+    return ordered.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")

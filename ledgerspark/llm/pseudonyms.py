@@ -23,8 +23,8 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d/-]|\.\d)"
 SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{6}[ -]\d{13})(?!\d)"
-PHONE = (r"(?:(?<![\d+])\+?1[ .-]?)?(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<!\d)\d{3}([.-])\d{3}\1\d{4}(?!\d)"
-         r"|(?<![\d+])\+\d{1,3}(?: \d{2,4}){2,4}(?!\d)|(?<![\d+])\+\d{8,15}(?!\d)")
+PHONE = (r"(?:(?<![\d+])\+?1[ .-]?)?(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<!\d)\d{3}([ .-])\d{3}\1\d{4}(?!\d)"
+         r"|(?<![\d+])\+\d{1,3}(?:[ .-]\d{1,8}){1,6}(?!\d)|(?<![\d+])\+\d{8,15}(?!\d)|(?<![\d.-])0\d([ .-])\d{2}(?:\2\d{2}){3}(?!\d)")
 IP = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
 ANY = "|".join([EMAIL, DATE, SSN, CARD, PHONE, IP])
 #: Leading digits of Visa, Mastercard, Diners Club, American Express, JCB, Discover, UnionPay and Maestro cards.
@@ -32,7 +32,7 @@ ISSUER = r"^(?:4|5[1-5]|2[2-7]|3[04-9]|6011|64[4-9]|65|62|50(?:18|20|38)|5893|63
 #: 1800-01-01 to 2199-12-31: a whole Gregorian cycle of 146,097 = 189 * 773 days.
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)
 ROUNDS = 8
-#: Times a date is permuted at most until it is of its kind again; each time it is so with a chance of 39 % or more.
+#: Times a date or card number is permuted at most until it is of its kind again; each time it is so with a chance of 25 % or more.
 WALK = 64
 
 
@@ -91,9 +91,13 @@ def _luhn_sum(digits: Column, doubled: int) -> Column:
 
 
 def _card(m: Column, key: str) -> Column:
+    """The first digit stays; the others are permuted until an issuer has such numbers, and the last one is the check digit."""
     def replace(d: Column) -> Column:
-        body = F.concat(d.substr(1, 1), _permute_digits(d.substr(F.lit(2), F.length(d) - 2), key, "card"))
-        full = _bind(body, lambda b: F.concat(b, ((10 - _luhn_sum(b, 0) % 10) % 10).cast("string")))
+        lead = d.substr(1, 1)
+        body = F.aggregate(
+            F.sequence(F.lit(1), F.lit(WALK)), d.substr(F.lit(2), F.length(d) - 2),
+            lambda b, i: F.when((i == 1) | ~F.concat(lead, b).rlike(ISSUER), _permute_digits(b, key, "card")).otherwise(b))
+        full = _bind(F.concat(lead, body), lambda b: F.concat(b, ((10 - _luhn_sum(b, 0) % 10) % 10).cast("string")))
         return F.when(d.rlike(ISSUER) & (_luhn_sum(d, 1) % 10 == 0), _bind(full, lambda f: _lay_out(m, f)))
     return _bind(_digits(m), replace)
 
@@ -190,7 +194,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
             .select(*names, "replaced"))
 
 
-def pseudonymised_documents(spark, tables_dir: str, key: str = "corpus") -> DataFrame:
+def pseudonymised_documents(spark, tables_dir: str, key: str) -> DataFrame:
     """Every document's text with pseudonyms for personal data, and the replacements of each kind."""
     out = pseudonymise(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"), key)
     return out.select("doc_id", "text", *[F.col(f"replaced.{k}").cast("long").alias(f"n_{k}") for k in KINDS])

@@ -62,22 +62,21 @@ def _spans(text: Column, rule: Rule) -> Column:
     """Places of the rule's matches as (version, start, end) in code points.
 
     The text between matches and the matches themselves alternate, so their
-    lengths add up to every match's place.
+    lengths, added up in one pass, give every match's place.
     """
-    pattern = F.lit(rule.pattern)
+    pattern, spans = F.lit(rule.pattern), "array<struct<version:string,start:int,end:int>>"
     between = F.transform(F.split(text, rule.pattern, -1), F.length)
     found = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length)
     secret = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length)
-    total = lambda a: F.aggregate(a, F.lit(0), lambda x, y: x + y)
-    spans = F.transform(F.arrays_zip(found.alias("n"), secret.alias("s"), between.alias("b")), lambda m, i: F.struct(
-        F.lit(rule.version).alias("version"),
-        m["n"].alias("n"), m["s"].alias("s"), m["b"].alias("b"), i.alias("i")))
-    placed = F.transform(F.array(F.struct(spans.alias("m"), between.alias("b"), found.alias("f"))), lambda x: F.transform(
-        F.filter(x["m"], lambda m: m["s"] >= rule.least),
-        lambda m: F.struct(m["version"].alias("version"),
-                           (total(F.slice(x["b"], 1, m["i"] + 1)) + total(F.slice(x["f"], 1, m["i"]))).alias("start"),
-                           (total(F.slice(x["b"], 1, m["i"] + 1)) + total(F.slice(x["f"], 1, m["i"] + 1))).alias("end"))))[0]
-    return F.when(text.rlike(rule.pattern), placed).otherwise(F.array().cast("array<struct<version:string,start:int,end:int>>"))
+
+    def add(a: Column, m: Column) -> Column:
+        start, end = a["at"] + m["b"], a["at"] + m["b"] + m["n"]
+        span = F.struct(F.lit(rule.version).alias("version"), start.alias("start"), end.alias("end"))
+        return F.struct(end.alias("at"), F.when(m["s"] >= rule.least, F.concat(a["out"], F.array(span))).otherwise(a["out"]).alias("out"))
+
+    placed = F.aggregate(F.arrays_zip(found.alias("n"), secret.alias("s"), between.alias("b")),
+                         F.struct(F.lit(0).alias("at"), F.array().cast(spans).alias("out")), add, lambda a: a["out"])
+    return F.when(text.rlike(rule.pattern), placed).otherwise(F.array().cast(spans))
 
 
 def update_ledger(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
