@@ -24,10 +24,17 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a known language, with ``lang`` as their text has it; those without any letter go."""
-    found = language_id.identify(docs, language_id.learn(docs.select("doc_id", "text", "lang")))
+    """Documents in a known language, with ``lang`` as their text has it; those without any letter go.
+
+    Where no document has a language to learn from, all texts with a letter stay as they are.
+    """
+    prototypes = language_id.learn(docs.select("doc_id", "text", "lang"))
+    if not prototypes:
+        return docs.filter(F.regexp_like("text", F.lit(r"\p{L}")))
+    # Whole rows travel as one column, so that no name in them can clash.
+    found = language_id.identify(docs.select(F.struct(*docs.columns).alias("doc"), "text"), prototypes)
     known = found.filter(F.col("lang_pred") != language_id.UNKNOWN)
-    return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return known.select(F.col("doc").withField("lang", F.col("lang_pred")).alias("doc")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
