@@ -8,9 +8,9 @@ groups by tokens.
 
 Both tokenizers always cut before a single space between visible characters. So
 texts are cut there, and each distinct piece is encoded and aligned once in a
-task. A text is then a list of piece numbers. Corpus-wide counts take two
-steps: blocks of some megabytes of text list the linked id pairs that they hold
-with the number of documents, and get back each pair's total. A block and its
+task. Corpus-wide counts take two steps: blocks of about a megabyte of text list
+the linked id pairs that they hold with the number of documents, and get back
+each pair's total; a text's links are places in its block's list. A block and its
 pairs fit one task whatever the corpus holds, and no table of all pairs is
 broadcast or collected.
 
@@ -41,10 +41,10 @@ from ledgerspark.session import ship_package
 
 BLOCK_BYTES = 1 << 20
 #: Distinct pieces a task remembers between blocks before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 150_000
 
 _ALIGNED = ("block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, n_shared long, groups_sha256 string, "
-            "pieces array<int>, first_link array<int>, links array<int>, pairs array<long>, documents array<int>")
+            "links binary, pairs array<long>, documents array<int>")
 _COUNTED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string, "
             "n_shared long")
 
@@ -232,28 +232,30 @@ def _align_block(aligner: Aligner, block: int, ids: pa.Array, data: np.ndarray,
     # Texts with a piece that can't be given back have no pieces at all.
     lost = empty | (np.bincount(text, aligner.counts[known, 4][which], len(ids)) > 0)
     keep = ~lost[text]
-    which, text = which[keep], text[keep]
+    which, text = known[which[keep]], text[keep]
     starts = np.searchsorted(text, np.arange(len(ids) + 1))
     at, sizes = spread(aligner.links.start, known)
-    pairs, link = np.unique(aligner.links.columns[at], return_inverse=True)
-    first_link = np.concatenate([[0], np.cumsum(sizes)])
-    # In how many texts each pair is linked: once for each text, whatever pieces it comes from.
-    in_text = distinct(text * len(known) + which)
-    entry, n = spread(first_link, in_text % len(known))
-    held = distinct(np.repeat(in_text // len(known), n) * max(1, len(pairs)) + link[entry])
+    pairs = distinct(aligner.links.columns[at])
+    at, sizes = spread(aligner.links.start, which)
+    links = np.searchsorted(pairs, aligner.links.columns[at])
+    # In how many texts each pair is linked: once for each text, however often it occurs there.
+    held = distinct(np.repeat(text, sizes) * max(1, len(pairs)) + links)
     documents = np.bincount(held % max(1, len(pairs)), minlength=len(pairs))
     totals = np.zeros((len(which) + 1, 5), np.int64)
-    totals[1:, :4] = np.cumsum(aligner.counts[known, :4][which], axis=0)
-    totals[1:, 4] = np.cumsum(sizes[which])
+    totals[1:, :4] = np.cumsum(aligner.counts[which, :4], axis=0)
+    totals[1:, 4] = np.cumsum(sizes)
+    ends = totals[starts, 4]
     totals = totals[starts[1:]] - totals[starts[:-1]]
+    kind = np.dtype("<u2" if len(pairs) <= 1 << 16 else "<u4")
+    places = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer((ends * kind.itemsize).astype(np.int32)),
+                                                           pa.py_buffer(links.astype(kind))])
     n = len(ids)
     last = lambda values, kind: pa.array([None] * n + [values], pa.list_(kind))
     column = lambda i: pa.array(np.append(totals[:, i], 0))
     return pa.RecordBatch.from_arrays([
         pa.array(np.full(n + 1, block)), pa.concat_arrays([ids.cast(pa.int64()), pa.nulls(1, pa.int64())]),
-        column(0), column(1), column(2), column(4), column(3), pa.array([*aligner.group_digests(known[which], starts), None], pa.string()),
-        pa.ListArray.from_arrays(pa.array(np.append(starts, len(which)), pa.int32()), pa.array(which, pa.int32())),
-        last(first_link, pa.int32()), last(link, pa.int32()), last(pairs, pa.int64()), last(documents, pa.int32())],
+        column(0), column(1), column(2), column(4), column(3), pa.array([*aligner.group_digests(which, starts), None], pa.string()),
+        pa.concat_arrays([places, pa.nulls(1, pa.binary())]), last(pairs, pa.int64()), last(documents, pa.int32())],
         [c.split()[0] for c in _ALIGNED.split(", ")])
 
 
@@ -293,21 +295,17 @@ def alignment_summary(aligned: DataFrame) -> DataFrame:
         place = counts["place"].to_numpy()
         value = np.zeros((len(place), 2), np.int64)
         value[place, 0], value[place, 1] = counts["best"].to_numpy(), counts["total"].to_numpy()
-        own = texts.filter(pc.is_valid(texts["links"]))
-        first, link = (own[c].combine_chunks().flatten().to_numpy() for c in ("first_link", "links"))
-        sums = np.concatenate([np.zeros((1, 2), np.int64), np.cumsum(value[link], axis=0)])
-        of_piece = sums[first[1:]] - sums[first[:-1]]
-        texts = texts.filter(pc.is_null(texts["links"]))
-        pieces = texts["pieces"].combine_chunks()
-        sums = np.concatenate([np.zeros((1, 2), np.int64), np.cumsum(of_piece[pieces.flatten().to_numpy()], axis=0)])
-        ends = np.cumsum(np.concatenate([[0], pc.list_value_length(pieces).to_numpy()]))
-        of_text = sums[ends[1:]] - sums[ends[:-1]]
+        n, size = texts["n_links"].to_numpy(), pc.binary_length(texts["links"]).to_numpy()
+        links = np.frombuffer(b"".join(texts["links"].to_pylist()), "<u2" if size.sum() == 2 * n.sum() else "<u4")
+        sums = np.concatenate([np.zeros((1, 2), np.int64), np.cumsum(value[links], axis=0)])
+        ends = np.cumsum(n)
+        of_text = sums[ends] - sums[ends - n]
         columns = {c: texts[c] for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_shared")}
         columns |= {"n_best": pa.array(of_text[:, 0]), "count_sum": pa.array(of_text[:, 1])}
         return pa.table({c.split()[0]: columns[c.split()[0]] for c in _COUNTED.split(", ")})
 
     counts = pair_counts(aligned).withColumnRenamed("block", "counted_block")
-    return aligned.drop("pairs", "documents").groupBy("block").cogroup(counts.groupBy("counted_block")).applyInArrow(run, _COUNTED)
+    return aligned.filter("links IS NOT NULL").drop("pairs", "documents").groupBy("block").cogroup(counts.groupBy("counted_block")).applyInArrow(run, _COUNTED)
 
 
 def document_alignment(spark, tables_dir: str) -> DataFrame:
