@@ -40,7 +40,7 @@ _SCALE = 10_000
 _SUB_BLOCK = 2048
 
 
-def _no_candidates() -> pd.DataFrame:
+def no_candidates() -> pd.DataFrame:
     """An empty candidate frame with the column types of CANDIDATE_SCHEMA."""
     return pd.DataFrame({"question_id": pd.Series([], dtype="int64"), "chunk_id": pd.Series([], dtype=object),
                          "invoice_number": pd.Series([], dtype=object), "score": pd.Series([], dtype="float64")})
@@ -97,7 +97,7 @@ def _score_group(k: int, key: str | None, dtype):
     """Cogroup body: score questions against chunks, within each value of ``key`` where one is given."""
     def run(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or cdf.empty:
-            return _no_candidates()
+            return no_candidates()
         cdf = cdf.sort_values("chunk_id", kind="stable")
         if key is None:
             found = _score_pairs(qdf, cdf, k, dtype)
@@ -107,7 +107,7 @@ def _score_group(k: int, key: str | None, dtype):
             for value, q_rows in qdf.groupby(key, sort=False).indices.items():
                 if (c_rows := chunk_rows.get(value)) is not None:
                     found.extend(_score_pairs(qdf.iloc[q_rows], cdf.iloc[c_rows], k, dtype))
-        return pd.concat(found, ignore_index=True) if found else _no_candidates()
+        return pd.concat(found, ignore_index=True) if found else no_candidates()
     return run
 
 
@@ -118,27 +118,33 @@ def rank_candidates(cand: DataFrame, k: int) -> DataFrame:
             .select("question_id", "rank", "chunk_id", "invoice_number", "score"))
 
 
-def open_candidates(questions: DataFrame, chunks: DataFrame, k: int, max_group_rows: int = 20_000,
-                    dtype=np.float64) -> DataFrame:
-    """Best-``k`` candidates of each question in every block of the whole index.
+def in_blocks(questions: DataFrame, chunks: DataFrame, score, max_group_rows: int = 20_000) -> DataFrame:
+    """Candidates that ``score(question rows, chunk rows)`` finds in every block of the whole index.
 
-    ``questions``: question_id, q (vector). ``chunks``: chunk_id,
-    invoice_number, embedding. Both sides are dealt into blocks of about
-    ``max_group_rows`` rows by a hash of their id and every pair of blocks is
-    one group, so a chunk is sent once per question block and not per question.
+    Both sides are dealt into blocks of about ``max_group_rows`` rows by a hash
+    of their id (question_id, chunk_id) and every pair of blocks is one group,
+    so a chunk is sent once per question block and not per question.
     """
     cores = questions.sparkSession.sparkContext.defaultParallelism
     n_c, n_q = chunks.count(), questions.count()
     c_blocks = max(1, math.ceil(n_c / max_group_rows), min(cores, n_c // _SUB_BLOCK))
     q_blocks = max(1, math.ceil(n_q / max_group_rows))
-    c = chunks.select("chunk_id", "invoice_number", "embedding",
-                      F.pmod(F.xxhash64("chunk_id"), F.lit(c_blocks)).cast("int").alias("_cb"),
+    c = chunks.select("*", F.pmod(F.xxhash64("chunk_id"), F.lit(c_blocks)).cast("int").alias("_cb"),
                       F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("_qb"))
-    q = questions.select("question_id", "q",
-                         F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1))).alias("_cb"),
+    q = questions.select("*", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1))).alias("_cb"),
                          F.pmod(F.xxhash64("question_id"), F.lit(q_blocks)).cast("int").alias("_qb"))
-    return (q.groupBy("_cb", "_qb").cogroup(c.groupBy("_cb", "_qb"))
-            .applyInPandas(_score_group(k, None, dtype), CANDIDATE_SCHEMA))
+    return q.groupBy("_cb", "_qb").cogroup(c.groupBy("_cb", "_qb")).applyInPandas(score, CANDIDATE_SCHEMA)
+
+
+def open_candidates(questions: DataFrame, chunks: DataFrame, k: int, max_group_rows: int = 20_000,
+                    dtype=np.float64) -> DataFrame:
+    """Best-``k`` candidates of each question in every block of the whole index.
+
+    ``questions``: question_id, q (vector). ``chunks``: chunk_id,
+    invoice_number, embedding.
+    """
+    return in_blocks(questions.select("question_id", "q"), chunks.select("chunk_id", "invoice_number", "embedding"),
+                     _score_group(k, None, dtype), max_group_rows)
 
 
 def keyed_candidates(questions: DataFrame, chunks: DataFrame, key: str, k: int,

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ledgerspark.functions import prompts
 from ledgerspark.operators import (answering, cleaning, documents, evaluation, extraction, index, inference,
-                                   knn, statistics)
+                                   knn, statistics, word_search)
 from ledgerspark.schemas import INDEX_ROWS, INVOICE_DOCS
 from ledgerspark.session import run_dir
 from ledgerspark.sources import files, store
@@ -556,6 +556,11 @@ def vector_topk_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return knn.approx_topk(_questions(spark, tables_dir), _current_index(spark, tables_dir))
 
 
+def hybrid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best chunks per question by words and meaning together."""
+    return word_search.hybrid_topk(_questions(spark, tables_dir), _current_index(spark, tables_dir))
+
+
 def unanswered_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answering.unanswered_questions(_questions(spark, tables_dir), _current_index(spark, tables_dir))
 
