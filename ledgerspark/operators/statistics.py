@@ -46,14 +46,8 @@ def vendor_chart(rows: DataFrame, n: int = 10) -> DataFrame:
         "rank", "vendor", "spend_usd", (F.col("rank") == 1).alias("is_leader"))
 
 
-def spend_per_month(rows: DataFrame) -> DataFrame:
-    """Spend per calendar month with months without invoices as zero.
-
-    Months are aggregated first (one row per month), so the gap-filling grid
-    and its join are as small as the calendar span, whatever the row count.
-    """
-    months = (rows.groupBy(F.trunc("date", "MM").alias("month"))
-              .agg(_spend(), F.count(F.lit(1)).alias("invoices")))
+def every_month(months: DataFrame) -> DataFrame:
+    """``months`` (month: its first day, spend_usd, invoices) with the months between them that have no row, as zero."""
     grid = months.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).filter(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     return (grid.join(months, "month", "left")
@@ -62,6 +56,16 @@ def spend_per_month(rows: DataFrame) -> DataFrame:
                     F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices")))
 
 
+def spend_per_month(rows: DataFrame) -> DataFrame:
+    """Spend per calendar month with months without invoices as zero.
+
+    Months are aggregated first (one row per month), so the gap-filling grid
+    and its join are as small as the calendar span, whatever the row count.
+    """
+    return every_month(rows.groupBy(F.trunc("date", "MM").alias("month"))
+                       .agg(_spend(), F.count(F.lit(1)).alias("invoices")))
+
+
 def spend_after_close(rows: DataFrame) -> DataFrame:
     """Per month, USD spend known when the month was closed and spend known now.
 
