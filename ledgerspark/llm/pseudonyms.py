@@ -17,16 +17,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ("email", "date", "ssn", "card", "phone", "ip")
+KINDS = ("email", "date", "ssn", "card", "phone", "ip", "iban")
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
-DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d/-]|\.\d)"
+MONTH = (r"(?:January|February|March|April|May|June|July|August|September|October|November|December"
+         r"|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec)")
+DATE = (r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4}|\d{1,2} " + MONTH + r" \d{4})(?![\d/-]|\.\d)"
+        r"|\b" + MONTH + r" \d{1,2}, \d{4}(?!\d)")
+#: How dates with a month's name are written, by how they begin.
+WRITTEN = {r"^\d+ \w{4}": "d MMMM yyyy", r"^\d+ \w{3} ": "d MMM yyyy", r"^[A-Z]\w{3}": "MMMM d, yyyy", r"^[A-Z]\w\w ": "MMM d, yyyy"}
 SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{6}[ -]\d{13})(?!\d)"
 PHONE = (r"(?:(?<![\d+])\+?1[ .-]?)?(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<!\d)\d{3}([ .-])\d{3}\1\d{4}(?!\d)"
          r"|(?<![\d+])\+\d{1,3}(?:[ .-]\d{1,8}){1,6}(?!\d)|(?<![\d+])\+\d{8,15}(?!\d)|(?<![\d.-])0\d([ .-])\d{2}(?:\2\d{2}){3}(?!\d)")
 IP = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
-ANY = "|".join([EMAIL, DATE, SSN, CARD, PHONE, IP])
+#: The first group has four digits with a decimal one among them, as all networks in use do; words of code such as ``abc::def`` don't.
+IP6 = (r"(?<![\w:.])(?=[A-Fa-f]{0,3}\d)[0-9A-Fa-f]{4}(?:(?::[0-9A-Fa-f]{1,4}){7}"
+       r"|(?::[0-9A-Fa-f]{1,4}){0,5}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\w:])")
+#: Countries that issue IBANs, then the check digits and the account, in one piece or in groups of four.
+IBAN = (r"(?<![A-Za-z0-9])(?:AD|AE|AL|AT|AZ|BA|BE|BG|BH|BR|BY|CH|CR|CY|CZ|DE|DK|DO|EE|EG|ES|FI|FO|FR|GB|GE|GI|GL|GR|GT|HR|HU|IE|IL"
+        r"|IQ|IS|IT|JO|KW|KZ|LB|LC|LI|LT|LU|LV|LY|MC|MD|ME|MK|MR|MT|MU|NL|NO|PK|PL|PS|PT|QA|RO|RS|SA|SC|SE|SI|SK|SM|ST|SV|TL|TN|TR|UA"
+        r"|VA|VG|XK)\d{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: \d[A-Z0-9]{3}){1,6}(?: \d[A-Z0-9]{0,2})?)(?![A-Za-z0-9])")
+ANY = "|".join([EMAIL, DATE, SSN, IBAN, IP6, CARD, PHONE, IP])
 #: Leading digits of Visa, Mastercard, Diners Club, American Express, JCB, Discover, UnionPay and Maestro cards.
 ISSUER = r"^(?:4|5[1-5]|2[2-7]|3[04-9]|6011|64[4-9]|65|62|50(?:18|20|38)|5893|6304|67(?:59|6[1-3]))"
 #: 1800-01-01 to 2199-12-31: a whole Gregorian cycle of 146,097 = 189 * 773 days.
@@ -65,11 +77,11 @@ def _power(n: Column) -> Column:
     return F.rpad(F.lit("1"), n + 1, "0").cast("long")
 
 
-def _permute_digits(digits: Column, key: str, kind: str) -> Column:
-    """Permute a string of 2 to 18 digits among those of its length."""
+def _permute_digits(digits: Column, key: str, kind: Column | str) -> Column:
+    """Permute a string of 1 to 18 digits among those of its length."""
     n = F.length(digits)
     half = F.floor(n / 2).cast("int")
-    out = _permute(digits.cast("long"), _power(n - half), _power(half), key, F.concat(F.lit(kind), n.cast("string")))
+    out = _permute(digits.cast("long"), _power(n - half), _power(half), key, F.concat(kind if isinstance(kind, Column) else F.lit(kind), n.cast("string")))
     return F.lpad(out.cast("string"), n, "0")
 
 
@@ -120,6 +132,51 @@ def _ip(m: Column, key: str) -> Column:
     return F.when(F.forall(octets, lambda o: o < 256), new)
 
 
+def _ip6(m: Column, key: str) -> Column:
+    """Each 32 bits are permuted depending on those before, so addresses of one network stay in one; written in full."""
+    groups = lambda side: F.filter(F.split(side, ":"), lambda g: g != "")
+
+    def replace(sides: Column) -> Column:
+        left, right = groups(sides[0]), groups(F.coalesce(F.get(sides, 1), F.lit("")))
+        gap = 8 - F.size(left) - F.size(right)
+        full = F.concat(left, F.array_repeat(F.lit("0"), gap), right)
+        words = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.conv(
+            F.concat(F.lpad(F.get(full, 2 * i), 4, "0"), F.lpad(F.get(full, 2 * i + 1), 4, "0")), 16, 10).cast("long"))
+        new = _bind(words, lambda w: F.transform(w, lambda x, i: _permute(
+            x, 65536, 65536, key, F.concat(F.lit("ip6"), F.array_join(F.slice(w, F.lit(1), i), ":")))))
+        text = F.array_join(F.transform(new, lambda x: F.lower(F.concat_ws(
+            ":", F.hex(F.shiftright(x, 16)), F.hex(x % 65536)))), ":")
+        return F.when((gap > 0) == (F.size(sides) == 2), text)
+    return _bind(F.split(m, "::"), replace)
+
+
+def _remainder(text: Column) -> Column:
+    """Remainder by 97 of the number that ``text`` is once A to Z are written as 10 to 35."""
+    return F.aggregate(F.split(text, ""), F.lit(0), lambda a, c: F.when(
+        c.rlike("[0-9]"), (a * 10 + c.cast("int")) % 97).otherwise((a * 100 + F.ascii(c) - 55) % 97))
+
+
+def _iban(m: Column, key: str) -> Column:
+    """Country and letters stay; the account's digits are permuted, and the check digits are made to fit."""
+    def check(country: Column, account: Column) -> Column:
+        return F.lpad((98 - _remainder(F.concat(account, country, F.lit("00")))).cast("string"), 2, "0")
+
+    def replace(plain: Column) -> Column:
+        country, account = plain.substr(1, 2), plain.substr(F.lit(5), F.length(plain))
+
+        def permuted(d: Column) -> Column:
+            # At most 18 digits are permuted at once; the later ones depend on the earlier ones.
+            head = F.greatest(F.length(d) - 18, F.lit(0))
+            first, rest = d.substr(F.lit(1), head), d.substr(head + 1, F.length(d))
+            parts = F.transform(F.array(F.struct(first.alias("d"), F.lit("").alias("after")), F.struct(rest.alias("d"), first.alias("after"))),
+                                lambda p: F.when(p["d"] != "", _permute_digits(p["d"], key, F.concat(F.lit("iban"), country, p["after"], F.lit("/")))).otherwise(""))
+            return F.array_join(parts, "")
+        new = _bind(_bind(_digits(account), permuted), lambda d: _lay_out(account, d))
+        text = _bind(new, lambda a: _bind(F.concat(check(country, a), _digits(a)), lambda d: _lay_out(m, d)))
+        return F.when(plain.substr(3, 2) == check(country, account), text)
+    return _bind(F.regexp_replace(m, " ", ""), replace)
+
+
 def _ssn(m: Column, key: str) -> Column:
     """Areas 001 to 899 without 666, groups 01 to 99, serials 0001 to 9999."""
     area, group, serial = [F.split(m, "-")[i].cast("long") for i in range(3)]
@@ -134,7 +191,7 @@ def _ssn(m: Column, key: str) -> Column:
 
 
 def _date(m: Column, key: str) -> Column:
-    """Year first with dashes, day first with dots; with slashes month first, or day first where that is no date.
+    """Year first with dashes, day first with dots; with slashes month first, or day first where that is no date; or with the month's name.
 
     Days up to the 12th and later ones are permuted among themselves. So a date
     that can only be read day first stays one, and never meets another's pseudonym.
@@ -143,7 +200,10 @@ def _date(m: Column, key: str) -> Column:
     late = lambda day: F.dayofmonth(F.date_add(first, day.cast("int"))) > 12
     month_first = F.try_to_date(m, "MM/dd/yyyy")
     date = (F.when(m.contains("-"), F.try_to_date(m, "yyyy-MM-dd"))
-            .when(m.contains("/"), F.coalesce(month_first, F.try_to_date(m, "dd/MM/yyyy"))).otherwise(F.try_to_date(m, "dd.MM.yyyy")))
+            .when(m.contains("/"), F.coalesce(month_first, F.try_to_date(m, "dd/MM/yyyy")))
+            .when(m.contains("."), F.try_to_date(m, "dd.MM.yyyy")))
+    for begin, form in WRITTEN.items():
+        date = date.when(m.rlike(begin), F.try_to_date(m, form))
 
     def moved(day: Column) -> Column:
         return _bind(late(day), lambda kind: F.aggregate(
@@ -152,8 +212,11 @@ def _date(m: Column, key: str) -> Column:
 
     def text(day: Column) -> Column:
         new = F.date_add(first, day.cast("int"))
-        return (F.when(m.contains("-"), F.date_format(new, "yyyy-MM-dd")).when(~m.contains("/"), F.date_format(new, "dd.MM.yyyy"))
-                .when(month_first.isNotNull(), F.date_format(new, "MM/dd/yyyy")).otherwise(F.date_format(new, "dd/MM/yyyy")))
+        out = (F.when(m.contains("-"), F.date_format(new, "yyyy-MM-dd")).when(m.contains("."), F.date_format(new, "dd.MM.yyyy"))
+               .when(month_first.isNotNull(), F.date_format(new, "MM/dd/yyyy")).when(m.contains("/"), F.date_format(new, "dd/MM/yyyy")))
+        for begin, form in WRITTEN.items():
+            out = out.when(m.rlike(begin), F.date_format(new, form))
+        return out
     return _bind(F.datediff(date, first).cast("long"), lambda day: F.when(
         day.between(0, DAYS[0] * DAYS[1] - 1), _bind(moved(day), text)))
 
@@ -173,7 +236,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     def pseudonym(m: Column) -> Column:
         found = [(m.contains("@"), "email", _email), (m.rlike(whole(DATE)), "date", _date), (m.rlike(whole(SSN)), "ssn", _ssn),
-                 (m.rlike(whole(CARD)), "card", _card), (m.rlike(whole(IP)), "ip", _ip)]
+                 (m.rlike(whole(IBAN)), "iban", _iban), (m.rlike(whole(IP6)), "ip", _ip6), (m.rlike(whole(CARD)), "card", _card), (m.rlike(whole(IP)), "ip", _ip)]
         out = lambda kind, f: F.struct(F.lit(kind).alias("kind"), f(m, key).alias("new"))
         chosen = F.when(found[0][0], out("email", _email))
         for test, kind, f in found[1:]:
