@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerspark.functions import prompts
-from ledgerspark.operators import (answering, cleaning, documents, evaluation, extraction, index, inference,
+from ledgerspark.operators import (answering, cells, cleaning, documents, evaluation, extraction, index, inference,
                                    knn, statistics, word_search)
 from ledgerspark.schemas import INDEX_ROWS, INVOICE_DOCS
 from ledgerspark.session import run_dir
@@ -556,6 +556,13 @@ def vector_topk_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return knn.approx_topk(_questions(spark, tables_dir), _current_index(spark, tables_dir))
 
 
+def vector_topk_by_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The result of ``vector_topk`` from an index written in cells, of which each question searches only those that can matter."""
+    root = run_dir(spark, "index_cells")
+    cells.build_cells(_current_index(spark, tables_dir), root)
+    return cells.cell_topk(_questions(spark, tables_dir), root)
+
+
 def hybrid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best chunks per question by words and meaning together."""
     return word_search.hybrid_topk(_questions(spark, tables_dir), _current_index(spark, tables_dir))

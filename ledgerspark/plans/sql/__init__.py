@@ -10,22 +10,23 @@ import os
 
 _HERE = os.path.dirname(os.path.abspath(__file__))
 
-# Stream jobs whose table, once the input is drained, equals a batch job's result.
-STREAM_EQUALS_BATCH = {
+# Jobs that return what another job returns; streams do once their input is drained.
+SAME_RESULT = {
     "stream_document_intake": "latest_documents",
     "stream_document_text": "document_text",
     "stream_clean_invoices": "clean_invoices",
     "stream_index_upsert": "vector_upsert",
+    "vector_topk_by_cells": "vector_topk",
 }
 
 
 def reference_sql() -> dict[str, str]:
-    """Query name -> SQL text for every ``.sql`` file beside this module, and for the streams above."""
+    """Query name -> SQL text for every ``.sql`` file beside this module, and for the jobs above."""
     out = {}
     for name in sorted(os.listdir(_HERE)):
         if name.endswith(".sql"):
             with open(os.path.join(_HERE, name), encoding="utf-8") as f:
                 out[name[:-4]] = f.read()
-    for stream, batch in STREAM_EQUALS_BATCH.items():
-        out[stream] = out[batch]
+    for job, other in SAME_RESULT.items():
+        out[job] = out[other]
     return out
