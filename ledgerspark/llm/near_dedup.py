@@ -8,8 +8,10 @@ bucket adds one candidate edge for each member, to its smallest document, so
 candidates grow with the documents and not with their pairs.
 
 The sets around such a centre are then compared in full. Two of them that are
-alike are found even if neither is like the centre. Large stars are compared
-in pairs of blocks, so no task gets more than two blocks, and a task gives
+alike are found even if neither is like the centre. Large stars are dealt into
+blocks, each compared with the centre. Only documents not connected with it
+then meet the other blocks, so a template with many variants costs about as much
+as it has documents. No task gets more than two blocks at a time, and it gives
 back a link for each document at most. The lower the threshold, the shorter
 the bands: two sets at the threshold share no bucket with a probability of
 about one in 80,000.
@@ -164,24 +166,17 @@ def _links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tu
             yield from ((int(ids[i]), int(ids[j])) for j in np.flatnonzero(group) if ids[j] != ids[i])
 
 
-def near_links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all texts with ``percent`` in common among the ``classes`` (doc_id, buckets)."""
-    spark = docs.sparkSession
-    placed = classes.select("doc_id", F.explode("buckets").alias("bucket"))
-    centres = (placed.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
-               .filter("centre != last").select("bucket", "centre"))
-    stars = written(placed.join(centres, "bucket").select("centre", "doc_id").distinct(), "stars")
-    sets = _needed_sets(docs, stars.select("doc_id"))
-    blocks = stars.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = (stars.join(blocks, "centre").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("doc_id", F.struct("centre", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("star")))
-    dealt = written(dealt, "blocks")
+def _compared(docs: DataFrame, dealt: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect what is alike within each group of ``dealt`` (doc_id, centre, i, j).
+
+    A centre comes first in its group, so all that is connected with it there is linked to it.
+    """
+    star = F.xxhash64("centre", "i", "j")
+    dealt = written(dealt.select("doc_id", star.alias("star_no"), (F.col("doc_id") != F.col("centre")).cast("int").alias("later")), "blocks")
     lots = max(1, dealt.count() // LOT)
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("star_no")
+        table = table.sort_by([("star_no", "ascending"), ("later", "ascending")])
         number, ids = table["star_no"].to_numpy(), table["doc_id"].to_numpy()
         sets = [np.frombuffer(x.as_py(), np.uint64) for x in table["shingles"].combine_chunks()]
         found: list[tuple[int, int]] = []
@@ -191,12 +186,39 @@ def near_links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    star = F.xxhash64("star.centre", "star.i", "star.j")
-    return (dealt.select("doc_id", star.alias("star_no")).join(sets, "doc_id")
+    return (dealt.join(_needed_sets(docs, dealt.select("doc_id")), "doc_id")
             .withColumn("lot", F.pmod("star_no", F.lit(lots)))
             .groupBy("lot").applyInArrow(run, "a long, b long"))
 
 
+def near_links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all texts with ``percent`` in common among the ``classes`` (doc_id, buckets)."""
+    placed = classes.select("doc_id", F.explode("buckets").alias("bucket"))
+    centres = (placed.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
+               .filter("centre != last").select("bucket", "centre"))
+    stars = written(placed.join(centres, "bucket").select("centre", "doc_id").distinct(), "stars")
+    blocks = stars.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    place, is_centre = F.xxhash64("doc_id"), F.col("doc_id") == F.col("centre")
+
+    # Every block of a star is compared within itself and with the centre.
+    own = F.when(is_centre, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.pmod(place, F.col("blocks")).cast("int")))
+    dealt = stars.join(blocks, "centre").select("doc_id", "centre", F.explode(own).alias("i"), F.lit(-1).alias("j"))
+    links = written(_compared(docs, dealt, percent), "links_to_centres")
+
+    # What is linked to the centre of a large star is connected already. Only the others must still meet all blocks.
+    linked = links.select(F.col("a").alias("centre"), F.col("b").alias("doc_id"), F.lit(False).alias("open")).distinct()
+    large = stars.join(blocks.filter("blocks > 1"), "centre").filter(~is_centre).select("centre", "doc_id")
+    members = written(large.join(linked, ["centre", "doc_id"], "left").withColumn("open", F.coalesce("open", F.lit(True))), "members")
+    parts = lambda which: F.ceil(F.count_if(which) / BLOCK).cast("int")
+    counts = members.groupBy("centre").agg(parts(F.col("open")).alias("opened"), parts(~F.col("open")).alias("settled")).filter("opened > 0")
+    if counts.isEmpty():
+        return links
+    own = F.when(F.col("open"), F.pmod(place, F.col("opened"))).otherwise(F.col("opened") + F.pmod(place, F.greatest("settled", F.lit(1))))
+    met = F.col("opened") + F.when(F.col("open"), F.col("settled")).otherwise(0)
+    pairs = members.join(counts, "centre").select("doc_id", "centre", own.cast("int").alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
+    return links.union(_compared(docs, pairs.select("doc_id", "centre", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")), percent))
+
+
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id (the group's smallest doc_id) and kept.
 
