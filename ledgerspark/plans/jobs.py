@@ -394,14 +394,24 @@ def _batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _t(spark, tables_dir, "chunk_vectors")
 
 
-def stored_index(spark: SparkSession, index_root: str) -> DataFrame:
-    """The last stored row of every id in the index at ``index_root``, without removed ids."""
-    return index.settled_chunks(store.read_added(spark, f"{index_root}/index", INDEX_ROWS)).filter("NOT removed")
+def stored_index(spark: SparkSession, index_root: str, invoices: DataFrame | None = None) -> DataFrame:
+    """The last stored row of every id in the index at ``index_root``, without removed ids.
 
+    With ``invoices`` (invoice_number), only their rows; of what ``compact_index`` wrote, only their buckets are read.
+    """
+    rows = store.read_added(spark, f"{index_root}/index", INDEX_ROWS, invoices, counts_as="coalesce(as_of, write_no)")
+    current = index.settled_chunks(rows).filter("NOT removed")
+    return current if invoices is None else current.join(invoices, "invoice_number", "left_semi")
+
+
+def read_index(spark: SparkSession, index_root: str, invoices: DataFrame | None = None) -> DataFrame:
+    """The current rows of the index at ``index_root``, or those of some ``invoices`` (invoice_number)."""
+    return stored_index(spark, index_root, invoices).select(*index.INDEX_COLUMNS)
 
-def read_index(spark: SparkSession, index_root: str) -> DataFrame:
-    """The current rows of the index at ``index_root``."""
-    return stored_index(spark, index_root).select(*index.INDEX_COLUMNS)
+
+def compact_index(spark: SparkSession, index_root: str, buckets: int = 256) -> None:
+    """Write the current rows of the index in buckets of their invoice number, for later reads to start from."""
+    store.compact(spark, f"{index_root}/index", INDEX_ROWS, index.settled_chunks, key="invoice_number", buckets=buckets)
 
 
 def _index_rows(rows: DataFrame, built: bool, removed="false", as_of: int | None = None) -> DataFrame:
@@ -552,6 +562,24 @@ def vector_topk_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _hits(spark, tables_dir)
 
 
+def search_named_invoices(spark: SparkSession, questions: DataFrame, index_root: str) -> DataFrame:
+    """The four best chunks of the invoice that a question names, for the questions that name one.
+
+    Reads only the buckets of those invoices, and what was written to the index since it was compacted.
+    """
+    named = answering.question_filter(questions).filter("invoice_number IS NOT NULL")
+    current = read_index(spark, index_root, named.select("invoice_number"))
+    return answering.topk(questions.join(named, "question_id", "left_semi"), current)
+
+
+def named_invoice_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill an index from the delivered batches, compact it, and search the invoices that questions name in their buckets."""
+    root = run_dir(spark, "index_in_buckets")
+    apply_index_batches(spark, _batches(spark, tables_dir), root)
+    compact_index(spark, root)
+    return search_named_invoices(spark, _questions(spark, tables_dir), root)
+
+
 def vector_topk_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return knn.approx_topk(_questions(spark, tables_dir), _current_index(spark, tables_dir))
 

@@ -10,6 +10,9 @@ They see it as ``write_no`` and settle the current row per key by it.
 A micro-batch of a stream is logged under the stream's name and its own number,
 and counts once however often it is replayed.
 
+Compacted rows can lie in buckets of a key, such as an index's invoice number.
+Who asks for some keys then reads their buckets and what was written since.
+
 ``materialize`` writes a single result that the same job reads on.
 """
 
@@ -22,11 +25,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WRITE_NO = T.StructField("write_no", T.LongType())
+BUCKET = T.StructField("_bucket", T.IntegerType())
 
 
 def _fs(spark: SparkSession, path: str):
@@ -54,13 +58,18 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Write:
-    """An entry of a table's log: the data folder, who wrote it, and for compacted rows the last write they stand for."""
+    """An entry of a table's log: the data folder, who wrote it, and for compacted rows the last write they stand for.
+
+    ``key`` is the column whose ``buckets`` compacted rows lie in, if any.
+    """
 
     number: int
     data: str
     writer: str | None = None
     batch: int | None = None
     until: int | None = None
+    key: str | None = None
+    buckets: int | None = None
 
 
 def _create(spark: SparkSession, path: str, text: str) -> bool:
@@ -142,27 +151,47 @@ def add(df: DataFrame, root: str, writer: str | None = None, batch: int | None =
     return rows
 
 
-def read_added(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def read_added(spark: SparkSession, root: str, schema: T.StructType, keys: DataFrame | None = None,
+               counts_as: str = "write_no") -> DataFrame:
     """All rows added to the table, with the number of their write as ``write_no``; none if nothing was added.
 
     Reading starts from the last compacted rows and takes all writes that they don't stand for.
+
+    With ``keys``, one column of the key that compacted rows lie in buckets of,
+    buckets without any of them are left out. The rest still holds other keys,
+    so settle the rows first and pick the keys then. ``counts_as`` is the number
+    of the write that a row is settled as. Where a later write brought rows that
+    count as older than the compaction, the row that replaces them may lie in any bucket, and all are read.
     """
     log = [w for w in writes(spark, root) if w.data]
     base = max((w for w in log if w.until is not None), key=lambda w: (w.until, w.number), default=None)
-    live = [w for w in log if w.until is None and (base is None or w.number > base.until)] + ([base] if base else [])
+    live = [w for w in log if w.until is None and (base is None or w.number > base.until)]
     full = T.StructType([*schema.fields, WRITE_NO])
-    if not live:
-        return spark.createDataFrame([], full)
-    rows = spark.read.schema(full).parquet(*[f"{root}/data/{w.data}" for w in live])
-    # One row for each write since the last compaction.
-    numbers = spark.createDataFrame([(w.data, w.number) for w in live], "_data string, _number long")
-    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
-    return (rows.withColumn("_data", folder).join(F.broadcast(numbers), "_data")
-            .select(*schema.fieldNames(), F.coalesce("write_no", "_number").alias("write_no")))
-
-
-def compact(spark: SparkSession, root: str, schema: T.StructType, settle: Callable[[DataFrame], DataFrame]) -> None:
-    """Let later reads start from the settled rows of all writes so far.
+    rows = spark.createDataFrame([], full)
+    if live:
+        # One row for each write since the last compaction.
+        numbers = spark.createDataFrame([(w.data, w.number) for w in live], "_data string, _number long")
+        folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+        rows = (spark.read.schema(schema).parquet(*[f"{root}/data/{w.data}" for w in live])
+                .withColumn("_data", folder).join(F.broadcast(numbers), "_data")
+                .select(*schema.fieldNames(), F.col("_number").alias("write_no")))
+    if base is None:
+        return rows
+    settled = spark.read.schema(full if base.key is None else T.StructType([*full.fields, BUCKET])).parquet(f"{root}/data/{base.data}")
+    if keys is not None and keys.columns == [base.key] and rows.filter(F.expr(counts_as) < base.until).isEmpty():
+        wanted = keys.select(_bucket(base.key, base.buckets).alias("b")).distinct().collect()  # at most one row a bucket
+        settled = settled.filter(F.col(BUCKET.name).isin([r.b for r in wanted]))
+    settled = settled.select(*schema.fieldNames(), "write_no")
+    return settled.unionByName(rows) if live else settled
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, settle: Callable[[DataFrame], DataFrame],
+            key: str | None = None, buckets: int = 256) -> None:
+    """Let later reads start from the settled rows of all writes so far, in ``buckets`` of ``key`` if one is given.
 
     ``settle`` keeps some of the rows, with their ``write_no``. Writes that are
     added meanwhile stay as they are, and so do numbers that a writer has taken but not filled in yet.
@@ -174,5 +203,12 @@ def compact(spark: SparkSession, root: str, schema: T.StructType, settle: Callab
         return
     settled = settle(read_added(spark, root, schema).filter(F.col("write_no") <= done[-1]))
     data = uuid.uuid4().hex
-    materialize(settled.select(*schema.fieldNames(), "write_no"), f"{root}/data/{data}")
-    _log(spark, root, data=data, until=done[-1])
+    settled = settled.select(*schema.fieldNames(), "write_no")
+    if key is None:
+        materialize(settled, f"{root}/data/{data}")
+        _log(spark, root, data=data, until=done[-1])
+        return
+    # The hint lets Spark write a very large bucket in several tasks, and many small ones in one.
+    dealt = spark.sql(f"SELECT /*+ REBALANCE({BUCKET.name}) */ * FROM {{rows}}", rows=settled.withColumn(BUCKET.name, _bucket(key, buckets)))
+    dealt.sortWithinPartitions(BUCKET.name, key).write.partitionBy(BUCKET.name).parquet(f"{root}/data/{data}")
+    _log(spark, root, data=data, until=done[-1], key=key, buckets=buckets)
