@@ -120,6 +120,10 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def _lists(points: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(pa.array(points.ravel()), PROJECTED).cast(pa.list_(pa.float64()))
+
+
 def search_block(table: pa.Table, asked: pa.Table, k: int, longest: float) -> pa.Table:
     """The best ``k`` of a block's rows for each of its queries, without those worse than the query's ``kth``."""
     if not len(table) or not len(asked):
@@ -190,8 +194,8 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score): the nearest ``vectors`` for each of ``queries`` but the query's own id.
 
-    Both have vec_id and embedding. Only the tree's sample and one row for each
-    of its leaves come to the driver, both of bounded size.
+    Both have vec_id and embedding. Only the projections of the tree's sample
+    and one row for each of its leaves come to the driver, both of bounded size.
     """
     ship_package(vectors.sparkSession)
 
@@ -210,13 +214,14 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     sample = data.orderBy(F.xxhash64("vec_id", "vector")).limit(TREE_SAMPLE).select("vector") if n > TREE_SAMPLE else data.select("vector")
     depth = min(MAX_DEPTH, max(0, math.ceil(math.log2(n / BLOCK_ROWS))))
-    tree = Tree.fit(project(_matrix(sample.toArrow()["vector"]), longest), depth)
+    points = lambda batches: (pa.RecordBatch.from_arrays([_lists(project(_matrix(b["vector"]), longest))], ["point"])
+                              for b in batches if len(b))
+    tree = Tree.fit(_matrix(sample.mapInArrow(points, "point array<double>").toArrow()["point"]), depth)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in filter(len, batches):
             points = project(_matrix(b["vector"]), longest)
-            flat = pa.FixedSizeListArray.from_arrays(pa.array(points.ravel()), PROJECTED).cast(pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([b["vec_id"], b["vector"], flat, pa.array(tree.leaf(points).astype(np.int32))],
+            yield pa.RecordBatch.from_arrays([b["vec_id"], b["vector"], _lists(points), pa.array(tree.leaf(points).astype(np.int32))],
                                              ["vec_id", "vector", "point", "leaf"])
 
     data = written(data.mapInArrow(deal, "vec_id long, vector array<double>, point array<double>, leaf int")
