@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerspark.llm.ordering import range_bounds, range_number
 
@@ -21,6 +22,9 @@ WIDTH = 5
 K = 128
 #: Hashes keep 48 bits: 12 hexadecimal digits each in a printed fingerprint.
 HASH_BITS = 48
+#: Text of a range of documents, and the number of ranges at most; larger ranges are sorted on disk where memory is short.
+RANGE_BYTES = 32 << 20
+MOST_RANGES = 8192
 
 
 def _bind(value: Column, body) -> Column:
@@ -74,12 +78,13 @@ def with_next(docs: DataFrame, columns: list[str], order: str = "doc_id") -> Dat
     """Add ``next_<column>``: the values of the following row by ascending ``order``; the last row gets the first's.
 
     Rows are dealt into ranges of ``order`` whose bounds are values of the
-    table. The rows at a range's lower bound are also sent to the range before
+    table, enough that a range has about ``RANGE_BYTES`` of text. The rows at a range's lower bound are also sent to the range before
     it, as the successors of its last row, so the texts are shuffled once.
     """
-    spark = docs.sparkSession
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    first = docs.agg(F.min(order)).first()[0]
+    least = 4 * docs.sparkSession.sparkContext.defaultParallelism
+    size = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in columns if docs.schema[c].dataType == T.StringType()), F.lit(0))
+    first, total = docs.agg(F.min(order), F.sum(size.cast("long"))).first()
+    parts = min(MOST_RANGES, max(least, (total or 0) // RANGE_BYTES))
     bounds = [b for b in range_bounds(docs.select(order), order, parts) if first is not None and b > first]
     home = range_number(F.col(order), bounds)
     last = len(bounds)
@@ -87,7 +92,8 @@ def with_next(docs: DataFrame, columns: list[str], order: str = "doc_id") -> Dat
     rank = F.when(F.col(order) == F.lit(first), 2).otherwise(1)
     places = F.array(F.struct(home.alias("range"), F.lit(0).alias("guest")), F.struct(guest.alias("range"), rank.alias("guest")))
     dealt = (docs.withColumn("_at", F.explode(F.filter(places, lambda p: p["range"].isNotNull())))
-             .withColumn("_range", F.col("_at.range")).withColumn("_guest", F.col("_at.guest")).drop("_at"))
+             .withColumn("_range", F.col("_at.range")).withColumn("_guest", F.col("_at.guest")).drop("_at")
+             .repartition(parts, "_range"))
     following = Window.partitionBy("_range").orderBy("_guest", order, *[c for c in columns if c == "text"])
     return (dealt.select("*", *[F.lead(c).over(following).alias(f"next_{c}") for c in columns])
             .filter(F.col("_guest") == 0).drop("_range", "_guest"))
