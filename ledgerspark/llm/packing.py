@@ -164,7 +164,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
         number = bins + (table["group"].to_numpy().astype(np.int64) << 32)
         return table.drop_columns("group").append_column("sequence_id", pa.array(number)).append_column("offset", pa.array(offsets))
 
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)).cast("int"))
+    # The row's number deals out equal rows too, however many there are.
+    row = F.monotonically_increasing_id()
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", row), F.lit(groups)).cast("int"))
     return dealt.groupBy("group").applyInArrow(run, PIECES + ", sequence_id long, offset long")
 
 

@@ -18,7 +18,8 @@ narrow the work down:
 
 Each batch settles what repeats within it, so a very common passage costs one
 row per batch. Bytes of removed passages still count as earlier occurrences.
-Null texts are empty. Rows that repeat a doc_id are taken for one document.
+Null texts are empty. Rows that repeat a doc_id are taken for one document. Rows
+without a doc_id have no place in the order: they stay whole and make nothing a repeat.
 """
 
 from __future__ import annotations
@@ -203,7 +204,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and ``kept``, the remaining bytes of each text."""
     ship_package(docs.sparkSession)
-    spans = written(repeated_strings(docs).groupBy(F.col("doc_id").alias("_doc")).agg(
+    spans = written(repeated_strings(docs.filter("doc_id IS NOT NULL")).groupBy(F.col("doc_id").alias("_doc")).agg(
         F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")), "spans")
     joined = docs.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
 
