@@ -23,7 +23,7 @@ K = 128
 #: Hashes keep 48 bits: 12 hexadecimal digits each in a printed fingerprint.
 HASH_BITS = 48
 #: Text of a range of documents, and the number of ranges at most; larger ranges are sorted on disk where memory is short.
-RANGE_BYTES = 32 << 20
+RANGE_BYTES = 8 << 20
 MOST_RANGES = 8192
 
 
@@ -81,7 +81,7 @@ def with_next(docs: DataFrame, columns: list[str], order: str = "doc_id") -> Dat
     table, enough that a range has about ``RANGE_BYTES`` of text. The rows at a range's lower bound are also sent to the range before
     it, as the successors of its last row, so the texts are shuffled once.
     """
-    least = 4 * docs.sparkSession.sparkContext.defaultParallelism
+    least = docs.sparkSession.sparkContext.defaultParallelism
     size = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in columns if docs.schema[c].dataType == T.StringType()), F.lit(0))
     first, total = docs.agg(F.min(order), F.sum(size.cast("long"))).first()
     parts = min(MOST_RANGES, max(least, (total or 0) // RANGE_BYTES))
@@ -93,7 +93,7 @@ def with_next(docs: DataFrame, columns: list[str], order: str = "doc_id") -> Dat
     places = F.array(F.struct(home.alias("range"), F.lit(0).alias("guest")), F.struct(guest.alias("range"), rank.alias("guest")))
     dealt = (docs.withColumn("_at", F.explode(F.filter(places, lambda p: p["range"].isNotNull())))
              .withColumn("_range", F.col("_at.range")).withColumn("_guest", F.col("_at.guest")).drop("_at")
-             .repartition(parts, "_range"))
+             .repartitionById(parts, "_range"))
     following = Window.partitionBy("_range").orderBy("_guest", order, *[c for c in columns if c == "text"])
     return (dealt.select("*", *[F.lead(c).over(following).alias(f"next_{c}") for c in columns])
             .filter(F.col("_guest") == 0).drop("_range", "_guest"))
