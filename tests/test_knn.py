@@ -1,7 +1,9 @@
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.knn import approx_topk, exact_topk
+from ledgerspark.operators.knn import approx_topk, exact_topk, open_candidates, top_columns
 from ledgerspark.operators import index as index_ops
 from ledgerspark.sources.tables import read_table
 
@@ -105,3 +107,29 @@ def test_approx_topk_scores_are_exact_and_a_full_short_list_is_exact(spark):
     truth = {(r.question_id, r.chunk_id): r.score for r in exact_topk(q, idx, k=90).collect()}
     assert all(truth[(r.question_id, r.chunk_id)] == r.score for r in some)
     assert len(some) == len(exact) == 12 * 4 + 2
+
+
+def test_a_larger_index_makes_more_tasks_and_not_larger_ones(spark):
+    rng = np.random.default_rng(5)
+    idx = spark.createDataFrame([(f"c{i}", "I", rng.normal(size=6).tolist()) for i in range(50)],
+                                "chunk_id string, invoice_number string, embedding array<float>")
+    q = spark.createDataFrame([(i, rng.normal(size=6).tolist()) for i in range(40)], "question_id long, q array<float>")
+    assert open_candidates(q, idx, 4, max_group_rows=10).rdd.getNumPartitions() == 5 * 4
+
+
+def test_scoring_a_block_takes_little_memory_and_finds_the_best_with_ties():
+    rng = np.random.default_rng(8)
+    questions = rng.normal(size=(3000, 16)).astype(np.float32)
+    chunks = np.tile(rng.normal(size=(3000, 16)), (4, 1)).astype(np.float32)  # every vector comes four times
+    tracemalloc.start()
+    columns, scores = top_columns(questions, chunks, 6)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
+    q, c = questions[::100].astype(np.float64), chunks.astype(np.float64)
+    cosine = q @ c.T / np.outer(np.linalg.norm(q, axis=1), np.linalg.norm(c, axis=1))
+    exact = np.rint((1 + cosine) / 2 * 10_000) / 10_000
+    for row, found, score in zip(exact, columns[::100], scores[::100]):
+        want = np.lexsort((np.arange(len(c)), -row))[:6]
+        assert sorted(found.tolist()) == sorted(want.tolist())
+        assert (row[found] == score).all()
