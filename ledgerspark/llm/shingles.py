@@ -14,7 +14,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+#: Hashing takes about 25 times as much memory as a block has bytes.
+BLOCK_BYTES = 1 << 20
 
 _rng = np.random.default_rng(20240501)
 BYTE = _rng.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
