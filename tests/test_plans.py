@@ -38,7 +38,7 @@ def test_top_vendors_reads_only_the_columns_it_needs(spark, sf001):
 def test_vector_ranking_limits_each_question_before_the_shuffle(spark, sf001):
     plan = plan_of(jobs.vector_topk_filtered(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
-    assert "FlatMapCoGroupsInPandas" in plan
+    assert "FlatMapCoGroupsInArrow" in plan
 
 
 def test_latest_documents_reduces_before_the_shuffle(spark, sf001):
