@@ -7,8 +7,8 @@ covers the same bytes on both sides. Links and groups are products of sparse
 groups by tokens.
 
 Both tokenizers always cut before a single space between visible characters. So
-texts are cut there, and each distinct piece is encoded and aligned once in a
-task. Corpus-wide counts take two steps: blocks of about a megabyte of text list
+texts are cut there, where those are ASCII or accented Latin letters, and each
+distinct piece is encoded and aligned once in a task. Corpus-wide counts take two steps: blocks of about a megabyte of text list
 the linked id pairs that they hold with the number of documents, and get back
 each pair's total; a text's links are places in its block's list. A block and its
 pairs fit one task whatever the corpus holds, and no table of all pairs is
@@ -23,6 +23,7 @@ block is a block of its own.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -42,6 +43,8 @@ from ledgerspark.session import ship_package
 BLOCK_BYTES = 1 << 20
 #: Distinct pieces a task remembers between blocks before it starts afresh.
 REMEMBERED = 150_000
+#: Pieces that are encoded at a time; their encodings take many times the memory of their ids.
+_ENCODED = 4096
 
 _ALIGNED = ("block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, n_shared long, groups_sha256 string, "
             "links binary, pairs array<long>, documents array<int>")
@@ -117,6 +120,7 @@ class Pair:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         self.a = Tokenizer.from_file(path_a)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=path_b)
@@ -130,10 +134,16 @@ class Pair:
         self.names_a, self.names_b = (pa.array(x, pa.large_binary()) for x in (self.bytes_a, self.bytes_b))
         self.size_a, self.size_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (self.bytes_a, self.bytes_b))
 
-    def encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of pieces that begin with a space, which B adds itself."""
-        a = [e.ids for e in self.a.encode_batch_fast(pieces, add_special_tokens=False)]
-        return a, self.b.encode([p[1:] for p in pieces], num_threads=1)
+    def encode(self, pieces: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For A and B, the ids of pieces that begin with a space, which B adds itself, and the number of ids of each piece."""
+        found = [], []
+        for i in range(0, len(pieces), _ENCODED):
+            part = pieces[i:i + _ENCODED]
+            a = [e.ids for e in self.a.encode_batch_fast(part, add_special_tokens=False)]
+            for ids, to in zip((a, self.b.encode([p[1:] for p in part], num_threads=1)), found):
+                n = np.fromiter(map(len, ids), np.int64, len(ids))
+                to.append((np.fromiter(chain.from_iterable(ids), np.int64, int(n.sum())), n))
+        return [tuple(map(np.concatenate, zip(*parts))) for parts in found]
 
 
 class Aligner:
@@ -163,9 +173,8 @@ class Aligner:
         return good
 
     def learn(self, pieces: list[str]) -> None:
-        pair, a_b = self.pair, self.pair.encode(pieces)
-        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in a_b)
-        ids_a, ids_b = (np.fromiter(chain.from_iterable(x), np.int64, int(n.sum())) for x, n in zip(a_b, (n_a, n_b)))
+        pair = self.pair
+        (ids_a, n_a), (ids_b, n_b) = pair.encode(pieces)
         text = pa.array(pieces, pa.large_string()).cast(pa.large_binary())
         good = self._spelt(ids_a, n_a, pair.names_a, pair.size_a, text) & self._spelt(ids_b, n_b, pair.names_b, pair.size_b, text)
         ids_a, ids_b = ids_a[np.repeat(good, n_a)], ids_b[np.repeat(good, n_b)]
@@ -205,13 +214,16 @@ class Aligner:
 
 _VISIBLE = np.zeros(256, dtype=bool)
 _VISIBLE[0x21:0x7F] = True
+#: First byte of the characters from U+00C0 to U+00FF, all visible; it is no part of others.
+_ACCENTED = 0xC3
 
 
 def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The block's texts cut before single spaces between visible ASCII characters, and each text's first piece."""
+    """The block's texts cut before single spaces between visible characters up to U+00FF, and each text's first piece."""
     gap = np.flatnonzero(data[1:-1] == 32) + 1
-    gap = gap[_VISIBLE[data[gap - 1]] & _VISIBLE[data[gap + 1]]]
-    bounds = np.union1d(gap, offsets)
+    before, after = data[gap - 1], data[gap + 1]
+    gap = gap[(_VISIBLE[before] | (data[gap - 2] == _ACCENTED)) & (_VISIBLE[after] | (after == _ACCENTED))]
+    bounds = distinct(np.concatenate([gap, offsets]))
     cut = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
     return cut, np.searchsorted(bounds, offsets)
 
@@ -232,12 +244,15 @@ def _align_block(aligner: Aligner, block: int, ids: pa.Array, data: np.ndarray,
     # Texts with a piece that can't be given back have no pieces at all.
     lost = empty | (np.bincount(text, aligner.counts[known, 4][which], len(ids)) > 0)
     keep = ~lost[text]
-    which, text = known[which[keep]], text[keep]
+    own_number, text = which[keep], text[keep]
+    which = known[own_number]
     starts = np.searchsorted(text, np.arange(len(ids) + 1))
     at, sizes = spread(aligner.links.start, known)
     pairs = distinct(aligner.links.columns[at])
-    at, sizes = spread(aligner.links.start, which)
-    links = np.searchsorted(pairs, aligner.links.columns[at])
+    # Places in the list of pairs are looked up once for each distinct piece.
+    place = np.searchsorted(pairs, aligner.links.columns[at])
+    at, sizes = spread(np.concatenate([[0], np.cumsum(sizes)]), own_number)
+    links = place[at]
     # In how many texts each pair is linked: once for each text, however often it occurs there.
     held = distinct(np.repeat(text, sizes) * max(1, len(pairs)) + links)
     documents = np.bincount(held % max(1, len(pairs)), minlength=len(pairs))

@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -150,3 +151,15 @@ def test_alignment_equals_walking_both_token_lists(spark, folder, monkeypatch):
     got = {r.doc_id: tuple(r)[1:8] for r in token_alignment.document_alignment(spark, folder).collect()}
     assert got == want and sum(f is None for f in found.values()) == 3
     assert token_alignment.document_alignment(spark, f"{folder}/none").collect() == []
+
+
+def test_accented_words_are_pieces_of_their_own_and_encode_as_in_the_whole_text():
+    text = " où été à là, Élan × où ß.\nDe là 日本 là"
+    data = np.frombuffer(text.encode(), np.uint8)
+    pieces, first = token_alignment._pieces(data, np.array([0, len(data)]))
+    pieces = pieces.to_pylist()
+    assert pieces == [" où", " été", " à", " là,", " Élan", " ×", " où", " ß.\nDe", " là 日本 là"]
+    assert first.tolist() == [0, len(pieces)]
+    pair = token_alignment.Pair(tokenizer_path(), tokenizer_path(name="piece_bpe_32k.model"))
+    for (apart, n), (whole, _) in zip(pair.encode(pieces), pair.encode([text])):
+        assert apart.tolist() == whole.tolist() and len(n) == len(pieces)
