@@ -1,9 +1,10 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.knn import approx_topk, exact_topk, open_candidates, top_columns
+from ledgerspark.operators.knn import _score_group, approx_topk, exact_topk, open_candidates, top_columns
 from ledgerspark.operators import index as index_ops
 from ledgerspark.sources.tables import read_table
 
@@ -133,3 +134,35 @@ def test_scoring_a_block_takes_little_memory_and_finds_the_best_with_ties():
         want = np.lexsort((np.arange(len(c)), -row))[:6]
         assert sorted(found.tolist()) == sorted(want.tolist())
         assert (row[found] == score).all()
+
+
+def test_scoring_a_group_of_codes_copies_their_vectors_only_once():
+    rng = np.random.default_rng(9)
+    codes = rng.integers(-127, 128, (40_000, 256), dtype=np.int8)
+
+    def rows(vectors, name, **ids):
+        lists = pa.ListArray.from_arrays(np.arange(0, vectors.size + 1, vectors.shape[1], dtype=np.int32), vectors.ravel())
+        return pa.table(ids | {name: lists})
+
+    # Ids in falling order, so that the rows have to be reordered.
+    chunks = rows(codes, "embedding", chunk_id=[f"c{i:05d}" for i in range(len(codes), 0, -1)], invoice_number=pa.nulls(len(codes), pa.string()))
+    questions = rows(codes[:600], "q", question_id=np.arange(600))
+    usual, pool = pa.default_memory_pool(), pa.system_memory_pool()  # Nothing else has used the second pool.
+    pa.set_memory_pool(pool)
+    tracemalloc.start()
+    try:
+        found = _score_group(3, None)(questions, chunks)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual)
+    assert pool.max_memory() < 2 * codes.nbytes
+    assert peak < 6 * codes.nbytes
+    best = {}
+    for row in found.to_pylist():
+        best.setdefault(row["question_id"], []).append((-row["score"], row["chunk_id"]))
+    sample = codes[:600:50].astype(np.float64)
+    cosine = sample @ codes.T.astype(np.float64) / np.outer(np.linalg.norm(sample, axis=1), np.linalg.norm(codes.astype(np.float64), axis=1))
+    for i, scores in zip(range(0, 600, 50), np.rint((1 + cosine) / 2 * 10_000) / 10_000):
+        want = sorted((-score, f"c{len(codes) - j:05d}") for j, score in enumerate(scores.tolist()))[:3]
+        assert sorted(best[i]) == want
